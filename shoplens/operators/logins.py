@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequence import with_lookback
+from shoplens.operators.sequence import sessionize, with_lookback
 
 FAIL = "fail"
 PAIR_MESSAGE = "login fail 2 times in 2s"
@@ -91,12 +91,7 @@ def failure_bursts(logins: DataFrame, within: int = 2, min_failures: int = 2,
     """
     rows = logins.select("user_id", "seq", "ts", _secs().alias("_t"),
                          (F.col("login_state") == fail_state).alias("_fail"))
-    order = Window.partitionBy("user_id").orderBy("_t", "seq")
-    starts = rows.withColumn(
-        "_new", F.coalesce((F.col("_t") - F.lag("_t").over(order)) > within, F.lit(True)))
-    sessions = starts.withColumn(
-        "_session", F.sum(F.col("_new").cast("long")).over(
-            order.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = sessionize(rows, ["user_id"], within, out_col="_session")
     grouped = sessions.groupBy("user_id", "_session").agg(
         F.sort_array(F.collect_list(F.struct("_t", "seq", "_fail"))).alias("_rows"))
 

@@ -91,3 +91,55 @@ def with_lookback(df: DataFrame, ts_col: str, bucket_seconds: int,
             .withColumn("bucket", F.explode(buckets))
             .withColumn("own", F.col("bucket") == F.col("_home"))
             .drop("_home"))
+
+
+def with_lookahead(df: DataFrame, ts_col: str, bucket_seconds: int,
+                   margin_seconds: int) -> DataFrame:
+    """Mirror of ``with_lookback``: a row within ``margin_seconds`` after its
+    bucket starts also appears, with ``own`` false, in the previous bucket, so
+    each own row sees every later row of its key up to the margin after it."""
+    t = F.unix_seconds(F.col(ts_col))
+    b = F.floor(t / bucket_seconds).cast("long")
+    near_prev = t < b * bucket_seconds + margin_seconds
+    buckets = F.when(near_prev, F.array(b, b - 1)).otherwise(F.array(b))
+    return (df.withColumn("_home", b)
+            .withColumn("bucket", F.explode(buckets))
+            .withColumn("own", F.col("bucket") == F.col("_home"))
+            .drop("_home"))
+
+
+def sessionize(df: DataFrame, key_cols: Sequence[str], gap_seconds: int,
+               ts_col: str = "ts", seq_col: str = "seq", bucket_seconds: int = 3600,
+               out_col: str = "session") -> DataFrame:
+    """Adds ``out_col``: the ``seq_col`` of the first row of the row's session,
+    sessions being the runs of a key's rows in (ts, seq) order whose
+    consecutive times differ by at most ``gap_seconds``.
+
+    Session starts are found per (key, hour) with a look-back margin of the gap.
+    Each row then takes the last start at or before it in its hour; rows before
+    the hour's first start take the last start of the key's earlier hours, which
+    is carried in as a leading row of the hour. No step holds a whole key.
+    """
+    keys = list(key_cols)
+    t = F.unix_seconds(F.col(ts_col))
+    rows = with_lookback(df.withColumn("_st", t), ts_col, bucket_seconds, gap_seconds)
+    order = Window.partitionBy(*keys, "bucket").orderBy("_st", seq_col)
+    prev = F.lag("_st").over(order)
+    marked = (rows.withColumn("_start", prev.isNull() | (F.col("_st") - prev > gap_seconds))
+              .where(F.col("own")).drop("own"))
+    start_key = F.when(F.col("_start"), F.struct(F.col("_st").alias("t"),
+                                                 F.col(seq_col).alias("s")))
+    marked = marked.withColumn("_sk", start_key)
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = (marked.groupBy(*keys, "bucket").agg(F.max("_sk").alias("_bk"))
+             .select(*keys, "bucket", F.max("_bk").over(earlier).alias("_sk"),
+                     F.lit(True).alias("_lead")))
+    running = (Window.partitionBy(*keys, "bucket")
+               .orderBy(F.col("_lead").desc(), "_st", seq_col)
+               .rowsBetween(Window.unboundedPreceding, 0))
+    return (marked.withColumn("_lead", F.lit(False))
+            .unionByName(carry, allowMissingColumns=True)
+            .withColumn(out_col, F.max("_sk").over(running)["s"])
+            .where(~F.col("_lead"))
+            .drop("_lead", "_sk", "_start", "_st", "bucket"))
