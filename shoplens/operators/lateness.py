@@ -45,3 +45,15 @@ def late_rows(rows: DataFrame, size: str, slide: str, delay_s: int, lateness_s:
     lo, hi = first_counted_window(F.col("ts"), F.col(max_col), slide_ms, per_row,
                                   delay_s, lateness_s)
     return rows.where(lo > hi)
+
+
+def open_window_range(ts: Column, max_earlier: Column, slide_ms: int, per_row: int,
+                      allowed_ms: int) -> tuple[Column, Column]:
+    """(lo, hi) window indices of a row at ``ts`` that are still open when the
+    largest earlier event time is ``max_earlier``: a window closes once
+    ``max_earlier - allowed_ms`` (delay plus lateness) reaches its end."""
+    pane = F.floor(F.unix_millis(ts) / F.lit(slide_ms)).cast("long")
+    first_open = F.floor((F.unix_millis(max_earlier) - F.lit(allowed_ms)) / F.lit(slide_ms)) \
+        .cast("long") + 1
+    lo = F.when(max_earlier.isNull(), pane + 1).otherwise(F.greatest(pane + 1, first_open))
+    return lo, pane + per_row
