@@ -20,7 +20,8 @@ JOBS = {
         items.item_view_counts, items.hot_items, items.hot_items_report, items.hot_items_sql,
         items.hot_items_from_view,
         behaviors.behavior_ingest, behaviors.behavior_rejects, behaviors.behavior_topic_export,
-        traffic.page_views_hourly, traffic.unique_visitors_hourly,
+        traffic.page_views_hourly, traffic.page_views_hourly_salted,
+        traffic.unique_visitors_hourly,
         traffic.approx_unique_visitors_hourly, traffic.visitor_slots,
         traffic.bitmap_visitors_hourly, traffic.running_visitors, traffic.traffic_hourly_summary,
         pages.access_log_parse, pages.access_log_rejects, pages.url_request_counts,

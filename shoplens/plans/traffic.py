@@ -26,6 +26,11 @@ def page_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.page_view_count(_views(spark, data_dir), HOUR)
 
 
+def page_views_hourly_salted(spark: SparkSession, data_dir: str, salt: int = 10) -> DataFrame:
+    """(window_end, pv): views per hour counted under ``salt`` sub-keys first."""
+    return visitors.salted_page_view_count(_views(spark, data_dir), HOUR, salt)
+
+
 def unique_visitors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """(window_end, uv): exact distinct viewing users per hour."""
     return visitors.unique_visitors(_views(spark, data_dir), HOUR)

@@ -46,6 +46,7 @@ CASES = [
     (pages.hot_pages, pages.HOT_PAGES_SQL),
     (pages.late_page_requests, pages.LATE_PAGE_REQUESTS_SQL),
     (traffic.page_views_hourly, traffic.PAGE_VIEWS_HOURLY_SQL),
+    (traffic.page_views_hourly_salted, traffic.PAGE_VIEWS_HOURLY_SQL),
     (traffic.unique_visitors_hourly, traffic.UNIQUE_VISITORS_HOURLY_SQL),
     (traffic.visitor_slots, traffic.VISITOR_SLOTS_SQL),
     (traffic.bitmap_visitors_hourly, traffic.BITMAP_VISITORS_HOURLY_SQL),
