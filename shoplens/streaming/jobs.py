@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators.lateness import open_window_range
 from shoplens.operators.ranking import top_n
+from shoplens.operators.sequence import ordinal
 from shoplens.operators.windows import interval_counts, window_end, window_steps
 from shoplens.streaming.microbatch import (EventClock, latest, read_table, run_batches,
                                            summed, write_batch)
@@ -63,15 +64,29 @@ def read_ingest(spark: SparkSession, place: Place, schema: T.StructType,
     return read_table(spark, place.table(which), schema).drop("batch_id")
 
 
+def ranking_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows leaving (``change`` '-') and entering (``change`` '+') a ranking:
+    a full outer join of the old and new ranked rows of the touched windows."""
+    cols = old.columns
+    o = old.select(*cols, F.lit(True).alias("_old"))
+    n = new.select(*cols, F.lit(True).alias("_new"))
+    both = o.join(n, cols, "full_outer")
+    return both.where(F.col("_old").isNull() | F.col("_new").isNull()).select(
+        F.when(F.col("_new").isNull(), F.lit("-")).otherwise(F.lit("+")).alias("change"), *cols)
+
+
 def start_window_counts(stream: DataFrame, prepare: Prepare, keys: Sequence[str],
                         size: str, slide: str | None, allowed_ms: int, place: Place,
-                        ranking: tuple[str, int] | None = None) -> StreamingQuery:
+                        ranking: tuple[str, int] | None = None,
+                        changelog: bool = False) -> StreamingQuery:
     """Keep per-window counts of a stream.
 
     ``prepare`` turns a micro-batch into (valid rows with ``ts``, counted rows
     with ``keys`` and ``ts``): all valid rows move the clock, only counted rows
     are counted. With ``ranking=(key_col, n)`` the windows a batch touches are
-    re-ranked from their revised counts into the ``ranking`` table.
+    re-ranked from their revised counts into the ``ranking`` table; with
+    ``changelog`` the rows leaving and entering each ranking are also appended
+    to the ``changes`` table.
     """
     keys = list(keys)
     slide_ms, per_row = window_steps(size, slide)
@@ -99,8 +114,16 @@ def start_window_counts(stream: DataFrame, prepare: Prepare, keys: Sequence[str]
             revised = summed(read_table(spark, place.table("counts"), upto=batch_id)
                              .join(touched, "window_end", "left_semi"),
                              keys + ["window_end"])
-            write_batch(top_n(revised, ["window_end"], key_col, n), place.table("ranking"),
-                        batch_id)
+            ranked = top_n(revised, ["window_end"], key_col, n).select(
+                "window_end", "rank", key_col, "cnt").persist()
+            if changelog:
+                kept = (latest(read_table(spark, place.table("ranking"), upto=batch_id - 1),
+                               ["window_end"]).join(touched, "window_end", "left_semi")
+                        if batch_id > 0 else ranked.limit(0))
+                write_batch(ranking_changes(kept.select(*ranked.columns), ranked),
+                            place.table("changes"), batch_id)
+            write_batch(ranked, place.table("ranking"), batch_id)
+            ranked.unpersist()
         clock.advance(valid, batch_id, previous)
         counts.unpersist()
         valid.unpersist()
@@ -118,6 +141,11 @@ def read_ranking(spark: SparkSession, place: Place) -> DataFrame:
     return latest(read_table(spark, place.table("ranking")), ["window_end"])
 
 
+def read_changes(spark: SparkSession, place: Place) -> DataFrame:
+    """The ranking changelog: (batch_id, change, window_end, rank, key, cnt)."""
+    return read_table(spark, place.table("changes"))
+
+
 def read_late(spark: SparkSession, place: Place) -> DataFrame:
     return read_table(spark, place.table("late")).drop("batch_id")
 
@@ -149,6 +177,41 @@ def read_distinct_counts(spark: SparkSession, place: Place, out_col: str) -> Dat
     return pairs.groupBy("window_end").agg(F.count(F.lit(1)).alias(out_col))
 
 
+def start_first_per_window(stream: DataFrame, prepare: Prepare, key_col: str, size: str,
+                           allowed_ms: int, place: Place) -> StreamingQuery:
+    """Keep, per tumbling window and ``key_col`` value, its first counted row in
+    (ts, seq) order; the running totals are read off them."""
+    slide_ms, _ = window_steps(size, None)
+    clock = EventClock(place.table("clock"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid, counted = prepare(batch)
+        valid = valid.persist()
+        previous = clock.before(spark, batch_id)
+        lo, hi = open_window_range(F.col("ts"), _timestamp(previous), slide_ms, 1, allowed_ms)
+        firsts = (counted.where(lo <= hi).withColumn("window_end", window_end(lo, slide_ms))
+                  .groupBy("window_end", key_col)
+                  .agg(F.min(F.struct("ts", "seq")).alias("_f"))
+                  .select("window_end", key_col, F.col("_f.ts").alias("ts"),
+                          F.col("_f.seq").alias("seq")))
+        write_batch(firsts, place.table("firsts"), batch_id)
+        clock.advance(valid, batch_id, previous)
+        valid.unpersist()
+
+    return run_batches(stream, handle, place.state("firsts"))
+
+
+def read_running_totals(spark: SparkSession, place: Place, key_col: str) -> DataFrame:
+    """(window_end, total, seq): each first row numbered within its window."""
+    firsts = (read_table(spark, place.table("firsts")).groupBy("window_end", key_col)
+              .agg(F.min(F.struct("ts", "seq")).alias("_f"))
+              .select("window_end", F.unix_seconds("_f.ts").alias("_sec"),
+                      F.col("_f.seq").alias("seq")))
+    return ordinal(firsts, ["window_end"], "_sec", "seq", "total").select(
+        "window_end", F.col("total").cast("long").alias("total"), "seq")
+
+
 def start_interval_join(pays: DataFrame, receipts: DataFrame, lower: int, upper: int,
                         delay: str, place: Place) -> StreamingQuery:
     """Stream-stream join of payments and receipts of a tx_id with

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens import schemas
+from shoplens.functions.hashing import visitor_slot
 from shoplens.operators import access_log as A
 from shoplens.operators import validate as V
 from shoplens.operators.filters import drop_static, drop_uninstalls, payments, with_method
@@ -74,6 +75,30 @@ def start_hot_items(stream: DataFrame, place: Place, n: int = 5) -> StreamingQue
                                     ONE_MS, place, ranking=("item_id", n))
 
 
+def start_hot_items_changes(stream: DataFrame, place: Place, n: int = 5) -> StreamingQuery:
+    """Hot items whose ranking changes are also kept as a changelog."""
+    return jobs.start_window_counts(stream, _views, ["item_id"], "1 hour", "5 minutes",
+                                    ONE_MS, place, ranking=("item_id", n), changelog=True)
+
+
+def read_ranking_changes(spark: SparkSession, place: Place) -> DataFrame:
+    return jobs.read_changes(spark, place).select(
+        "batch_id", "change", "window_end", "rank", "item_id", "cnt")
+
+
+def _viewer_slots(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    valid, views = _views(batch)
+    return valid, views.withColumn("slot", visitor_slot("user_id"))
+
+
+def start_running_visitors(stream: DataFrame, place: Place) -> StreamingQuery:
+    return jobs.start_first_per_window(stream, _viewer_slots, "slot", "1 hour", ONE_MS, place)
+
+
+def read_running_visitors(spark: SparkSession, place: Place) -> DataFrame:
+    return jobs.read_running_totals(spark, place, "slot")
+
+
 def start_page_views(stream: DataFrame, place: Place) -> StreamingQuery:
     return jobs.start_window_counts(stream, _views, [], "1 hour", None, ONE_MS, place)
 
