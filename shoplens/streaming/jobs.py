@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -240,3 +240,101 @@ def start_interval_join(pays: DataFrame, receipts: DataFrame, lower: int, upper:
 def read_pairs(spark: SparkSession, place: Place) -> DataFrame:
     return read_table(spark, place.table("pairs")).drop("batch_id") \
         .dropDuplicates(["pay_seq", "receipt_seq"])
+
+
+def start_appended(rows: DataFrame, place: Place, name: str) -> StreamingQuery:
+    """Append a stream's rows to the ``name`` table, exactly once per batch."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, place.table(name), batch_id)
+    return run_batches(rows, handle, place.state(name))
+
+
+def read_appended(spark: SparkSession, place: Place, name: str) -> DataFrame:
+    return read_table(spark, place.table(name))
+
+
+def start_released_patterns(stream: DataFrame, valid_rows: Callable[[DataFrame], DataFrame],
+                            detect: Callable[[DataFrame], DataFrame], delay_ms: int,
+                            lookback_s: int, place: Place) -> StreamingQuery:
+    """Run a batch pattern detector over a stream in event-time order.
+
+    Each batch stores its on-time rows (those not behind the watermark, the
+    largest earlier time less ``delay_ms``). Rows the new watermark has passed
+    are final; the detector runs over them plus ``lookback_s`` of earlier rows
+    and keeps the matches that end in the newly final span, so every match is
+    reported once, when its last row is settled."""
+    clock = EventClock(place.table("clock"))
+    delay = F.expr(f"INTERVAL {delay_ms} MILLISECONDS")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = valid_rows(batch).persist()
+        previous = clock.before(spark, batch_id)
+        settled_from = _timestamp(previous) - delay
+        on_time = rows if previous is None else rows.where(F.col("ts") > settled_from)
+        write_batch(on_time, place.table("rows"), batch_id)
+        newest = rows.agg(F.max("ts")).first()[0]
+        latest_ts = max(t for t in (previous, newest) if t is not None) \
+            if (previous or newest) else None
+        if latest_ts is not None:
+            settled_to = _timestamp(latest_ts) - delay
+            window = read_table(spark, place.table("rows"), upto=batch_id).drop("batch_id") \
+                .where(F.col("ts") <= settled_to)
+            if previous is not None:
+                window = window.where(
+                    F.col("ts") > settled_from - F.expr(f"INTERVAL {lookback_s} SECONDS"))
+            found = detect(window)
+            if previous is not None:
+                found = found.where(F.col("last_ts") > settled_from)
+            write_batch(found.where(F.col("last_ts") <= settled_to), place.table("alerts"),
+                        batch_id)
+        clock.advance(rows, batch_id, previous)
+        rows.unpersist()
+
+    return run_batches(stream, handle, place.state("patterns"))
+
+
+def start_capped_window_counts(stream: DataFrame, valid_rows: Callable[[DataFrame], DataFrame],
+                               group_cols: Sequence[str], limit: int, day: Column,
+                               keys: Sequence[str], size: str, slide: str, allowed_ms: int,
+                               place: Place) -> StreamingQuery:
+    """Windowed counts of the rows that pass a per-(group, day) cap.
+
+    Rows are capped in arrival order across batches and in (ts, seq) order
+    within one: each batch numbers its rows per group after the group's count
+    from earlier batches (kept in the ``cap`` table, so the daily counters
+    survive restarts), passes those within ``limit``, and records one warning
+    for the row that first exceeds it."""
+    keys, group = list(keys), list(group_cols) + ["day"]
+    slide_ms, per_row = window_steps(size, slide)
+    clock = EventClock(place.table("clock"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = valid_rows(batch).withColumn("day", day).persist()
+        previous = clock.before(spark, batch_id)
+        touched = rows.select(*group).distinct()
+        before = (summed(read_table(spark, place.table("cap"), upto=batch_id - 1)
+                         .join(touched, group, "left_semi"), group, "n")
+                  if batch_id > 0 else touched.withColumn("n", F.lit(0).cast("long")))
+        order = Window.partitionBy(*group).orderBy("ts", "seq")
+        numbered = (rows.join(before, group, "left")
+                    .withColumn("_k", F.coalesce("n", F.lit(0)) + F.row_number().over(order)))
+        numbered = numbered.persist()
+        write_batch(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n")), place.table("cap"),
+                    batch_id)
+        write_batch(numbered.where(F.col("_k") == limit + 1).select(
+            *group, F.col("seq").alias("first_dropped_seq")), place.table("warnings"), batch_id)
+        passed = numbered.where(F.col("_k") <= limit)
+        lo, hi = open_window_range(F.col("ts"), _timestamp(previous), slide_ms, per_row,
+                                   allowed_ms)
+        ranged = passed.select(*keys, "seq", "ts", lo.alias("_lo"), hi.alias("_hi"))
+        counts = interval_counts(ranged, keys, "_lo", "_hi", max_span=per_row).select(
+            *keys, window_end("idx", slide_ms).alias("window_end"),
+            F.col("cnt").cast("long").alias("cnt"))
+        write_batch(counts, place.table("counts"), batch_id)
+        clock.advance(rows, batch_id, previous)
+        numbered.unpersist()
+        rows.unpersist()
+
+    return run_batches(stream, handle, place.state("capped_counts"))

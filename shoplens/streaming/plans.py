@@ -9,7 +9,7 @@ behaviour and marketing feeds, 1 s plus 1 minute of lateness for the web log).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,11 @@ from shoplens.functions.hashing import visitor_slot
 from shoplens.operators import access_log as A
 from shoplens.operators import validate as V
 from shoplens.operators.filters import drop_static, drop_uninstalls, payments, with_method
-from shoplens.plans.feeds import BEHAVIOR_COLUMNS, MARKETING_COLUMNS, PAGE_VIEW
-from shoplens.streaming import jobs
+from shoplens.functions.time import window_label
+from shoplens.operators import clicks, logins
+from shoplens.plans.feeds import (AD_CLICK_COLUMNS, BEHAVIOR_COLUMNS, LOGIN_COLUMNS,
+                                  MARKETING_COLUMNS, PAGE_VIEW)
+from shoplens.streaming import jobs, stateful
 from shoplens.streaming.jobs import Place
 from shoplens.streaming.sources import without_replays
 
@@ -156,3 +159,82 @@ def start_tx_interval_join(orders: DataFrame, receipts: DataFrame, place: Place,
 
 def read_tx_interval_join(spark: SparkSession, place: Place) -> DataFrame:
     return jobs.read_pairs(spark, place)
+
+
+# Keyed state with timers.
+
+def _orders(stream: DataFrame) -> DataFrame:
+    return V.accept(stream, V.ORDER_RULE, ["seq", "order_id", "event_type", "tx_id", "ts"])
+
+
+def start_order_status(orders: DataFrame, place: Place, grace_s: int = 60) -> StreamingQuery:
+    return jobs.start_appended(stateful.order_status_stream(_orders(orders), grace_s=grace_s),
+                               place, "status")
+
+
+def read_order_status(spark: SparkSession, place: Place) -> DataFrame:
+    """The latest status revision of every order."""
+    revisions = jobs.read_appended(spark, place, "status").drop("batch_id")
+    newest = F.max("revision").over(Window.partitionBy("order_id"))
+    return (revisions.withColumn("_newest", newest).where(F.col("revision") == F.col("_newest"))
+            .select("order_id", "status", "create_ts", "pay_ts"))
+
+
+def start_order_pay_timeout(orders: DataFrame, place: Place) -> StreamingQuery:
+    return jobs.start_appended(stateful.order_pay_timeout_stream(_orders(orders)), place,
+                               "results")
+
+
+def read_order_pay_timeout(spark: SparkSession, place: Place) -> DataFrame:
+    return jobs.read_appended(spark, place, "results").drop("batch_id")
+
+
+def start_tx_reconcile(orders: DataFrame, receipts: DataFrame, place: Place) -> StreamingQuery:
+    pays = payments(V.accept(orders, V.ORDER_RULE, ["seq", "order_id", "tx_id", "ts"]))
+    recs = V.accept(receipts, V.RECEIPT_RULE, ["seq", "tx_id", "pay_channel", "ts"])
+    return jobs.start_appended(stateful.reconcile_stream(pays, recs), place, "reconciled")
+
+
+def read_tx_reconcile(spark: SparkSession, place: Place) -> DataFrame:
+    return jobs.read_appended(spark, place, "reconciled").drop("batch_id")
+
+
+# Alerts and capped counts.
+
+def _login_alerts(rows: DataFrame) -> DataFrame:
+    cols = ["user_id", "first_seq", "last_seq", "first_ts", "last_ts", "message"]
+    pairs = logins.repeated_failures(rows, 2).select(
+        F.lit("two_in_2s_inclusive").alias("rule"), *cols)
+    runs = logins.consecutive_failures(rows, 3, 5).select(F.lit("three_in_5s").alias("rule"),
+                                                          *cols)
+    return pairs.unionByName(runs)
+
+
+def start_login_alerts(stream: DataFrame, place: Place, delay_ms: int = 3000) -> StreamingQuery:
+    """Both failed-login rules over live login events, 3 s of disorder allowed."""
+    return jobs.start_released_patterns(
+        stream, lambda b: V.accept(b, V.LOGIN_RULE, LOGIN_COLUMNS), _login_alerts, delay_ms, 5,
+        place)
+
+
+def read_login_alerts(spark: SparkSession, place: Place) -> DataFrame:
+    return jobs.read_appended(spark, place, "alerts").drop("batch_id")
+
+
+def start_ad_clicks_by_province(stream: DataFrame, place: Place, limit: int = 100) -> StreamingQuery:
+    """Clicks per province in 1-hour windows every 5 minutes after the daily
+    cap, whose counters are kept across restarts."""
+    return jobs.start_capped_window_counts(
+        stream, lambda b: V.accept(b, V.AD_CLICK_RULE, AD_CLICK_COLUMNS),
+        ["user_id", "ad_id"], limit, F.to_date(F.from_utc_timestamp("ts", clicks.RESET_ZONE)),
+        ["province"], "1 hour", "5 minutes", ONE_MS, place)
+
+
+def read_ad_clicks_by_province(spark: SparkSession, place: Place) -> DataFrame:
+    counts = jobs.read_window_counts(spark, place, ["province"])
+    return counts.select("province", "window_end",
+                         window_label("window_end").alias("window_label"), "cnt")
+
+
+def read_click_warnings(spark: SparkSession, place: Place) -> DataFrame:
+    return jobs.read_appended(spark, place, "warnings").drop("batch_id")

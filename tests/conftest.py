@@ -15,6 +15,11 @@ import pytest
 
 from shoplens.session import build_session
 
+# Python workers import the package from the repository root.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [_ROOT, os.environ.get("PYTHONPATH", "")] if p)
+
 # Python-side datetimes are compared as UTC wall-clock values.
 os.environ["TZ"] = "UTC"
 time.tzset()
