@@ -21,9 +21,9 @@ from shoplens.operators.windows import window_steps
 
 
 def with_max_earlier(rows: DataFrame, out_col: str = "max_earlier_ts",
-                     chunks: int = 256) -> DataFrame:
+                     rows_per_chunk: int = 1_000_000) -> DataFrame:
     """Adds the largest ``ts`` among rows with a smaller seq."""
-    return max_before(rows, "ts", out_col, chunks=chunks)
+    return max_before(rows, "ts", out_col, rows_per_chunk=rows_per_chunk)
 
 
 def first_counted_window(ts: Column, max_earlier: Column, slide_ms: int, per_row: int,

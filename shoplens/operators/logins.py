@@ -5,9 +5,10 @@ the arrival-order variant. A failure is a login state equal to ``fail_state``;
 any other state breaks a run of failures.
 
 Patterns that look back a bounded time (pairs and runs) are evaluated over
-(user, hour-bucket) partitions: each bucket also holds the rows of the last
-``within`` seconds before it (``with_lookback``), so one heavily attacked
-account is spread over its hours rather than held by one task.
+(user, 10-minute bucket) partitions: each bucket also holds the rows of the
+last ``within`` seconds before it (``with_lookback``), so one heavily attacked
+account is spread over many tasks rather than held by one; the copies cost at
+most ``within`` / 600 of the rows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ FAIL = "fail"
 PAIR_MESSAGE = "login fail 2 times in 2s"
 BURST_MESSAGE = "login fail in %ds for %d times!"
 RUN_MESSAGE = "fail %d time in %ds!"
-LOOKBACK_BUCKET_SECONDS = 3600
+LOOKBACK_BUCKET_SECONDS = 600
 
 
 def _secs(ts: str = "ts") -> Column:

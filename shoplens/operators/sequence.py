@@ -40,27 +40,32 @@ def ordinal(df: DataFrame, group_cols: Sequence[str], coarse_col: str, fine_col:
             .where(~F.col("_ord_carry")).drop("_ord_carry", "_ord_w"))
 
 
-def seq_chunks(df: DataFrame, chunks: int, seq_col: str = "seq") -> Column:
-    """A chunk number rising with ``seq``: ``chunks`` equal-width seq ranges
-    between the smallest and largest seq of ``df`` (one small aggregate)."""
-    bounds = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+def seq_chunks(df: DataFrame, rows_per_chunk: int = 1_000_000, max_chunks: int = 1 << 16,
+               seq_col: str = "seq") -> tuple[Column, int]:
+    """(chunk column, number of chunks): equal-width seq ranges between the
+    smallest and largest seq of ``df``, about ``rows_per_chunk`` rows each and
+    at most ``max_chunks`` of them. Found with one small aggregate."""
+    bounds = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"),
+                    F.count(F.lit(1)).alias("n")).first()
+    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
     if lo is None:
-        return F.lit(0).cast("long")
-    width = max(1, (hi - lo) // max(1, chunks) + 1)
-    return F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width)).cast("long")
+        return F.lit(0).cast("long"), 1
+    chunks = int(min(max_chunks, max(1, -(-n // rows_per_chunk))))
+    width = max(1, (hi - lo) // chunks + 1)
+    return F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width)).cast("long"), chunks
 
 
 def max_before(df: DataFrame, value_col: str, out_col: str, seq_col: str = "seq",
-               chunks: int = 256) -> DataFrame:
+               rows_per_chunk: int = 1_000_000, max_chunks: int = 1 << 16) -> DataFrame:
     """Adds ``out_col``: the largest ``value_col`` among rows with a smaller
     ``seq`` (null for the first row), over the whole table.
 
-    The table is cut into ``chunks`` ranges of seq. Inside a range a running
-    maximum gives the prefix; each range also takes the maximum of all earlier
-    ranges, computed over one row per range.
+    The table is cut into ranges of seq of about ``rows_per_chunk`` rows. Inside
+    a range a running maximum gives the prefix; each range also takes the
+    maximum of all earlier ranges, computed over one row per range. That table
+    has at most ``max_chunks`` rows, which bounds its broadcast.
     """
-    chunk = seq_chunks(df, chunks, seq_col)
+    chunk, _ = seq_chunks(df, rows_per_chunk, max_chunks, seq_col)
     tagged = df.withColumn("_chunk", chunk)
     per_chunk = tagged.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -98,7 +98,7 @@ def test_row_late_for_all_but_one_window_then_for_all(spark):
     # seq 1 arrives first at 1660 (or 1661); seq 2 at 1000 arrives after it.
     for first, expect_windows, expect_late in [(1660, [1600], 0), (1661, [], 1)]:
         rows = frame(spark, "seq long, t long, url string", [(1, first, "/a"), (2, 1000, "/b")])
-        timed = with_max_earlier(rows, chunks=4)
+        timed = with_max_earlier(rows, rows_per_chunk=1)
         counts = revised_counts(timed).where(F.col("url") == "/b").collect()
         assert [secs(r.window_end) for r in counts] == expect_windows
         assert late_rows(timed, "10 minutes", "5 seconds", 1, 60) \

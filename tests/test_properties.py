@@ -173,7 +173,7 @@ def test_max_before_equals_running_max(spark):
     df = random_events(spark)
     plain = df.withColumn("m", F.max("ts").over(
         Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)))
-    split = max_before(df, "ts", "m", chunks=16)
+    split = max_before(df, "ts", "m", rows_per_chunk=400)
     assert same_rows(plain.select("seq", "m"), split.select("seq", "m"))
 
 
