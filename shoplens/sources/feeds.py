@@ -3,6 +3,10 @@
 A data folder holds one Parquet table per feed (``<folder>/<feed>.parquet``).
 Tables are read with their fixed schema so a drifted file fails loudly rather
 than being re-typed, and Spark prunes columns and pushes filters into the scan.
+
+All event times are UTC: reading a feed pins the session time zone to UTC, so
+parsed log times, window labels and calendar days never depend on where the
+job happens to run.
 """
 
 from __future__ import annotations
@@ -16,14 +20,21 @@ def feed_path(data_dir: str, feed: str) -> str:
     return f"{data_dir.rstrip('/')}/{feed}.parquet"
 
 
+def pin_utc(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The raw rows of ``feed`` in ``data_dir``, replays included."""
+    pin_utc(spark)
     return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(data_dir, feed))
 
 
 def stream_feed(spark: SparkSession, folder: str, feed: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed arriving as new Parquet files in ``folder``, as a stream."""
+    pin_utc(spark)
     reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

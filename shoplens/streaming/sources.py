@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import FEED_SCHEMAS
+from shoplens.sources.feeds import pin_utc
 
 ARRIVAL = "arrival_ts"
 
@@ -21,6 +22,7 @@ def feed_stream(spark: SparkSession, folder: str, feed: str,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """Raw rows of ``feed`` from files appearing under ``folder`` (a folder or a
     glob), with their arrival time."""
+    pin_utc(spark)
     return (spark.readStream.schema(FEED_SCHEMAS[feed])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(folder)
