@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequence import sessionize, with_lookback
+from shoplens.operators.sequence import sessionize, with_lookback, with_previous
 
 FAIL = "fail"
 PAIR_MESSAGE = "login fail 2 times in 2s"
@@ -42,9 +42,13 @@ def repeated_failures(logins: DataFrame, within: int = 2, fail_state: str = FAIL
     is_fail = (F.col("login_state") == fail_state)
     rows = logins.select("user_id", "seq", "ts", is_fail.alias("_fail"))
     if order_by == "seq":
-        order = Window.partitionBy("user_id").orderBy("seq")
-        own = F.lit(True)
-    elif order_by == "time":
+        # Arrival order: the previous row by seq, found per range of seq.
+        paired = with_previous(rows, ["user_id"], ["_fail", "ts"], prefix="_p")
+        hit = (F.col("_fail") & F.col("_p_fail")
+               & (_secs() - _secs("_pts") <= within))
+        return paired.where(hit).select(*_alert_columns(F.col("_pseq"), F.col("_pts"),
+                                                        F.lit(message)))
+    if order_by == "time":
         rows = with_lookback(rows, "ts", LOOKBACK_BUCKET_SECONDS, within)
         order = Window.partitionBy("user_id", "bucket").orderBy("ts", "seq")
         own = F.col("own")

@@ -148,3 +148,34 @@ def sessionize(df: DataFrame, key_cols: Sequence[str], gap_seconds: int,
             .withColumn(out_col, F.max("_sk").over(running)["s"])
             .where(~F.col("_lead"))
             .drop("_lead", "_sk", "_start", "_st", "bucket"))
+
+
+def with_previous(df: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str],
+                  seq_col: str = "seq", prefix: str = "prev_",
+                  rows_per_chunk: int = 1_000_000) -> DataFrame:
+    """Adds ``prefix + c`` for ``seq_col`` and each of ``value_cols``: the values
+    of the key's previous row in ``seq_col`` order (null for its first row).
+
+    Rows are cut into ranges of seq. Inside a range the previous row comes from
+    ``lag``; the first row of a key in a range takes the key's last row of its
+    latest earlier range, found over one row per (key, range) and carried in as
+    a leading row, so a key holding a third of the feed still spreads over all
+    ranges.
+    """
+    keys, values = list(key_cols), [seq_col] + [c for c in value_cols if c != seq_col]
+    chunk, _ = seq_chunks(df, rows_per_chunk, seq_col=seq_col)
+    tagged = df.withColumn("_pchunk", chunk)
+    last = (tagged.groupBy(*keys, "_pchunk")
+            .agg(F.max_by(F.struct(*values), F.col(seq_col)).alias("_last")))
+    by_key = Window.partitionBy(*keys).orderBy("_pchunk")
+    carry = last.select(*keys, "_pchunk", F.lag("_last").over(by_key).alias("_carried"),
+                        F.lit(True).alias("_plead"))
+    rows = tagged.withColumn("_plead", F.lit(False)).withColumn(
+        "_carried", F.struct(*values))
+    order = Window.partitionBy(*keys, "_pchunk").orderBy(F.col("_plead").desc(),
+                                                         F.col("_carried." + seq_col))
+    prev = F.lag("_carried").over(order)
+    out = (rows.unionByName(carry, allowMissingColumns=True)
+           .withColumn("_prev", prev).where(~F.col("_plead")))
+    return out.select(*[c for c in df.columns],
+                      *[F.col("_prev." + c).alias(prefix + c) for c in values])

@@ -33,3 +33,11 @@ def without_replays(stream: DataFrame, replay_window: str = "1 hour") -> DataFra
     """One row per seq among rows arriving within ``replay_window`` of each other."""
     return (stream.withWatermark(ARRIVAL, replay_window)
             .dropDuplicatesWithinWatermark(["seq"]))
+
+
+def with_event_time(stream: DataFrame, delay: str = "1 millisecond",
+                    ts_col: str = "ts") -> DataFrame:
+    """Declare ``ts_col`` as the stream's event time, tolerating ``delay`` of
+    disorder: 1 ms for feeds that arrive in time order (a zero delay would drop
+    rows sharing a timestamp), 1 s for web logs, 3 s for logins."""
+    return stream.withWatermark(ts_col, delay)

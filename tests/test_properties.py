@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequence import max_before, ordinal, sessionize
+from shoplens.operators.sequence import max_before, ordinal, sessionize, with_previous
 from shoplens.operators.windows import sliding_count
 from shoplens.plans import behaviors, feeds, items, logins, marketing, orders, pages, traffic
 from tests import brute
@@ -169,6 +169,14 @@ def test_sessionize_equals_running_sum(spark):
                      split.select("seq", F.col("session").alias("first")))
 
 
+def test_with_previous_equals_lag(spark):
+    df = random_events(spark)
+    w = Window.partitionBy("k").orderBy("seq")
+    plain = df.select("seq", F.lag("seq").over(w).alias("p_seq"), F.lag("t").over(w).alias("p_t"))
+    split = with_previous(df, ["k"], ["t"], prefix="p_", rows_per_chunk=300)
+    assert same_rows(plain, split.select("seq", "p_seq", "p_t"))
+
+
 def test_max_before_equals_running_max(spark):
     df = random_events(spark)
     plain = df.withColumn("m", F.max("ts").over(
