@@ -2,6 +2,7 @@
 
     python -m shoplens.jobs hot_items --data /data/shop --out /data/results/hot_items
     python -m shoplens.jobs order_status --data /data/shop --out /data/results/orders --label status
+    python -m shoplens.jobs land --data /data/raw --out /data/landed
 
 Jobs that also set rows aside write them beside the result (``--quarantine``).
 """
@@ -12,6 +13,7 @@ import argparse
 import sys
 
 from shoplens.plans import ads, behaviors, items, logins, marketing, orders, pages, traffic
+from shoplens.plans.landing import land_feeds
 from shoplens.session import build_session
 from shoplens.sources.sinks import write_outputs, write_table
 
@@ -64,11 +66,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, "land"])))
         return 0
     if not (args.data and args.out):
         parser.error("--data and --out are required")
     spark = build_session(args.master, app_name=f"shoplens-{args.job}")
+    if args.job == "land":
+        land_feeds(spark, args.data, args.out)
+        spark.stop()
+        return 0
     result = JOBS[args.job](spark, args.data)
     if args.label:
         write_outputs(result, args.label, args.out)

@@ -1,8 +1,12 @@
 """Typed, validated and replay-free views of the feeds in a data folder.
 
 These are the inputs of every job. Each function reads only the columns the
-caller asks for, filters before removing replays, and returns one row per
-``seq`` of a valid row.
+caller asks for and returns one row per ``seq`` of a valid row.
+
+A folder may hold raw feeds or feeds already landed by ``plans.landing`` (typed,
+validated, replay-free, partitioned by day). Raw feeds are validated and
+deduplicated on the fly, filters first so the replay shuffle carries only the
+needed columns; landed feeds are read as they are, with no shuffle at all.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import validate as V
-from shoplens.sources.feeds import read_feed
+from shoplens.sources.feeds import feed_path, pin_utc, read_feed
 
 BEHAVIOR_COLUMNS = ["seq", "user_id", "item_id", "category_id", "behavior", "ts"]
 LOGIN_COLUMNS = ["seq", "user_id", "ip", "login_state", "ts"]
@@ -23,47 +27,81 @@ RECEIPT_COLUMNS = ["seq", "tx_id", "pay_channel", "ts"]
 # The behaviour value that marks an item page view, compared exactly.
 PAGE_VIEW = "pv"
 
+RULES = {"behavior_log": V.BEHAVIOR_RULE, "login_events": V.LOGIN_RULE,
+         "marketing_events": V.MARKETING_RULE, "ad_clicks": V.AD_CLICK_RULE,
+         "order_events": V.ORDER_RULE, "receipt_events": V.RECEIPT_RULE}
+LANDED_COLUMNS = {"behavior_log": BEHAVIOR_COLUMNS, "login_events": LOGIN_COLUMNS,
+                  "marketing_events": MARKETING_COLUMNS, "ad_clicks": AD_CLICK_COLUMNS,
+                  "order_events": ORDER_COLUMNS, "receipt_events": RECEIPT_COLUMNS}
+
+
+_LANDED: dict[str, bool] = {}
+
+
+def is_landed(spark: SparkSession, data_dir: str, feed: str) -> bool:
+    """Whether ``feed`` in ``data_dir`` is a landed table (it has event times);
+    the answer is kept per path so the table is listed once per process."""
+    pin_utc(spark)
+    path = feed_path(data_dir, feed)
+    if path not in _LANDED:
+        _LANDED[path] = "ts" in spark.read.parquet(path).columns
+    return _LANDED[path]
+
+
+def clean(spark: SparkSession, data_dir: str, feed: str, columns: list[str],
+          condition=None) -> DataFrame:
+    """Valid rows of ``feed``, one per seq, projected to ``columns`` and
+    restricted by ``condition`` (on raw columns that landing keeps)."""
+    if is_landed(spark, data_dir, feed):
+        landed = spark.read.parquet(feed_path(data_dir, feed))
+        if condition is not None:
+            landed = landed.where(condition)
+        return landed.select(*columns)
+    raw = read_feed(spark, data_dir, feed)
+    if condition is not None:
+        raw = raw.where(condition)
+    return V.accept(raw, RULES[feed], columns)
+
 
 def behaviors(spark: SparkSession, data_dir: str,
               columns: list[str] | None = None) -> DataFrame:
-    return V.accept(read_feed(spark, data_dir, "behavior_log"), V.BEHAVIOR_RULE,
-                    columns or BEHAVIOR_COLUMNS)
+    return clean(spark, data_dir, "behavior_log", columns or BEHAVIOR_COLUMNS)
 
 
 def page_views(spark: SparkSession, data_dir: str,
                columns: list[str] | None = None) -> DataFrame:
     """Valid behaviour rows whose behaviour is exactly 'pv'."""
-    raw = read_feed(spark, data_dir, "behavior_log").where(F.col("behavior") == PAGE_VIEW)
-    return V.accept(raw, V.BEHAVIOR_RULE, columns or ["seq", "user_id", "item_id", "ts"])
+    return clean(spark, data_dir, "behavior_log", columns or ["seq", "user_id", "item_id", "ts"],
+                 F.col("behavior") == PAGE_VIEW)
 
 
 def logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.accept(read_feed(spark, data_dir, "login_events"), V.LOGIN_RULE, LOGIN_COLUMNS)
+    return clean(spark, data_dir, "login_events", LOGIN_COLUMNS)
 
 
 def marketing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.accept(read_feed(spark, data_dir, "marketing_events"), V.MARKETING_RULE,
-                    MARKETING_COLUMNS)
+    return clean(spark, data_dir, "marketing_events", MARKETING_COLUMNS)
 
 
 def ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.accept(read_feed(spark, data_dir, "ad_clicks"), V.AD_CLICK_RULE, AD_CLICK_COLUMNS)
+    return clean(spark, data_dir, "ad_clicks", AD_CLICK_COLUMNS)
+
+
+def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid order events with the transaction id as written."""
+    return clean(spark, data_dir, "order_events", ORDER_COLUMNS)
 
 
 def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid order events; an empty transaction id becomes null."""
-    typed = V.accept(read_feed(spark, data_dir, "order_events"), V.ORDER_RULE,
-                     ["seq", "order_id", "event_type", "tx_id", "ts"])
-    return typed.withColumn("tx_id", F.when(F.col("tx_id") != "", F.col("tx_id")))
+    return order_rows(spark, data_dir).withColumn(
+        "tx_id", F.when(F.col("tx_id") != "", F.col("tx_id")))
 
 
 def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.accept(read_feed(spark, data_dir, "receipt_events"), V.RECEIPT_RULE,
-                    RECEIPT_COLUMNS)
+    return clean(spark, data_dir, "receipt_events", RECEIPT_COLUMNS)
 
 
 def rejects(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    rule = {"behavior_log": V.BEHAVIOR_RULE, "login_events": V.LOGIN_RULE,
-            "marketing_events": V.MARKETING_RULE, "ad_clicks": V.AD_CLICK_RULE,
-            "order_events": V.ORDER_RULE, "receipt_events": V.RECEIPT_RULE}[feed]
-    return V.reject(read_feed(spark, data_dir, feed), rule)
+    """Raw rows of ``feed`` failing its rule, one per seq, with a reason."""
+    return V.reject(read_feed(spark, data_dir, feed), RULES[feed])

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import orders as O
 from shoplens.operators import payments as P
-from shoplens.operators import validate as V
 from shoplens.operators.filters import payments as with_transaction
 from shoplens.plans import feeds
-from shoplens.sources.feeds import read_feed
 
 PAY_DEADLINE = 900
 RECEIPT_BEFORE = 3
@@ -25,8 +23,7 @@ RECEIPT_AFTER = 5
 
 def _order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid order rows with the transaction id as given."""
-    return V.accept(read_feed(spark, data_dir, "order_events"), V.ORDER_RULE,
-                    ["seq", "order_id", "event_type", "tx_id", "ts"])
+    return feeds.order_rows(spark, data_dir)
 
 
 def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from shoplens.operators.filters import drop_static, with_method
 from shoplens.operators.ranking import top_n
 from shoplens.operators.validate import drop_replays
 from shoplens.operators.windows import interval_counts, sliding_count, window_end, window_steps
-from shoplens.sources.feeds import read_feed
+from shoplens.plans.feeds import is_landed
+from shoplens.schemas import REQUEST
+from shoplens.sources.feeds import feed_path, read_feed
 
 WINDOW_SIZE = "10 minutes"
 WINDOW_SLIDE = "5 seconds"
@@ -34,6 +36,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """(seq, ip, user_id, ts, method, url) of well-formed lines."""
+    if is_landed(spark, data_dir, "access_log"):
+        return spark.read.parquet(feed_path(data_dir, "access_log")).select(*REQUEST.names)
     return A.parse_access_log(_lines(spark, data_dir))
 
 
