@@ -48,10 +48,10 @@ QUARANTINE = {
     "access_log": pages.access_log_rejects,
 }
 
-# Side outputs written beside a job's main result.
-SIDE_OUTPUTS = {
-    "ad_clicks_by_province": {"click_blacklist": ads.click_blacklist},
-    "hot_pages": {"late_page_requests": pages.late_page_requests},
+# Jobs with side outputs: (main result, {side name: side result}) from one pass.
+WITH_SIDE_OUTPUTS = {
+    "ad_clicks_by_province": ads.ad_clicks_by_province_outputs,
+    "hot_pages": pages.hot_pages_outputs,
 }
 
 
@@ -75,13 +75,16 @@ def main(argv: list[str] | None = None) -> int:
         land_feeds(spark, args.data, args.out)
         spark.stop()
         return 0
-    result = JOBS[args.job](spark, args.data)
+    if args.job in WITH_SIDE_OUTPUTS:
+        result, sides = WITH_SIDE_OUTPUTS[args.job](spark, args.data)
+    else:
+        result, sides = JOBS[args.job](spark, args.data), {}
     if args.label:
         write_outputs(result, args.label, args.out)
     else:
         write_table(result, args.out)
-    for name, job in SIDE_OUTPUTS.get(args.job, {}).items():
-        write_table(job(spark, args.data), f"{args.out.rstrip('/')}_{name}")
+    for name, side in sides.items():
+        write_table(side, f"{args.out.rstrip('/')}_{name}")
     if args.quarantine:
         write_table(QUARANTINE[args.quarantine](spark, args.data),
                     f"{args.out.rstrip('/')}_rejects")

@@ -9,6 +9,7 @@ from shoplens.functions.time import window_label
 from shoplens.operators import clicks as C
 from shoplens.operators.windows import sliding_count
 from shoplens.plans import feeds
+from shoplens.session import cut_lineage
 
 CLICK_LIMIT = 100
 WINDOW_SIZE = "1 hour"
@@ -88,3 +89,11 @@ SELECT province, make_timestamp(we * 1000000) AS window_end,
        count(*) AS cnt
 FROM w GROUP BY province, we
 """
+
+
+def ad_clicks_by_province_outputs(spark: SparkSession, data_dir: str,
+                                  limit: int = CLICK_LIMIT) -> tuple[DataFrame, dict]:
+    """Province counts and the blacklist side output from one read of the clicks."""
+    clicks = cut_lineage(feeds.ad_clicks(spark, data_dir))
+    return (province_click_counts(C.cap_clicks(clicks, limit)),
+            {"click_blacklist": C.click_blacklist(clicks, limit)})

@@ -20,6 +20,7 @@ from shoplens.operators.ranking import top_n
 from shoplens.operators.validate import drop_replays
 from shoplens.operators.windows import interval_counts, sliding_count, window_end, window_steps
 from shoplens.plans.feeds import is_landed
+from shoplens.session import cut_lineage
 from shoplens.schemas import REQUEST
 from shoplens.sources.feeds import feed_path, read_feed
 
@@ -92,6 +93,19 @@ def hot_pages_report(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
     return ranking_report(hot_pages(spark, data_dir, n), "url", PAGE_LINE)
 
 
+def hot_pages_outputs(spark: SparkSession, data_dir: str,
+                      n: int = TOP_N) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The ranking and its side output of late requests from one pass over the
+    log: the requests with their largest earlier time are checkpointed once
+    (when a checkpoint folder is configured) and feed both results."""
+    timed = cut_lineage(_timed_requests(spark, data_dir))
+    ranking = top_n(revised_counts(timed), ["window_end"], "url", n).select(
+        "window_end", "rank", "url", "cnt")
+    late = LT.late_rows(timed, WINDOW_SIZE, WINDOW_SLIDE, DELAY_S, LATENESS_S).select(
+        "seq", "ts", "url", "max_earlier_ts")
+    return ranking, {"late_page_requests": late}
+
+
 def late_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """(seq, ts, url, max_earlier_ts) of requests too late for all windows."""
     late = LT.late_rows(_timed_requests(spark, data_dir), WINDOW_SIZE, WINDOW_SLIDE,

@@ -7,8 +7,6 @@ the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; a cluster may add to them but should keep these.
@@ -43,16 +41,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run's tables."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep intermediate tables or "
-            "stream state need a shared folder that survives the loss of an executor")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint so a lost executor does not
     recompute a long plan; a no-op when no checkpoint folder is configured."""

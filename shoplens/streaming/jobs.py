@@ -111,8 +111,12 @@ def start_window_counts(stream: DataFrame, prepare: Prepare, keys: Sequence[str]
         if ranking is not None:
             key_col, n = ranking
             touched = counts.select("window_end").distinct()
-            revised = summed(read_table(spark, place.table("counts"), upto=batch_id)
-                             .join(touched, "window_end", "left_semi"),
+            span = counts.agg(F.min("window_end"), F.max("window_end")).first()
+            earlier = read_table(spark, place.table("counts"), upto=batch_id)
+            if span[0] is not None:
+                # A literal range lets Parquet skip the files of older windows.
+                earlier = earlier.where(F.col("window_end").between(span[0], span[1]))
+            revised = summed(earlier.join(touched, "window_end", "left_semi"),
                              keys + ["window_end"])
             ranked = top_n(revised, ["window_end"], key_col, n).select(
                 "window_end", "rank", key_col, "cnt").persist()

@@ -36,3 +36,20 @@ def test_writes_side_output(spark, test_data_dir, monkeypatch):
     assert jobs.main(["hot_pages", "--data", data_dir, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["window_end", "rank", "url", "cnt"]
     assert os.path.isdir(out + "_late_page_requests")
+
+
+def test_combined_outputs_equal_separate_jobs(spark, test_data_dir):
+    from collections import Counter
+
+    from shoplens.plans import ads, pages
+    data_dir = sf_dir(test_data_dir, "odd")
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    ranking, sides = pages.hot_pages_outputs(spark, data_dir)
+    assert rows(ranking) == rows(pages.hot_pages(spark, data_dir))
+    assert rows(sides["late_page_requests"]) == rows(pages.late_page_requests(spark, data_dir))
+    counts, sides = ads.ad_clicks_by_province_outputs(spark, data_dir, limit=2)
+    assert rows(counts) == rows(ads.ad_clicks_by_province(spark, data_dir, limit=2))
+    assert rows(sides["click_blacklist"]) == rows(ads.click_blacklist(spark, data_dir, limit=2))
