@@ -57,3 +57,25 @@ def reconcile(pays, receipts, lower=3, upper=5):
         out += [("unmatched_payment", tx, s, None, o, t, None, None) for t, s, o in waiting_p]
         out += [("unmatched_receipt", tx, None, s, None, None, t, c) for t, s, c in waiting_r]
     return out
+
+
+def payment_audit(order_rows, receipts, statuses, lower=3, upper=5):
+    """order_rows: (seq, order_id, event_type, tx_id, t); receipts as in
+    ``reconcile``; statuses: {order_id: status}. Returns (order_id, status,
+    tx_id, receipt_status) rows."""
+    pays = [(s, tx, o, t) for s, o, e, tx, t in order_rows if tx not in (None, "")]
+    matched = {r[2] for r in reconcile(pays, receipts, lower, upper) if r[0] == "matched"}
+    first_pay = {}
+    for seq, order, event, tx, t in order_rows:
+        if event == "pay" and (order not in first_pay or (t, seq) < first_pay[order][:2]):
+            first_pay[order] = (t, seq, tx)
+    out = []
+    for order, status in statuses.items():
+        if order not in first_pay:
+            out.append((order, status, None, None))
+            continue
+        _, seq, tx = first_pay[order]
+        state = ("no_transaction" if tx in (None, "") else
+                 "matched" if seq in matched else "unmatched")
+        out.append((order, status, tx, state))
+    return out

@@ -207,3 +207,64 @@ def test_scan_prunes_and_pushes_filters(spark, test_data_dir):
     assert "GreaterThanOrEqual(epoch_s,0)" in text
     # The top-n limit also runs before the shuffle.
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_payment_audit_matches_walk(spark, test_data_dir, scale):
+    data_dir = sf_dir(test_data_dir, scale)
+    con = duck(data_dir)
+    rows = con.execute(orders.ORDERS_CTE + " SELECT seq, order_id, event_type, tx_id, epoch_s "
+                                           "FROM v").fetchall()
+    recs = con.execute(orders.ORDERS_CTE + " SELECT seq, tx_id, pay_channel, epoch_s FROM rc") \
+        .fetchall()
+    statuses = dict(con.execute("SELECT order_id, status FROM (" + orders.ORDER_STATUS_SQL + ")")
+                    .fetchall())
+    expected = Counter(brute.payment_audit(rows, recs, statuses))
+    got = Counter(tuple(r) for r in orders.order_payment_audit(spark, data_dir).collect())
+    assert got == expected
+
+
+def parse_report(text: str, line_pattern: str):
+    """Report text back to (rank, key, cnt) rows and the banner's k."""
+    import re
+    lines = text.split("\n")
+    k = int(re.fullmatch(r"=============== Top(\d+) ===============", lines[1]).group(1))
+    ranked = [re.fullmatch(line_pattern, line).groups() for line in lines[2:2 + k]]
+    assert lines[2 + k:] == ["", "", ""]
+    return k, [(int(r), key, int(c)) for r, key, c in ranked]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reports_read_back_as_rankings(spark, test_data_dir, scale):
+    data_dir = sf_dir(test_data_dir, scale)
+    for report_job, ranking_job, pattern, key_type in [
+            (items.hot_items_report, items.hot_items, r"NO(\d+): 商品ID = (-?\d+) 热门度 = (\d+)", int),
+            (pages.hot_pages_report, pages.hot_pages, r"NO (\d+): 页面URL = (.*) 浏览量 = (\d+)", str)]:
+        expected = Counter()
+        for r in ranking_job(spark, data_dir).collect():
+            expected[(r.window_end, r.rank, r[2], r.cnt)] += 1
+        got = Counter()
+        for r in report_job(spark, data_dir).collect():
+            last_ms = (r.window_end - dt.timedelta(milliseconds=1)).strftime(
+                "%Y-%m-%d %H:%M:%S.%f")[:-3]
+            assert r.report.startswith("统计时间：" + last_ms + "\n")
+            k, ranked = parse_report(r.report, pattern)
+            assert k == len(ranked) <= (5 if key_type is int else 3)
+            for rank, key, cnt in ranked:
+                got[(r.window_end, rank, key_type(key), cnt)] += 1
+        assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_topic_lines_read_back(spark, test_data_dir, scale):
+    from shoplens.sources.text import parse_behaviors
+    data_dir = sf_dir(test_data_dir, scale)
+    lines = behaviors.behavior_topic_export(spark, data_dir)
+    back = parse_behaviors(lines, mode="set_aside")
+    assert back.where(F.col("_malformed").isNotNull()).count() == 0
+    raw = spark.read.parquet(f"{data_dir}/behavior_log.parquet").dropDuplicates(["seq"])
+    cols = ["user_id", "item_id", "category_id", "behavior", "epoch_s"]
+    # A null text field comes back as the empty string; every other value exactly.
+    expected = raw.select("seq", *[F.coalesce("behavior", F.lit("")).alias(c) if c == "behavior"
+                                   else F.col(c) for c in cols])
+    assert same_rows(back.select("seq", *cols), expected)
