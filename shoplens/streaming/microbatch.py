@@ -70,12 +70,20 @@ class EventClock:
         self.table = table
 
     def before(self, spark: SparkSession, batch_id: int):
-        """Largest event time of all batches before ``batch_id`` (None at first)."""
+        """Largest event time of all batches before ``batch_id`` (None at first).
+
+        Each batch records the running maximum, so only the previous batch's
+        row is read; all earlier rows are read only if that one is missing."""
         if batch_id == 0:
             return None
-        rows = read_table(spark, self.table, T.StructType([
-            T.StructField("max_ts", T.TimestampType())]), upto=batch_id - 1)
-        return rows.agg(F.max("max_ts")).first()[0]
+        schema = T.StructType([T.StructField("max_ts", T.TimestampType())])
+        try:
+            rows = spark.read.schema(schema).parquet(
+                f"{self.table}/{BATCH_COL}={batch_id - 1}")
+            return rows.agg(F.max("max_ts")).first()[0]
+        except Exception:
+            rows = read_table(spark, self.table, schema, upto=batch_id - 1)
+            return rows.agg(F.max("max_ts")).first()[0]
 
     def advance(self, batch: DataFrame, batch_id: int, previous) -> None:
         """Record the clock after ``batch_id``: the larger of ``previous`` and the
