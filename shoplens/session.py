@@ -53,23 +53,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SHIPPED: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``.
 
     Jobs with Python state functions (``streaming.stateful``) run them on the
     executors, which import them from ``shoplens``. When the package is not
-    installed there, this zips it once per session and ships it with
-    ``addPyFile``."""
+    installed there, this zips it on the driver once per application and ships
+    it with ``addPyFile``; Spark distributes it to every executor."""
     import os
     import shutil
     import tempfile
 
-    conf_key = "spark.shoplens.shipped"
-    if spark.conf.get(conf_key, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="shoplens-package-")
     archive = shutil.make_archive(os.path.join(staging, "shoplens"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="shoplens")
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(conf_key, "true")
+    _SHIPPED.add(app)
