@@ -43,14 +43,16 @@ def ordinal(df: DataFrame, group_cols: Sequence[str], coarse_col: str, fine_col:
 def seq_chunks(df: DataFrame, rows_per_chunk: int = 1_000_000, max_chunks: int = 1 << 16,
                seq_col: str = "seq") -> tuple[Column, int]:
     """(chunk column, number of chunks): equal-width seq ranges between the
-    smallest and largest seq of ``df``, about ``rows_per_chunk`` rows each and
-    at most ``max_chunks`` of them. Found with one small aggregate."""
+    smallest and largest seq of ``df``, about ``rows_per_chunk`` rows each but
+    at least two per core and at most ``max_chunks``. Found with one small
+    aggregate."""
     bounds = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"),
                     F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
     if lo is None:
         return F.lit(0).cast("long"), 1
-    chunks = int(min(max_chunks, max(1, -(-n // rows_per_chunk))))
+    at_least = 2 * df.sparkSession.sparkContext.defaultParallelism
+    chunks = int(min(max_chunks, max(at_least, -(-n // rows_per_chunk))))
     width = max(1, (hi - lo) // chunks + 1)
     return F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width)).cast("long"), chunks
 

@@ -15,6 +15,7 @@ from shoplens.functions.reports import ITEM_LINE, ranking_report
 from shoplens.operators.ranking import top_n
 from shoplens.operators.windows import sliding_count
 from shoplens.plans import feeds
+from shoplens.sources.sinks import register
 
 WINDOW_SIZE = "1 hour"
 WINDOW_SLIDE = "5 minutes"
@@ -74,15 +75,14 @@ def hot_items_sql(spark: SparkSession, data_dir: str, n: int = TOP_N,
     """The ranking of ``hot_items`` as a single SQL query over a view of the
     valid behaviour rows, whose ``ts`` column is their event time."""
     view = _view_name("user_behavior")
-    feeds.behaviors(spark, data_dir, ["seq", "item_id", "behavior", "ts"]) \
-        .createOrReplaceTempView(view)
+    register(feeds.behaviors(spark, data_dir, ["seq", "item_id", "behavior", "ts"]), view)
     return spark.sql(HOT_ITEMS_STATEMENT.format(view=view, n=n, size=size, slide=slide))
 
 
 def hot_items_from_view(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Windowed counts registered as a view, ranked by a SQL query over it."""
     view = _view_name("item_view_counts")
-    item_view_counts(spark, data_dir).createOrReplaceTempView(view)
+    register(item_view_counts(spark, data_dir), view)
     return spark.sql(RANK_VIEW_STATEMENT.format(view=view, n=n))
 
 
