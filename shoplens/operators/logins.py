@@ -49,7 +49,7 @@ def repeated_failures(logins: DataFrame, within: int = 2, fail_state: str = FAIL
         return paired.where(hit).select(*_alert_columns(F.col("_pseq"), F.col("_pts"),
                                                         F.lit(message)))
     if order_by == "time":
-        rows = with_lookback(rows, "ts", LOOKBACK_BUCKET_SECONDS, within)
+        rows = with_lookback(rows, "ts", max(LOOKBACK_BUCKET_SECONDS, 2 * within), within)
         order = Window.partitionBy("user_id", "bucket").orderBy("ts", "seq")
         own = F.col("own")
     else:
@@ -71,7 +71,7 @@ def consecutive_failures(logins: DataFrame, times: int = 3, within: int = 5,
         message = RUN_MESSAGE % (times, within)
     is_fail = (F.col("login_state") == fail_state).cast("int")
     rows = with_lookback(logins.select("user_id", "seq", "ts", is_fail.alias("_fail")),
-                         "ts", LOOKBACK_BUCKET_SECONDS, within)
+                         "ts", max(LOOKBACK_BUCKET_SECONDS, 2 * within), within)
     order = Window.partitionBy("user_id", "bucket").orderBy("ts", "seq")
     frame = order.rowsBetween(1 - times, 0)
     runs = rows.select("*", F.sum("_fail").over(frame).alias("_n"),

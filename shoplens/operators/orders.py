@@ -15,7 +15,7 @@ from shoplens.operators.sequence import with_lookahead
 CREATE = "create"
 PAY = "pay"
 PAID, TIMEOUT, PAID_LATE, PAID_WITHOUT_ORDER = "paid", "timeout", "paid_late", "paid_without_order"
-LOOKAHEAD_BUCKET_SECONDS = 3600
+LOOKAHEAD_BUCKET_SECONDS = 4 * 3600
 
 
 def followed_by(events: DataFrame, within: int = 900, first: str = CREATE,
@@ -26,12 +26,13 @@ def followed_by(events: DataFrame, within: int = 900, first: str = CREATE,
     pay; a pay with no create before it gives nothing.
 
     Only the ``within`` seconds after a create decide its status, so orders are
-    split into hours that also see the first ``within`` seconds of the next
-    hour, and the next pay is a running minimum over that span.
+    split into 4-hour buckets that also see the first ``within`` seconds of the
+    next bucket (copying about ``within`` / 4 h of the rows), and the next pay
+    is a running minimum over that span.
     """
     rows = events.where(F.col("event_type").isin(first, then)).select(
         "order_id", "seq", "ts", (F.col("event_type") == then).alias("_then"))
-    rows = with_lookahead(rows, "ts", LOOKAHEAD_BUCKET_SECONDS, within)
+    rows = with_lookahead(rows, "ts", max(LOOKAHEAD_BUCKET_SECONDS, 2 * within), within)
     after = (Window.partitionBy("order_id", "bucket")
              .orderBy(F.col("ts").desc(), F.col("seq").desc())
              .rowsBetween(Window.unboundedPreceding, 0))

@@ -90,6 +90,8 @@ def with_lookback(df: DataFrame, ts_col: str, bucket_seconds: int,
     every earlier row of the key that lies at most the margin before it, which
     is all that a pattern bounded by the margin can look back at.
     """
+    if margin_seconds > bucket_seconds:
+        raise ValueError("the look-back margin must not exceed the bucket")
     t = F.unix_seconds(F.col(ts_col))
     b = F.floor(t / bucket_seconds).cast("long")
     near_next = t >= (b + 1) * bucket_seconds - margin_seconds
@@ -105,6 +107,8 @@ def with_lookahead(df: DataFrame, ts_col: str, bucket_seconds: int,
     """Mirror of ``with_lookback``: a row within ``margin_seconds`` after its
     bucket starts also appears, with ``own`` false, in the previous bucket, so
     each own row sees every later row of its key up to the margin after it."""
+    if margin_seconds > bucket_seconds:
+        raise ValueError("the look-ahead margin must not exceed the bucket")
     t = F.unix_seconds(F.col(ts_col))
     b = F.floor(t / bucket_seconds).cast("long")
     near_prev = t < b * bucket_seconds + margin_seconds
@@ -128,6 +132,7 @@ def sessionize(df: DataFrame, key_cols: Sequence[str], gap_seconds: int,
     is carried in as a leading row of the hour. No step holds a whole key.
     """
     keys = list(key_cols)
+    bucket_seconds = max(bucket_seconds, 2 * gap_seconds)
     t = F.unix_seconds(F.col(ts_col))
     rows = with_lookback(df.withColumn("_st", t), ts_col, bucket_seconds, gap_seconds)
     order = Window.partitionBy(*keys, "bucket").orderBy("_st", seq_col)

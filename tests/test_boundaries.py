@@ -196,8 +196,8 @@ def test_followed_by_deadline(spark):
     assert got == {1: "paid", 2: "timeout"}
 
 
-def test_followed_by_across_an_hour(spark):
-    rows = [(1, 1, "create", 3500), (2, 1, "pay", 3700), (3, 1, "create", 3701)]
+def test_followed_by_across_a_bucket_boundary(spark):
+    rows = [(1, 1, "create", 14300), (2, 1, "pay", 14500), (3, 1, "create", 14501)]
     df = frame(spark, "seq long, order_id long, event_type string, t long", rows)
     got = sorted((r.create_seq, r.status) for r in orders.followed_by(df).collect())
     assert got == [(1, "paid"), (3, "timeout")]
@@ -235,3 +235,13 @@ def test_reconcile_one_to_one(spark, receipts, matched, unmatched):
     assert sorted(secs(x.receipt_ts) for x in got if x.status == "matched") == matched
     assert sorted(secs(x.receipt_ts) for x in got if x.status == "unmatched_receipt") == unmatched
     assert len(got) == 1 + len(unmatched)
+
+
+def test_long_horizons_widen_the_buckets(spark):
+    # Failures two hours apart still pair when the horizon is three hours.
+    fails = logins_of(spark, [(1, 0, "fail"), (2, 7200, "fail"), (3, 14400, "fail")])
+    assert pairs_of(logins.repeated_failures(fails, within=3 * 3600)) == [(0, 7200), (7200, 14400)]
+    assert pairs_of(logins.consecutive_failures(fails, 3, within=5 * 3600)) == [(0, 14400)]
+    rows = [(1, 1, "create", 0), (2, 1, "pay", 30000)]
+    df = frame(spark, "seq long, order_id long, event_type string, t long", rows)
+    assert [r.status for r in orders.followed_by(df, within=40000).collect()] == ["paid"]
