@@ -2,6 +2,8 @@
 
 Each ``start_*`` takes the raw feed stream(s) (``sources.feed_stream``) and a
 ``Place`` and starts the query; the ``read_*`` functions return its result.
+Replays are dropped on arrival time first (``sources.without_replays``), so a
+copy arriving in a later micro-batch is not counted twice.
 Validity, replays and windows follow the batch jobs of ``shoplens.plans``;
 windows close on event time with the delays of the original jobs (1 ms for the
 behaviour and marketing feeds, 1 s plus 1 minute of lateness for the web log).
@@ -74,13 +76,15 @@ def read_access_log_parse(spark: SparkSession, place: Place) -> DataFrame:
 # Windowed counts and rankings.
 
 def start_hot_items(stream: DataFrame, place: Place, n: int = 5) -> StreamingQuery:
-    return jobs.start_window_counts(stream, _views, ["item_id"], "1 hour", "5 minutes",
+    return jobs.start_window_counts(
+        without_replays(stream), _views, ["item_id"], "1 hour", "5 minutes",
                                     ONE_MS, place, ranking=("item_id", n))
 
 
 def start_hot_items_changes(stream: DataFrame, place: Place, n: int = 5) -> StreamingQuery:
     """Hot items whose ranking changes are also kept as a changelog."""
-    return jobs.start_window_counts(stream, _views, ["item_id"], "1 hour", "5 minutes",
+    return jobs.start_window_counts(
+        without_replays(stream), _views, ["item_id"], "1 hour", "5 minutes",
                                     ONE_MS, place, ranking=("item_id", n), changelog=True)
 
 
@@ -95,7 +99,8 @@ def _viewer_slots(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def start_running_visitors(stream: DataFrame, place: Place) -> StreamingQuery:
-    return jobs.start_first_per_window(stream, _viewer_slots, "slot", "1 hour", ONE_MS, place)
+    return jobs.start_first_per_window(
+        without_replays(stream), _viewer_slots, "slot", "1 hour", ONE_MS, place)
 
 
 def read_running_visitors(spark: SparkSession, place: Place) -> DataFrame:
@@ -103,7 +108,8 @@ def read_running_visitors(spark: SparkSession, place: Place) -> DataFrame:
 
 
 def start_page_views(stream: DataFrame, place: Place) -> StreamingQuery:
-    return jobs.start_window_counts(stream, _views, [], "1 hour", None, ONE_MS, place)
+    return jobs.start_window_counts(
+        without_replays(stream), _views, [], "1 hour", None, ONE_MS, place)
 
 
 def read_page_views(spark: SparkSession, place: Place) -> DataFrame:
@@ -112,7 +118,8 @@ def read_page_views(spark: SparkSession, place: Place) -> DataFrame:
 
 
 def start_unique_visitors(stream: DataFrame, place: Place) -> StreamingQuery:
-    return jobs.start_distinct_per_window(stream, _views, "user_id", "1 hour", ONE_MS, place)
+    return jobs.start_distinct_per_window(
+        without_replays(stream), _views, "user_id", "1 hour", ONE_MS, place)
 
 
 def read_unique_visitors(spark: SparkSession, place: Place) -> DataFrame:
@@ -120,7 +127,8 @@ def read_unique_visitors(spark: SparkSession, place: Place) -> DataFrame:
 
 
 def start_marketing_by_channel(stream: DataFrame, place: Place) -> StreamingQuery:
-    return jobs.start_window_counts(stream, _marketing, ["channel", "behavior"], "1 hour",
+    return jobs.start_window_counts(
+        without_replays(stream), _marketing, ["channel", "behavior"], "1 hour",
                                     "5 seconds", ONE_MS, place)
 
 
@@ -130,7 +138,8 @@ def read_marketing_by_channel(spark: SparkSession, place: Place) -> DataFrame:
 
 
 def start_marketing_total(stream: DataFrame, place: Place) -> StreamingQuery:
-    return jobs.start_window_counts(stream, _marketing, [], "1 hour", "5 seconds", ONE_MS,
+    return jobs.start_window_counts(
+        without_replays(stream), _marketing, [], "1 hour", "5 seconds", ONE_MS,
                                     place)
 
 
@@ -140,7 +149,8 @@ def read_marketing_total(spark: SparkSession, place: Place) -> DataFrame:
 
 
 def start_hot_pages(stream: DataFrame, place: Place, n: int = 3) -> StreamingQuery:
-    return jobs.start_window_counts(stream, _requests, ["url"], "10 minutes", "5 seconds",
+    return jobs.start_window_counts(
+        without_replays(stream), _requests, ["url"], "10 minutes", "5 seconds",
                                     WEB_LOG_ALLOWED_MS, place, ranking=("url", n))
 
 
@@ -213,19 +223,20 @@ def _login_alerts(rows: DataFrame) -> DataFrame:
 def start_login_alerts(stream: DataFrame, place: Place, delay_ms: int = 3000) -> StreamingQuery:
     """Both failed-login rules over live login events, 3 s of disorder allowed."""
     return jobs.start_released_patterns(
-        stream, lambda b: V.accept(b, V.LOGIN_RULE, LOGIN_COLUMNS), _login_alerts, delay_ms, 5,
-        place)
+        without_replays(stream), lambda b: V.accept(b, V.LOGIN_RULE, LOGIN_COLUMNS),
+        _login_alerts, delay_ms, 5, place)
 
 
 def read_login_alerts(spark: SparkSession, place: Place) -> DataFrame:
     return jobs.read_appended(spark, place, "alerts").drop("batch_id")
 
 
-def start_ad_clicks_by_province(stream: DataFrame, place: Place, limit: int = 100) -> StreamingQuery:
+def start_ad_clicks_by_province(stream: DataFrame, place: Place,
+                                limit: int = 100) -> StreamingQuery:
     """Clicks per province in 1-hour windows every 5 minutes after the daily
     cap, whose counters are kept across restarts."""
     return jobs.start_capped_window_counts(
-        stream, lambda b: V.accept(b, V.AD_CLICK_RULE, AD_CLICK_COLUMNS),
+        without_replays(stream), lambda b: V.accept(b, V.AD_CLICK_RULE, AD_CLICK_COLUMNS),
         ["user_id", "ad_id"], limit, F.to_date(F.from_utc_timestamp("ts", clicks.RESET_ZONE)),
         ["province"], "1 hour", "5 minutes", ONE_MS, place)
 
