@@ -9,8 +9,8 @@ Two physical forms compute the same counts:
 
 * **expand** (``sliding_count(..., form="expand")``): count per (keys, pane),
   then add each pane count to the ``size / slide`` windows it belongs to. The
-  work is ``size / slide`` rows per non-empty pane, which is cheap for a coarse
-  slide (12 windows per row for 1 h every 5 min).
+  work is one hash insert per row plus ``size / slide`` per non-empty pane,
+  which is cheap for a coarse slide (12 windows per row for 1 h every 5 min).
 * **change points** (``interval_counts``): every row adds one to a contiguous
   range of window indices. The count is a step function of the index, changing
   only at range starts and ends, so it is a running sum of +1/-1 deltas. Each
@@ -122,11 +122,12 @@ def sliding_count(df: DataFrame, keys: Sequence[str], ts: str = "ts",
         counted = (panes.groupBy(*keys, (F.col("_pane") + 1).alias("idx"))
                    .agg(F.count(F.lit(1)).alias("cnt")))
     elif form == "expand":
-        # The partial aggregate folds the expanded rows inside each task, so the
-        # shuffle carries at most one row per (key, window) and task.
-        counted = (panes.select(*keys, F.explode(F.sequence(
+        # Rows are counted per (key, pane) first, so the copies into each of
+        # the pane's windows are made once per pane, not once per row.
+        per_pane = panes.groupBy(*keys, "_pane").agg(F.count(F.lit(1)).alias("_n"))
+        counted = (per_pane.select(*keys, "_n", F.explode(F.sequence(
                        F.col("_pane") + 1, F.col("_pane") + per_row)).alias("idx"))
-                   .groupBy(*keys, "idx").agg(F.count(F.lit(1)).alias("cnt")))
+                   .groupBy(*keys, "idx").agg(F.sum("_n").alias("cnt")))
     elif form == "change_points":
         ranges = panes.select(*keys, (F.col("_pane") + 1).alias("_lo"),
                               (F.col("_pane") + per_row).alias("_hi"))
