@@ -31,6 +31,9 @@ def test_same_result_from_landed_feeds(spark, test_data_dir, landed, job):
     assert Counter(tuple(r) for r in job(spark, landed).collect()) == raw
 
 
-def test_landed_plan_has_no_replay_shuffle(spark, landed):
-    plan = items.item_view_counts(spark, landed)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+def test_landed_plan_has_no_replay_shuffle(spark, test_data_dir, landed):
+    def plan(data_dir):
+        return items.item_view_counts(spark, data_dir)._jdf.queryExecution() \
+            .executedPlan().toString()
+    assert "hashpartitioning(seq" in plan(sf_dir(test_data_dir, "odd"))
+    assert "hashpartitioning(seq" not in plan(landed)
