@@ -27,7 +27,13 @@ def behavior_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """(seq, value): every row, one per seq, as the line the loader publishes."""
-    rows = drop_replays(read_feed(spark, data_dir, "behavior_log"))
+    if feeds.is_landed(spark, data_dir, "behavior_log"):
+        # Landed rows have a time instead of its number; those set aside are as they came.
+        landed = feeds.behaviors(spark, data_dir).withColumn("epoch_s", F.unix_seconds("ts"))
+        columns = ["seq", *EXPORT_COLUMNS]
+        rows = landed.select(columns).unionByName(feeds.rejects(spark, data_dir, "behavior_log").select(columns))
+    else:
+        rows = drop_replays(read_feed(spark, data_dir, "behavior_log"))
     return rows.select("seq", to_delimited(rows, EXPORT_COLUMNS).alias("value"))
 
 

@@ -35,17 +35,10 @@ LANDED_COLUMNS = {"behavior_log": BEHAVIOR_COLUMNS, "login_events": LOGIN_COLUMN
                   "order_events": ORDER_COLUMNS, "receipt_events": RECEIPT_COLUMNS}
 
 
-_LANDED: dict[str, bool] = {}
-
-
 def is_landed(spark: SparkSession, data_dir: str, feed: str) -> bool:
-    """Whether ``feed`` in ``data_dir`` is a landed table (it has event times);
-    the answer is kept per path so the table is listed once per process."""
+    """Whether ``feed`` in ``data_dir`` is a landed table (it has event times)."""
     pin_utc(spark)
-    path = feed_path(data_dir, feed)
-    if path not in _LANDED:
-        _LANDED[path] = "ts" in spark.read.parquet(path).columns
-    return _LANDED[path]
+    return "ts" in spark.read.parquet(feed_path(data_dir, feed)).columns
 
 
 def clean(spark: SparkSession, data_dir: str, feed: str, columns: list[str],
@@ -103,5 +96,8 @@ def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejects(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Raw rows of ``feed`` failing its rule, one per seq, with a reason."""
+    """Raw rows of ``feed`` failing its rule, one per seq, with a reason; from a
+    landed folder, the rows set aside when it was landed."""
+    if is_landed(spark, data_dir, feed):
+        return spark.read.parquet(feed_path(data_dir, f"{feed}_rejects"))
     return V.reject(read_feed(spark, data_dir, feed), RULES[feed])

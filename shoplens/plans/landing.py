@@ -1,8 +1,8 @@
 """Landing the raw feeds once: typed, validated, replay-free tables.
 
 ``land_feeds`` writes, for each feed, ``<out>/<feed>.parquet`` with the clean
-rows (partitioned by UTC day of the event time and sorted by seq inside each
-file) and ``<out>/<feed>_rejects.parquet`` with the rows set aside. Every job
+rows (partitioned by UTC day of the event time, each day spread over as many
+tasks as its share of the rows asks for, and sorted by seq inside each file) and ``<out>/<feed>_rejects.parquet`` with the rows set aside. Every job
 of ``shoplens.plans`` reads a landed folder directly: the replay shuffle and
 the validation are paid once, and a time-bounded job reads only the days it
 needs.
@@ -25,8 +25,8 @@ FEEDS = ["behavior_log", "access_log", "marketing_events", "ad_clicks", "login_e
 def landed_rows(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, DataFrame]:
     """(clean rows, set-aside rows) of one raw feed."""
     if feed == "access_log":
-        lines = drop_replays(read_feed(spark, data_dir, feed))
-        return A.parse_access_log(lines), A.access_log_rejects(lines)
+        lines = read_feed(spark, data_dir, feed)
+        return A.parse_access_log(lines).distinct(), drop_replays(A.access_log_rejects(lines))
     return (feeds.clean(spark, data_dir, feed, feeds.LANDED_COLUMNS[feed]),
             feeds.rejects(spark, data_dir, feed))
 
@@ -36,6 +36,6 @@ def land_feeds(spark: SparkSession, data_dir: str, out_dir: str,
     for feed in names or FEEDS:
         rows, set_aside = landed_rows(spark, data_dir, feed)
         (rows.withColumn("day", F.to_date("ts"))
-         .repartition("day").sortWithinPartitions("seq")
+         .repartitionByRange("day", "seq").sortWithinPartitions("day", "seq")
          .write.mode("overwrite").partitionBy("day").parquet(feed_path(out_dir, feed)))
         set_aside.write.mode("overwrite").parquet(feed_path(out_dir, f"{feed}_rejects"))

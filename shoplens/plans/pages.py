@@ -31,20 +31,19 @@ LATENESS_S = 60
 TOP_N = 3
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_replays(read_feed(spark, data_dir, "access_log"))
-
-
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(seq, ip, user_id, ts, method, url) of well-formed lines."""
+    """(seq, ip, user_id, ts, method, url) of well-formed lines. Lines are parsed
+    first, so that removing replays moves only the fields a job needs."""
     if is_landed(spark, data_dir, "access_log"):
         return spark.read.parquet(feed_path(data_dir, "access_log")).select(*REQUEST.names)
-    return A.parse_access_log(_lines(spark, data_dir))
+    return A.parse_access_log(read_feed(spark, data_dir, "access_log")).distinct()
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """(seq, line, reason) of lines set aside."""
-    return A.access_log_rejects(_lines(spark, data_dir))
+    if is_landed(spark, data_dir, "access_log"):
+        return spark.read.parquet(feed_path(data_dir, "access_log_rejects"))
+    return drop_replays(A.access_log_rejects(read_feed(spark, data_dir, "access_log")))
 
 
 def requests(parsed: DataFrame) -> DataFrame:

@@ -26,16 +26,11 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The raw rows of ``feed`` in ``data_dir``, replays included."""
+    """The raw rows of ``feed`` in ``data_dir``, replays included. A table that lacks
+    one of the feed's columns is an error, not a column of nulls."""
     pin_utc(spark)
-    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(data_dir, feed))
-
-
-def stream_feed(spark: SparkSession, folder: str, feed: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed arriving as new Parquet files in ``folder``, as a stream."""
-    pin_utc(spark)
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = feed_path(data_dir, feed)
+    missing = set(FEED_SCHEMAS[feed].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(path)

@@ -30,10 +30,12 @@ Prepare = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 @dataclass(frozen=True)
 class Place:
-    """Where a streaming job keeps its tables and its checkpoint."""
+    """Where a streaming job keeps its tables and its checkpoint, and how often it
+    looks for new rows; without ``every`` it processes what is there and stops."""
 
     out: str
     checkpoint: str
+    every: str | None = None
 
     def table(self, name: str) -> str:
         return f"{self.out.rstrip('/')}/{name}"
@@ -56,7 +58,7 @@ def start_ingest(stream: DataFrame, accept: Callable[[DataFrame], DataFrame],
         write_batch(accept(batch), place.table("accepted"), batch_id)
         write_batch(reject(batch), place.table("rejected"), batch_id)
         batch.unpersist()
-    return run_batches(stream, handle, place.state("ingest"))
+    return run_batches(stream, handle, place.state("ingest"), place.every, place.table("seen"))
 
 
 def read_ingest(spark: SparkSession, place: Place, schema: T.StructType,
@@ -132,7 +134,7 @@ def start_window_counts(stream: DataFrame, prepare: Prepare, keys: Sequence[str]
         counts.unpersist()
         valid.unpersist()
 
-    return run_batches(stream, handle, place.state("window_counts"))
+    return run_batches(stream, handle, place.state("window_counts"), place.every, place.table("seen"))
 
 
 def read_window_counts(spark: SparkSession, place: Place, keys: Sequence[str]) -> DataFrame:
@@ -173,7 +175,7 @@ def start_distinct_per_window(stream: DataFrame, prepare: Prepare, value_col: st
         clock.advance(valid, batch_id, previous)
         valid.unpersist()
 
-    return run_batches(stream, handle, place.state("distinct"))
+    return run_batches(stream, handle, place.state("distinct"), place.every, place.table("seen"))
 
 
 def read_distinct_counts(spark: SparkSession, place: Place, out_col: str) -> DataFrame:
@@ -203,7 +205,7 @@ def start_first_per_window(stream: DataFrame, prepare: Prepare, key_col: str, si
         clock.advance(valid, batch_id, previous)
         valid.unpersist()
 
-    return run_batches(stream, handle, place.state("firsts"))
+    return run_batches(stream, handle, place.state("firsts"), place.every, place.table("seen"))
 
 
 def read_running_totals(spark: SparkSession, place: Place, key_col: str) -> DataFrame:
@@ -238,7 +240,7 @@ def start_interval_join(pays: DataFrame, receipts: DataFrame, lower: int, upper:
         write_batch(batch.dropDuplicates(["pay_seq", "receipt_seq"]), place.table("pairs"),
                     batch_id)
 
-    return run_batches(pairs, handle, place.state("interval_join"))
+    return run_batches(pairs, handle, place.state("interval_join"), place.every)
 
 
 def read_pairs(spark: SparkSession, place: Place) -> DataFrame:
@@ -250,7 +252,7 @@ def start_appended(rows: DataFrame, place: Place, name: str) -> StreamingQuery:
     """Append a stream's rows to the ``name`` table, exactly once per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, place.table(name), batch_id)
-    return run_batches(rows, handle, place.state(name))
+    return run_batches(rows, handle, place.state(name), place.every)
 
 
 def read_appended(spark: SparkSession, place: Place, name: str) -> DataFrame:
@@ -295,7 +297,7 @@ def start_released_patterns(stream: DataFrame, valid_rows: Callable[[DataFrame],
         clock.advance(rows, batch_id, previous)
         rows.unpersist()
 
-    return run_batches(stream, handle, place.state("patterns"))
+    return run_batches(stream, handle, place.state("patterns"), place.every, place.table("seen"))
 
 
 def start_capped_window_counts(stream: DataFrame, valid_rows: Callable[[DataFrame], DataFrame],
@@ -341,4 +343,4 @@ def start_capped_window_counts(stream: DataFrame, valid_rows: Callable[[DataFram
         numbered.unpersist()
         rows.unpersist()
 
-    return run_batches(stream, handle, place.state("capped_counts"))
+    return run_batches(stream, handle, place.state("capped_counts"), place.every, place.table("seen"))

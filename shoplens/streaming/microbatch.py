@@ -19,12 +19,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "batch_id"
+RANGE_COL = "seq_range"
+# Seqs per range of the table of seen rows.
+SEQ_RANGE = 1 << 24
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -41,8 +45,8 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType | None = No
             T.StructField(BATCH_COL, T.LongType())]))
     try:
         df = reader.parquet(f"{table}/{BATCH_COL}=*")
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not missing(error):
             raise
         df = spark.createDataFrame([], T.StructType(schema.fields + [
             T.StructField(BATCH_COL, T.LongType())]))
@@ -81,7 +85,9 @@ class EventClock:
             rows = spark.read.schema(schema).parquet(
                 f"{self.table}/{BATCH_COL}={batch_id - 1}")
             return rows.agg(F.max("max_ts")).first()[0]
-        except Exception:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             rows = read_table(spark, self.table, schema, upto=batch_id - 1)
             return rows.agg(F.max("max_ts")).first()[0]
 
@@ -94,14 +100,50 @@ class EventClock:
         write_batch(current, self.table, batch_id)
 
 
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                checkpoint: str, available_now: bool = True,
-                name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` with ``handler`` called once per micro-batch. With
-    ``available_now`` the query processes what is there and stops."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def unseen(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The batch's rows whose ``seq`` no earlier batch had, one per seq, with their
+    range of seqs.
+
+    A replay carries its original's seq however late it arrives, so the seqs seen
+    are kept by range, and a batch reads only the ranges that its own rows fall in.
+    Seqs that an earlier attempt at the same batch wrote do not count as seen."""
+    spark = batch.sparkSession
+    rows = batch.withColumn(RANGE_COL, F.floor(F.col("seq") / SEQ_RANGE))
+    ranges = [number for (number,) in rows.select(RANGE_COL).distinct().collect()]
+    rows = rows.dropDuplicates(["seq"])
+    for number in ranges:
+        try:
+            seen = spark.read.schema(f"seq long, {BATCH_COL} long").parquet(f"{table}/{RANGE_COL}={number}")
+        except AnalysisException as error:
+            if not missing(error):
+                raise
+            continue
+        seen = seen.where(F.col(BATCH_COL) != batch_id).select("seq")
+        rows = rows.join(seen, "seq", "left_anti")
+    return rows
+
+
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                every: str | None = None, seen: str | None = None) -> StreamingQuery:
+    """Start ``stream`` with ``handler`` called once per micro-batch.
+
+    The query processes what is there and stops, or, with ``every`` (such as
+    "10 seconds"), runs until it is stopped. With ``seen``, a table for the seqs
+    seen so far, replayed rows are left out of every batch."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if seen is None:
+            return handler(batch, batch_id)
+        fresh = unseen(batch, seen, batch_id).persist()
+        (fresh.select("seq", RANGE_COL, F.lit(batch_id).alias(BATCH_COL)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(RANGE_COL, BATCH_COL).parquet(seen))
+        handler(fresh.select(batch.columns), batch_id)
+        fresh.unpersist()
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())

@@ -2,10 +2,10 @@
 
 Each ``start_*`` takes the raw feed stream(s) (``sources.feed_stream``) and a
 ``Place`` and starts the query; the ``read_*`` functions return its result.
-Replays are dropped on arrival time first (``sources.without_replays``), so a
-copy arriving in a later micro-batch is not counted twice.
+The count, pattern and landing streams keep the seqs they have seen, so a copy that
+arrives in any later micro-batch is not counted twice.
 Validity, replays and windows follow the batch jobs of ``shoplens.plans``;
-windows close on event time with the delays of the original jobs (1 ms for the
+windows close on event time with these delays (1 ms for the
 behaviour and marketing feeds, 1 s plus 1 minute of lateness for the web log).
 """
 
@@ -26,7 +26,6 @@ from shoplens.plans.feeds import (AD_CLICK_COLUMNS, BEHAVIOR_COLUMNS, LOGIN_COLU
                                   MARKETING_COLUMNS, PAGE_VIEW)
 from shoplens.streaming import jobs, stateful
 from shoplens.streaming.jobs import Place
-from shoplens.streaming.sources import without_replays
 
 ONE_MS = 1
 WEB_LOG_ALLOWED_MS = 1000 + 60_000
@@ -53,9 +52,9 @@ def _requests(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def start_behavior_ingest(stream: DataFrame, place: Place) -> StreamingQuery:
     return jobs.start_ingest(
-        without_replays(stream),
+        stream,
         lambda b: V.accept(b, V.BEHAVIOR_RULE, BEHAVIOR_COLUMNS),
-        lambda b: V.reject(b.drop("arrival_ts"), V.BEHAVIOR_RULE), place)
+        lambda b: V.reject(b, V.BEHAVIOR_RULE), place)
 
 
 def read_behavior_ingest(spark: SparkSession, place: Place) -> DataFrame:
@@ -64,7 +63,7 @@ def read_behavior_ingest(spark: SparkSession, place: Place) -> DataFrame:
 
 def start_access_log_parse(stream: DataFrame, place: Place) -> StreamingQuery:
     return jobs.start_ingest(
-        without_replays(stream),
+        stream,
         lambda b: A.parse_access_log(V.drop_replays(b)),
         lambda b: A.access_log_rejects(V.drop_replays(b)), place)
 
@@ -77,14 +76,14 @@ def read_access_log_parse(spark: SparkSession, place: Place) -> DataFrame:
 
 def start_hot_items(stream: DataFrame, place: Place, n: int = 5) -> StreamingQuery:
     return jobs.start_window_counts(
-        without_replays(stream), _views, ["item_id"], "1 hour", "5 minutes",
+        stream, _views, ["item_id"], "1 hour", "5 minutes",
                                     ONE_MS, place, ranking=("item_id", n))
 
 
 def start_hot_items_changes(stream: DataFrame, place: Place, n: int = 5) -> StreamingQuery:
     """Hot items whose ranking changes are also kept as a changelog."""
     return jobs.start_window_counts(
-        without_replays(stream), _views, ["item_id"], "1 hour", "5 minutes",
+        stream, _views, ["item_id"], "1 hour", "5 minutes",
                                     ONE_MS, place, ranking=("item_id", n), changelog=True)
 
 
@@ -100,7 +99,7 @@ def _viewer_slots(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def start_running_visitors(stream: DataFrame, place: Place) -> StreamingQuery:
     return jobs.start_first_per_window(
-        without_replays(stream), _viewer_slots, "slot", "1 hour", ONE_MS, place)
+        stream, _viewer_slots, "slot", "1 hour", ONE_MS, place)
 
 
 def read_running_visitors(spark: SparkSession, place: Place) -> DataFrame:
@@ -109,7 +108,7 @@ def read_running_visitors(spark: SparkSession, place: Place) -> DataFrame:
 
 def start_page_views(stream: DataFrame, place: Place) -> StreamingQuery:
     return jobs.start_window_counts(
-        without_replays(stream), _views, [], "1 hour", None, ONE_MS, place)
+        stream, _views, [], "1 hour", None, ONE_MS, place)
 
 
 def read_page_views(spark: SparkSession, place: Place) -> DataFrame:
@@ -119,7 +118,7 @@ def read_page_views(spark: SparkSession, place: Place) -> DataFrame:
 
 def start_unique_visitors(stream: DataFrame, place: Place) -> StreamingQuery:
     return jobs.start_distinct_per_window(
-        without_replays(stream), _views, "user_id", "1 hour", ONE_MS, place)
+        stream, _views, "user_id", "1 hour", ONE_MS, place)
 
 
 def read_unique_visitors(spark: SparkSession, place: Place) -> DataFrame:
@@ -128,7 +127,7 @@ def read_unique_visitors(spark: SparkSession, place: Place) -> DataFrame:
 
 def start_marketing_by_channel(stream: DataFrame, place: Place) -> StreamingQuery:
     return jobs.start_window_counts(
-        without_replays(stream), _marketing, ["channel", "behavior"], "1 hour",
+        stream, _marketing, ["channel", "behavior"], "1 hour",
                                     "5 seconds", ONE_MS, place)
 
 
@@ -139,7 +138,7 @@ def read_marketing_by_channel(spark: SparkSession, place: Place) -> DataFrame:
 
 def start_marketing_total(stream: DataFrame, place: Place) -> StreamingQuery:
     return jobs.start_window_counts(
-        without_replays(stream), _marketing, [], "1 hour", "5 seconds", ONE_MS,
+        stream, _marketing, [], "1 hour", "5 seconds", ONE_MS,
                                     place)
 
 
@@ -150,7 +149,7 @@ def read_marketing_total(spark: SparkSession, place: Place) -> DataFrame:
 
 def start_hot_pages(stream: DataFrame, place: Place, n: int = 3) -> StreamingQuery:
     return jobs.start_window_counts(
-        without_replays(stream), _requests, ["url"], "10 minutes", "5 seconds",
+        stream, _requests, ["url"], "10 minutes", "5 seconds",
                                     WEB_LOG_ALLOWED_MS, place, ranking=("url", n))
 
 
@@ -223,7 +222,7 @@ def _login_alerts(rows: DataFrame) -> DataFrame:
 def start_login_alerts(stream: DataFrame, place: Place, delay_ms: int = 3000) -> StreamingQuery:
     """Both failed-login rules over live login events, 3 s of disorder allowed."""
     return jobs.start_released_patterns(
-        without_replays(stream), lambda b: V.accept(b, V.LOGIN_RULE, LOGIN_COLUMNS),
+        stream, lambda b: V.accept(b, V.LOGIN_RULE, LOGIN_COLUMNS),
         _login_alerts, delay_ms, 5, place)
 
 
@@ -236,7 +235,7 @@ def start_ad_clicks_by_province(stream: DataFrame, place: Place,
     """Clicks per province in 1-hour windows every 5 minutes after the daily
     cap, whose counters are kept across restarts."""
     return jobs.start_capped_window_counts(
-        without_replays(stream), lambda b: V.accept(b, V.AD_CLICK_RULE, AD_CLICK_COLUMNS),
+        stream, lambda b: V.accept(b, V.AD_CLICK_RULE, AD_CLICK_COLUMNS),
         ["user_id", "ad_id"], limit, F.to_date(F.from_utc_timestamp("ts", clicks.RESET_ZONE)),
         ["province"], "1 hour", "5 minutes", ONE_MS, place)
 

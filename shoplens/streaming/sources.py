@@ -1,43 +1,19 @@
-"""Streaming inputs.
-
-A feed arrives as Parquet files appearing in a folder, each file in arrival
-order. The file's modification time is the rows' arrival time; replays (copies
-sharing a seq) are dropped by a deduplication whose state is kept for
-``replay_window`` of arrival time, so it never drops a row for being late in
-event time.
-"""
+"""Streaming inputs: a feed arrives as Parquet files appearing in a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.schemas import FEED_SCHEMAS
 from shoplens.sources.feeds import pin_utc
 
-ARRIVAL = "arrival_ts"
-
 
 def feed_stream(spark: SparkSession, folder: str, feed: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw rows of ``feed`` from files appearing under ``folder`` (a folder or a
-    glob), with their arrival time."""
+    glob). A micro-batch takes all new files, or at most ``max_files_per_trigger``."""
     pin_utc(spark)
-    return (spark.readStream.schema(FEED_SCHEMAS[feed])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder)
-            .withColumn(ARRIVAL, F.col("_metadata.file_modification_time")))
-
-
-def without_replays(stream: DataFrame, replay_window: str = "1 hour") -> DataFrame:
-    """One row per seq among rows arriving within ``replay_window`` of each other."""
-    return (stream.withWatermark(ARRIVAL, replay_window)
-            .dropDuplicatesWithinWatermark(["seq"]))
-
-
-def with_event_time(stream: DataFrame, delay: str = "1 millisecond",
-                    ts_col: str = "ts") -> DataFrame:
-    """Declare ``ts_col`` as the stream's event time, tolerating ``delay`` of
-    disorder: 1 ms for feeds that arrive in time order (a zero delay would drop
-    rows sharing a timestamp), 1 s for web logs, 3 s for logins."""
-    return stream.withWatermark(ts_col, delay)
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)

@@ -8,11 +8,12 @@ from collections import Counter
 
 import pytest
 
-from shoplens.plans import ads, items, logins, marketing, orders, pages, traffic
+from shoplens.plans import ads, behaviors, items, logins, marketing, orders, pages, traffic
 from shoplens.plans.landing import land_feeds
 from tests.conftest import sf_dir
 
-JOBS = [items.hot_items, traffic.traffic_hourly_summary, pages.hot_pages,
+JOBS = [behaviors.behavior_rejects, behaviors.behavior_topic_export, pages.access_log_rejects,
+        pages.access_log_parse, items.hot_items, traffic.traffic_hourly_summary, pages.hot_pages,
         pages.late_page_requests, marketing.marketing_by_channel, ads.ad_clicks_by_province,
         logins.login_alerts, logins.login_fail_bursts, orders.order_status,
         orders.tx_reconcile, orders.order_payment_audit, orders.order_pay_timeout]
@@ -37,3 +38,22 @@ def test_landed_plan_has_no_replay_shuffle(spark, test_data_dir, landed):
             .executedPlan().toString()
     assert "hashpartitioning(seq" in plan(sf_dir(test_data_dir, "odd"))
     assert "hashpartitioning(seq" not in plan(landed)
+
+
+def test_a_day_is_written_by_several_tasks(spark, test_data_dir, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        land_feeds(spark, sf_dir(test_data_dir, "odd"), str(tmp_path), ["login_events"])
+    finally:
+        spark.conf.set(setting, "true")
+    files = [name for _, _, names in os.walk(tmp_path / "login_events.parquet") for name in names
+             if name.endswith(".parquet")]
+    days = len(list((tmp_path / "login_events.parquet").glob("day=*")))
+    assert len(files) > days
+
+
+def test_missing_column_is_an_error(spark, tmp_path):
+    spark.range(3).withColumnRenamed("id", "seq").write.parquet(str(tmp_path / "login_events.parquet"))
+    with pytest.raises(ValueError, match="has no column"):
+        logins.login_ingest(spark, str(tmp_path))

@@ -39,7 +39,7 @@ class Feed:
         self.files += 1
 
     def stream(self, spark):
-        return feed_stream(spark, self.folder, self.feed)
+        return feed_stream(spark, self.folder, self.feed, max_files_per_trigger=1)
 
 
 def run(query) -> None:
@@ -70,6 +70,38 @@ def test_ingest_survives_restart(spark):
     assert rejected == {3: "null_field", 4: "bad_time"}
 
 
+def test_replays_count_once_however_late(spark):
+    """Copies come batches later, after a restart, and in files with old times."""
+    root = tempfile.mkdtemp(prefix="replays-")
+    feed = Feed(root, "behavior_log")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    first, far = (1, 7, 100, 3, "pv", 1000), (5 << 24, 7, 100, 3, "pv", 1001)
+    feed.drop([first, far])
+    feed.drop([(2, 7, 100, 3, "pv", 90_000)])
+    feed.drop([first, (3, 7, 100, 3, "pv", 90_001)])
+    run(S.start_behavior_ingest(feed.stream(spark), place))
+    feed.files = 10_000_000  # files whose times lie months apart
+    feed.drop([far, first, (4, 7, 100, 3, "pv", 5)])
+    run(S.start_behavior_ingest(feed.stream(spark), place))
+    assert sorted(r.seq for r in S.read_behavior_ingest(spark, place).collect()) == [1, 2, 3, 4, 5 << 24]
+
+
+def test_query_keeps_running_until_stopped(spark):
+    root = tempfile.mkdtemp(prefix="running-")
+    feed = Feed(root, "behavior_log")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"), every="1 second")
+    feed.drop([(1, 7, 100, 3, "pv", 1000)])
+    query = S.start_behavior_ingest(feed.stream(spark), place)
+    try:
+        query.processAllAvailable()
+        feed.drop([(2, 7, 100, 3, "pv", 1001)])
+        query.processAllAvailable()
+        assert query.isActive
+        assert sorted(r.seq for r in S.read_behavior_ingest(spark, place).collect()) == [1, 2]
+    finally:
+        query.stop()
+
+
 def test_window_counts_drop_only_closed_windows(spark):
     root = tempfile.mkdtemp(prefix="counts-")
     feed = Feed(root, "behavior_log")
