@@ -27,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "batch_id"
 RANGE_COL = "seq_range"
-# Seqs per range of the table of seen rows.
-SEQ_RANGE = 1 << 24
+# Seqs per range of the table of seen rows. They rise with arrival time by about
+# 2**27 a second, so a range covers nine hours.
+SEQ_RANGE = 1 << 42
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -112,20 +113,17 @@ def unseen(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     A replay carries its original's seq however late it arrives, so the seqs seen
     are kept by range, and a batch reads only the ranges that its own rows fall in.
     Seqs that an earlier attempt at the same batch wrote do not count as seen."""
-    spark = batch.sparkSession
     rows = batch.withColumn(RANGE_COL, F.floor(F.col("seq") / SEQ_RANGE))
     ranges = [number for (number,) in rows.select(RANGE_COL).distinct().collect()]
     rows = rows.dropDuplicates(["seq"])
-    for number in ranges:
-        try:
-            seen = spark.read.schema(f"seq long, {BATCH_COL} long").parquet(f"{table}/{RANGE_COL}={number}")
-        except AnalysisException as error:
-            if not missing(error):
-                raise
-            continue
-        seen = seen.where(F.col(BATCH_COL) != batch_id).select("seq")
-        rows = rows.join(seen, "seq", "left_anti")
-    return rows
+    try:
+        seen = batch.sparkSession.read.schema(f"seq long, {RANGE_COL} long, {BATCH_COL} long").parquet(table)
+    except AnalysisException as error:
+        if not missing(error):
+            raise
+        return rows
+    seen = seen.where(F.col(RANGE_COL).isin(ranges) & (F.col(BATCH_COL) != batch_id))
+    return rows.join(seen.select("seq"), "seq", "left_anti")
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

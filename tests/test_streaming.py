@@ -75,7 +75,7 @@ def test_replays_count_once_however_late(spark):
     root = tempfile.mkdtemp(prefix="replays-")
     feed = Feed(root, "behavior_log")
     place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
-    first, far = (1, 7, 100, 3, "pv", 1000), (5 << 24, 7, 100, 3, "pv", 1001)
+    first, far = (1, 7, 100, 3, "pv", 1000), (5 << 42, 7, 100, 3, "pv", 1001)
     feed.drop([first, far])
     feed.drop([(2, 7, 100, 3, "pv", 90_000)])
     feed.drop([first, (3, 7, 100, 3, "pv", 90_001)])
@@ -83,7 +83,7 @@ def test_replays_count_once_however_late(spark):
     feed.files = 10_000_000  # files whose times lie months apart
     feed.drop([far, first, (4, 7, 100, 3, "pv", 5)])
     run(S.start_behavior_ingest(feed.stream(spark), place))
-    assert sorted(r.seq for r in S.read_behavior_ingest(spark, place).collect()) == [1, 2, 3, 4, 5 << 24]
+    assert sorted(r.seq for r in S.read_behavior_ingest(spark, place).collect()) == [1, 2, 3, 4, 5 << 42]
 
 
 def test_query_keeps_running_until_stopped(spark):
