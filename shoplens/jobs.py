@@ -12,13 +12,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shoplens.plans import ads, behaviors, items, logins, marketing, orders, pages, traffic
+from shoplens.plans import ads, behaviors, insights, items, logins, marketing, orders, pages, traffic
 from shoplens.plans.landing import land_feeds
 from shoplens.session import build_session
 from shoplens.sources.sinks import write_outputs, write_table
 
 JOBS = {
     f.__name__: f for f in [
+        insights.category_conversion, insights.suspicious_users,
         items.item_view_counts, items.hot_items, items.hot_items_report, items.hot_items_sql,
         items.hot_items_from_view,
         behaviors.behavior_ingest, behaviors.behavior_rejects, behaviors.behavior_topic_export,

@@ -6,11 +6,13 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import ads, behaviors, items, logins, marketing, orders, pages, traffic
+from shoplens.plans import ads, behaviors, insights, items, logins, marketing, orders, pages, traffic
 from tests.compare import assert_same
 from tests.conftest import duck, sf_dir
 
 CASES = [
+    (insights.category_conversion, insights.CATEGORY_CONVERSION_SQL),
+    (insights.suspicious_users, insights.SUSPICIOUS_USERS_SQL),
     (items.item_view_counts, items.ITEM_VIEW_COUNTS_SQL),
     (items.hot_items, items.HOT_ITEMS_SQL),
     (items.hot_items_sql, items.HOT_ITEMS_SQL),
