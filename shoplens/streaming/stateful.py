@@ -101,13 +101,15 @@ def _order_status(deadline_ms: int, grace_ms: int):
 
 
 def order_status_stream(orders: DataFrame, deadline_s: int = 900, grace_s: int = 60,
-                        delay: str = "1 second") -> DataFrame:
+                        delay: str | None = None) -> DataFrame:
     """Revisions of each order's status: an order is classified as soon as both
     its create and pay are known, as 'timeout' when the deadline passes without
     a pay, and as 'paid_without_order' when a pay waits ``grace_s`` without a
     create. A counterpart arriving within ``grace_s`` after that revises the
-    status; the latest revision per order is its status."""
-    rows = _event_rows(orders.where(F.col("event_type").isin("create", "pay")), delay,
+    status; the latest revision per order is its status. Unless ``delay`` says
+    otherwise, event time trails by the grace too, so rows that late still count."""
+    rows = _event_rows(orders.where(F.col("event_type").isin("create", "pay")),
+                       delay or f"{grace_s} seconds",
                        ["order_id", "seq", "event_type"])
     out = rows.groupBy("order_id").applyInPandasWithState(
         _order_status(deadline_s * 1000, grace_s * 1000), ORDER_STATUS_OUT, STATE_SCHEMA,
@@ -187,7 +189,7 @@ def _reconcile(lower_ms: int, upper_ms: int):
                 pdfs, ["t", "seq", "is_pay", "order_id", "pay_channel"]):
             if seq not in seen:
                 seen.add(seq)
-                buffer.append([t, seq, bool(is_pay), order_id, channel])
+                buffer.append([t, seq, bool(is_pay), order_id and int(order_id), channel])
         watermark = state.getCurrentWatermarkMs()
         ready, buffer = _release(buffer, watermark)
         out = []
@@ -219,8 +221,9 @@ def _reconcile(lower_ms: int, upper_ms: int):
             wakes = ([r[0] for r in buffer] + [p[0] + upper_ms + 1 for p in wp]
                      + [r[0] + lower_ms + 1 for r in wr])
             _save(state, {"b": buffer, "p": wp, "r": wr}, min(wakes))
+        # As objects: a null would turn a column of large numbers into floats.
         yield pd.DataFrame(out, columns=["status", "tx_id", "pay_seq", "receipt_seq", "order_id",
-                                         "pay_ms", "receipt_ms", "pay_channel"])
+                                         "pay_ms", "receipt_ms", "pay_channel"], dtype=object)
     return fn
 
 
@@ -229,10 +232,11 @@ def reconcile_stream(pays: DataFrame, receipts: DataFrame, lower_s: int = 3, upp
     """One-to-one reconciliation over both live feeds, keyed by tx_id: rows are
     folded in event-time order as the watermark passes them, and a waiting row
     is reported unmatched once nothing can still pair with it."""
-    p = pays.select("tx_id", "seq", "ts", F.lit(True).alias("is_pay"), "order_id",
+    p = pays.select("tx_id", "seq", "ts", F.lit(True).alias("is_pay"),
+                    F.col("order_id").cast("string").alias("order_id"),
                     F.lit(None).cast("string").alias("pay_channel"))
     r = receipts.select("tx_id", "seq", "ts", F.lit(False).alias("is_pay"),
-                        F.lit(None).cast("long").alias("order_id"), "pay_channel")
+                        F.lit(None).cast("string").alias("order_id"), "pay_channel")
     rows = _event_rows(p.unionByName(r), delay,
                        ["tx_id", "seq", "is_pay", "order_id", "pay_channel"])
     out = rows.groupBy("tx_id").applyInPandasWithState(

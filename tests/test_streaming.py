@@ -188,3 +188,30 @@ def test_capped_counts_keep_daily_counters(spark):
     assert per_province == {"north": 2, "south": 1}
     warnings = S.read_click_warnings(spark, place).collect()
     assert [(r.user_id, r.first_dropped_seq) for r in warnings] == [(5, 3)]
+
+
+def test_reconcile_stream_keeps_large_ids_exact(spark):
+    """Numbers beyond 2**53 next to nulls, in rows made up for this test."""
+    root = tempfile.mkdtemp(prefix="exact-")
+    orders, receipts = Feed(root, "order_events"), Feed(root, "receipt_events")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    big = 2**53 + 1
+    orders.drop([(big, big, "pay", "t1", 1000), (big + 2, big + 4, "pay", "t2", 1000)])
+    receipts.drop([(big + 6, "t1", "card", 1001)])
+    orders.drop([(big + 8, 1, "pay", "t3", 9000)])
+    receipts.drop([(big + 10, "t4", "card", 9000)])
+    run(S.start_tx_reconcile(orders.stream(spark), receipts.stream(spark), place))
+    got = {r.tx_id: (r.pay_seq, r.receipt_seq, r.order_id) for r in S.read_tx_reconcile(spark, place).collect()}
+    assert got["t1"] == (big, big + 6, big) and got["t2"] == (big + 2, None, big + 4)
+
+
+def test_late_pay_within_grace_counts(spark):
+    root = tempfile.mkdtemp(prefix="grace-")
+    feed = Feed(root, "order_events")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    feed.drop([(1, 5, "create", "", 1000), (2, 6, "create", "", 1000 + 930)])
+    feed.drop([(3, 5, "pay", "t", 1000 + 885)])
+    feed.drop([(4, 7, "create", "", 9000)])
+    run(S.start_order_status(feed.stream(spark), place))
+    got = {r.order_id: r.status for r in S.read_order_status(spark, place).collect()}
+    assert got[5] == "paid"
