@@ -1,8 +1,8 @@
-"""Column expressions shared by the jobs: event-time conversion, log-time
-parsing, window labels, the visitor bitmap slot and ranking reports."""
+"""Column expressions shared by the jobs: log-time parsing, window labels, the
+visitor bitmap slot and ranking reports."""
 
 from shoplens.functions.hashing import visitor_slot
 from shoplens.functions.reports import ranking_report
-from shoplens.functions.time import event_time, log_time, window_label
+from shoplens.functions.time import log_time, window_label
 
-__all__ = ["event_time", "log_time", "window_label", "visitor_slot", "ranking_report"]
+__all__ = ["log_time", "window_label", "visitor_slot", "ranking_report"]

@@ -14,16 +14,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def event_time(epoch: str | Column, unit: str = "s") -> Column:
-    """Epoch seconds (``unit='s'``) or milliseconds (``'ms'``) as a timestamp."""
-    epoch = _col(epoch)
-    if unit == "ms":
-        return F.timestamp_millis(epoch)
-    if unit == "s":
-        return F.timestamp_seconds(epoch)
-    raise ValueError(f"unit must be 's' or 'ms', not {unit!r}")
-
-
 def log_time(text: str | Column, tz: str = "UTC") -> Column:
     """Parse ``dd/MM/yyyy:HH:mm:ss`` exactly, read in zone ``tz``; null when the
     text has another shape or names no real instant (such as 31/11/2024)."""
@@ -37,11 +27,3 @@ def log_time(text: str | Column, tz: str = "UTC") -> Column:
 def window_label(ts: str | Column) -> Column:
     """A window end as text in the printed layout, e.g. ``2017-11-26 09:05:00.0``."""
     return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.S")
-
-
-def epoch_seconds(ts: str | Column) -> Column:
-    return F.unix_seconds(_col(ts))
-
-
-def epoch_millis(ts: str | Column) -> Column:
-    return F.unix_millis(_col(ts))

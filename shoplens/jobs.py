@@ -2,20 +2,29 @@
 
     python -m shoplens.jobs hot_items --data /data/shop --out /data/results/hot_items
     python -m shoplens.jobs order_status --data /data/shop --out /data/results/orders --label status
+    python -m shoplens.jobs hot_items --data /data/shop --out /data/results/top3 --set n=3 --set "size=2 hours"
+    python -m shoplens.jobs login_ingest --data /data/shop --out /data/logins --append --quarantine login_events
+    python -m shoplens.jobs behavior_topic_export --data /data/shop --topic behaviors --servers broker:9092
     python -m shoplens.jobs land --data /data/raw --out /data/landed
+    python -m shoplens.jobs land_lines --feed login_events --data /data/logins.csv --out /data/landed
 
-Jobs that also set rows aside write them beside the result (``--quarantine``).
+``--set`` gives a parameter of the job's function. ``--quarantine`` writes a feed's
+rejected rows beside the result. ``--append`` adds only rows whose seq is new.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
-from shoplens.plans import ads, behaviors, insights, items, logins, marketing, orders, pages, traffic
-from shoplens.plans.landing import land_feeds
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplens.plans import ads, behaviors, feeds, insights, items, logins, marketing, orders, pages, traffic
+from shoplens.plans.landing import FEEDS, land_feeds, land_lines
 from shoplens.session import build_session
-from shoplens.sources.sinks import write_outputs, write_table
+from shoplens.sources.sinks import append_new, write_outputs, write_table, write_topic
 
 JOBS = {
     f.__name__: f for f in [
@@ -43,12 +52,6 @@ JOBS = {
     ]
 }
 
-# Quarantine tables written beside a job's result: (feed, rejects job).
-QUARANTINE = {
-    "behavior_log": behaviors.behavior_rejects,
-    "access_log": pages.access_log_rejects,
-}
-
 # Jobs with side outputs: (main result, {side name: side result}) from one pass.
 WITH_SIDE_OUTPUTS = {
     "ad_clicks_by_province": ads.ad_clicks_by_province_outputs,
@@ -56,41 +59,93 @@ WITH_SIDE_OUTPUTS = {
 }
 
 
+def parameters(job: Callable, settings: list[str]) -> dict[str, object]:
+    """``name=value`` settings as arguments of ``job``, typed like its defaults."""
+    known = {name: p.default for name, p in inspect.signature(job).parameters.items()
+             if p.default is not inspect.Parameter.empty}
+    found = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in known:
+            raise ValueError(f"no parameter {name!r}; this job has: {', '.join(known) or 'none'}")
+        found[name] = int(value) if isinstance(known[name], int) else value
+    return found
+
+
+def rejected(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The rows of ``feed`` that its ingest job sets aside."""
+    if feed == "access_log":
+        return pages.access_log_rejects(spark, data_dir)
+    return feeds.rejects(spark, data_dir, feed)
+
+
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="shoplens.jobs", description=__doc__)
+    parser = argparse.ArgumentParser(prog="shoplens.jobs", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name; --list shows them")
-    parser.add_argument("--data", help="folder of feed tables")
+    parser.add_argument("--data", help="folder of feed tables, or text files for land_lines")
     parser.add_argument("--out", help="folder for the result table")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job, such as n=3; may be repeated")
+    parser.add_argument("--append", action="store_true", help="add rows with a new seq only")
     parser.add_argument("--label", help="write one sub-folder per value of this column")
-    parser.add_argument("--quarantine", help="feed whose rejected rows to write beside")
+    parser.add_argument("--quarantine", choices=FEEDS, help="feed whose rejected rows to write beside")
+    parser.add_argument("--topic", help="publish the result's values to this topic instead")
+    parser.add_argument("--servers", help="brokers of the topic")
+    parser.add_argument("--feed", choices=FEEDS, help="feed that land_lines reads")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted([*JOBS, "land"])))
+        print("\n".join(sorted([*JOBS, "land", "land_lines"])))
         return 0
-    if not (args.data and args.out):
-        parser.error("--data and --out are required")
+    if args.job not in JOBS and args.job not in ("land", "land_lines"):
+        parser.error(f"no job {args.job!r}; --list shows them")
+    if not args.data or not (args.out or args.topic):
+        parser.error("--data and --out, or --data and --topic, are required")
+    if args.topic and (args.quarantine or args.append or args.label):
+        parser.error("--topic takes no --quarantine, --append or --label")
+    if args.append and args.label:
+        parser.error("--append takes no --label")
+    if args.topic and not args.servers:
+        parser.error("--topic needs --servers")
+    if args.job == "land_lines" and not args.feed:
+        parser.error("land_lines needs --feed")
+    job = WITH_SIDE_OUTPUTS.get(args.job) or JOBS.get(args.job)
+    try:
+        settings = parameters(job, args.set) if job else {}
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(args.master, app_name=f"shoplens-{args.job}")
-    if args.job == "land":
-        land_feeds(spark, args.data, args.out)
+    try:
+        run(spark, args, job, settings)
+    finally:
         spark.stop()
-        return 0
+    return 0
+
+
+def run(spark: SparkSession, args: argparse.Namespace, job: Callable | None,
+        settings: dict[str, object]) -> None:
+    """Run one job and write what it returns where ``args`` say."""
+    if args.job == "land":
+        return land_feeds(spark, args.data, args.out)
+    if args.job == "land_lines":
+        return land_lines(spark, args.data, args.feed, args.out)
+    if args.topic:
+        return write_topic(JOBS[args.job](spark, args.data, **settings), args.servers, args.topic,
+                           ["value"])
+    result, sides = job(spark, args.data, **settings), {}
     if args.job in WITH_SIDE_OUTPUTS:
-        result, sides = WITH_SIDE_OUTPUTS[args.job](spark, args.data)
-    else:
-        result, sides = JOBS[args.job](spark, args.data), {}
+        result, sides = result
+    write = append_new if args.append else write_table
     if args.label:
         write_outputs(result, args.label, args.out)
     else:
-        write_table(result, args.out)
+        write(result, args.out)
     for name, side in sides.items():
         write_table(side, f"{args.out.rstrip('/')}_{name}")
     if args.quarantine:
-        write_table(QUARANTINE[args.quarantine](spark, args.data),
-                    f"{args.out.rstrip('/')}_rejects")
-    spark.stop()
-    return 0
+        write(rejected(spark, args.data, args.quarantine), f"{args.out.rstrip('/')}_rejects")
 
 
 if __name__ == "__main__":

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 STATIC_SUFFIXES = (".css", ".js", ".png", ".ico")
 
 
-def page_views(df: DataFrame, behavior: str = "pv") -> DataFrame:
-    """Rows whose behaviour is exactly ``behavior``."""
-    return df.where(F.col("behavior") == behavior)
-
-
 def with_method(df: DataFrame, method: str = "GET") -> DataFrame:
     """Requests with exactly this HTTP method."""
     return df.where(F.col("method") == method)

@@ -136,9 +136,3 @@ def sliding_count(df: DataFrame, keys: Sequence[str], ts: str = "ts",
         raise ValueError(f"unknown form {form!r}")
     return counted.select(*keys, window_end("idx", slide_ms).alias("window_end"),
                           F.col("cnt").cast("long").alias(count_col))
-
-
-def tumbling_count(df: DataFrame, keys: Sequence[str], ts: str = "ts",
-                   size: str | int = "1 hour", count_col: str = "cnt") -> DataFrame:
-    """Rows per key and tumbling window; a plain partial + final aggregate."""
-    return sliding_count(df, keys, ts, size, None, form="expand", count_col=count_col)

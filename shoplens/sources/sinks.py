@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str) -> None:
+    """Append the rows of ``df`` whose ``seq`` the table at ``path`` does not hold yet,
+    so that running an ingest job again adds nothing twice."""
+    try:
+        held = df.sparkSession.read.parquet(path).select("seq")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_table(df, path, "errorifexists")
+    write_table(df.join(held, "seq", "left_anti").select(df.columns), path, "append")
+
+
 def write_outputs(df: DataFrame, label_col: str, path: str, mode: str = "overwrite") -> None:
     """Main and side results in one table with one folder per label
     (``<path>/<label_col>=<label>/``), so each output can be read on its own."""

@@ -25,7 +25,9 @@ from shoplens.operators import clicks, logins
 from shoplens.plans.feeds import (AD_CLICK_COLUMNS, BEHAVIOR_COLUMNS, LOGIN_COLUMNS,
                                   MARKETING_COLUMNS, PAGE_VIEW)
 from shoplens.streaming import jobs, stateful
+from shoplens.sources.text import BATCH_LINES, feed_rows, number_lines
 from shoplens.streaming.jobs import Place
+from shoplens.streaming.microbatch import run_batches, write_batch
 
 ONE_MS = 1
 WEB_LOG_ALLOWED_MS = 1000 + 60_000
@@ -72,6 +74,22 @@ def read_access_log_parse(spark: SparkSession, place: Place) -> DataFrame:
     return jobs.read_ingest(spark, place, schemas.REQUEST)
 
 
+def start_line_landing(lines: DataFrame, feed: str, place: Place) -> StreamingQuery:
+    """Turn text lines (``sources.text.stream_lines``) into files of ``feed`` that
+    ``feed_stream`` reads from ``line_feed_files(place)``; malformed lines go to the
+    ``malformed`` table."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, malformed = feed_rows(number_lines(batch, batch_id * BATCH_LINES), feed)
+        write_batch(rows, place.table("rows"), batch_id)
+        write_batch(malformed, place.table("malformed"), batch_id)
+    return run_batches(lines, handle, place.state("lines"), place.every)
+
+
+def line_feed_files(place: Place) -> str:
+    """The files of a feed landed from lines, as a path for ``feed_stream``."""
+    return f"{place.table('rows')}/*"
+
+
 # Windowed counts and rankings.
 
 def start_hot_items(stream: DataFrame, place: Place, n: int = 5) -> StreamingQuery:

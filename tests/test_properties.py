@@ -263,7 +263,9 @@ def test_topic_lines_read_back(spark, test_data_dir, scale):
     back = parse_behaviors(lines, mode="set_aside")
     assert back.where(F.col("_malformed").isNotNull()).count() == 0
     raw = spark.read.parquet(f"{data_dir}/behavior_log.parquet").dropDuplicates(["seq"])
-    cols = ["user_id", "item_id", "category_id", "behavior", "epoch_s"]
+    cols = ["user_id", "item_id", "category_id", "behavior", "ts"]
+    raw = raw.withColumn("ts", F.when(F.col("epoch_s").between(0, 253402300799),
+                                      F.timestamp_seconds("epoch_s")))
     # A null text field comes back as the empty string; every other value exactly.
     expected = raw.select("seq", *[F.coalesce("behavior", F.lit("")).alias(c) if c == "behavior"
                                    else F.col(c) for c in cols])
