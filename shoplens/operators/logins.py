@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequence import sessionize, with_lookback, with_previous
+from shoplens.operators.sequence import sessionize, with_lookahead, with_lookback, with_previous
 
 FAIL = "fail"
 PAIR_MESSAGE = "login fail 2 times in 2s"
 BURST_MESSAGE = "login fail in %ds for %d times!"
 RUN_MESSAGE = "fail %d time in %ds!"
 LOOKBACK_BUCKET_SECONDS = 600
+BURST_BUCKET_SECONDS = 3600
 
 
 def _secs(ts: str = "ts") -> Column:
@@ -90,51 +91,90 @@ def failure_bursts(logins: DataFrame, within: int = 2, min_failures: int = 2,
     with at least ``min_failures`` gives (user_id, first_seq, first_ts, last_ts,
     fail_count, message).
 
-    Rows more than ``within`` apart can never share a span, so each user's rows
-    are cut into sessions at such gaps and every session is folded on its own
-    with a higher-order ``aggregate`` over its rows in (ts, seq) order.
+    A pause longer than ``within`` or a state other than failure ends every open
+    span, so each user's rows are cut into runs there. A run is reduced to one entry
+    per second and folded by the hour: an hour takes from the one before only how many
+    of its first seconds an open span covers, and looks ahead to finish its last span.
+    However often an account fails, a task then holds one hour of seconds.
     """
-    rows = logins.select("user_id", "seq", "ts", _secs().alias("_t"),
-                         (F.col("login_state") == fail_state).alias("_fail"))
-    sessions = sessionize(rows, ["user_id"], within, out_col="_session")
-    grouped = sessions.groupBy("user_id", "_session").agg(
-        F.sort_array(F.collect_list(F.struct("_t", "seq", "_fail"))).alias("_rows"))
-
-    span_type = "struct<t0:bigint,seq:bigint,last:bigint,cnt:bigint>"
-    zero = F.struct(F.lit(False).alias("open"), F.lit(0).cast("long").alias("t0"),
-                    F.lit(0).cast("long").alias("seq"), F.lit(0).cast("long").alias("last"),
-                    F.lit(0).cast("long").alias("cnt"),
-                    F.array().cast(f"array<{span_type}>").alias("out"))
-
-    def span(acc: Column) -> Column:
-        return F.struct(acc["t0"].alias("t0"), acc["seq"].alias("seq"),
-                        acc["last"].alias("last"), acc["cnt"].alias("cnt"))
-
-    def step(acc: Column, r: Column) -> Column:
-        expired = acc["open"] & (r["_t"] > acc["t0"] + within)
-        out = F.when(expired & (acc["cnt"] >= min_failures),
-                     F.concat(acc["out"], F.array(span(acc)))).otherwise(acc["out"])
-        still_open = acc["open"] & ~expired
-        opens = ~still_open & r["_fail"]
-        adds = still_open & r["_fail"]
-        return F.struct(
-            (adds | opens).alias("open"),
-            F.when(opens, r["_t"]).otherwise(acc["t0"]).alias("t0"),
-            F.when(opens, r["seq"]).otherwise(acc["seq"]).alias("seq"),
-            F.when(opens | adds, r["_t"]).otherwise(acc["last"]).alias("last"),
-            F.when(opens, F.lit(1).cast("long"))
-             .when(adds, acc["cnt"] + 1).otherwise(acc["cnt"]).alias("cnt"),
-            out.alias("out"))
-
-    def finish(acc: Column) -> Column:
-        return F.when(acc["open"] & (acc["cnt"] >= min_failures),
-                      F.concat(acc["out"], F.array(span(acc)))).otherwise(acc["out"])
-
-    spans = grouped.select("user_id", F.explode(
-        F.aggregate("_rows", zero, step, finish)).alias("_s"))
+    hour = max(BURST_BUCKET_SECONDS, 2 * within)
+    key = ["user_id", "_run", "bucket"]
+    fails = F.col("login_state") == fail_state
+    runs = sessionize(logins.select("user_id", "seq", "ts", (~fails).alias("_stop")), ["user_id"],
+                      within, out_col="_run", last_col="_stop")
+    seconds = runs.groupBy("user_id", "_run", _secs().alias("t")).agg(
+        F.count_if(~F.col("_stop")).alias("n"),
+        F.min(F.when(~F.col("_stop"), F.col("seq"))).alias("seq"), F.max("_stop").alias("stop"))
+    seen = with_lookahead(seconds.withColumn("ts", F.timestamp_seconds("t")), "ts", hour, within)
+    hours = (seen.groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct("t", "n", "seq", "stop", "own"))).alias("_seconds"))
+        .where(F.exists("_seconds", lambda r: r["own"] & (r["n"] > 0))))
+    covered = _covered_seconds(hours, hour, within)
+    spans = (hours.join(covered, key, "left")
+             .withColumn("_upto", F.col("bucket") * hour - 1 + F.coalesce("_covered", F.lit(0)))
+             .select("user_id", F.explode(_spans(within, min_failures)).alias("_s")))
     return spans.select(
         "user_id", F.col("_s.seq").alias("first_seq"),
         F.timestamp_seconds(F.col("_s.t0")).alias("first_ts"),
         F.timestamp_seconds(F.col("_s.last")).alias("last_ts"),
         F.col("_s.cnt").alias("fail_count"),
         F.format_string(BURST_MESSAGE, F.lit(within), F.col("_s.cnt")).alias("message"))
+
+
+def _covered_seconds(hours: DataFrame, hour: int, within: int) -> DataFrame:
+    """(user_id, _run, bucket, _covered) for runs longer than an hour: the first seconds
+    of each hour that a span opened earlier covers.
+
+    There are only ``within + 1`` possible numbers, so each hour first says what it
+    would pass on for each of them; a run's hours are then followed through."""
+    start = F.col("bucket") * hour
+
+    def passed_on(covered: Column) -> Column:
+        upto = F.aggregate(
+            F.filter("_seconds", lambda r: r["own"] & (r["n"] > 0)), start - 1 + covered,
+            lambda upto, r: F.when(r["t"] > upto, r["t"] + within).otherwise(upto))
+        return F.greatest(F.lit(0).cast("long"), upto - (start + hour - 1))
+
+    choices = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(within).cast("long")), passed_on)
+    runs = (hours.select("user_id", "_run", "bucket", choices.alias("_choices"))
+            .groupBy("user_id", "_run")
+            .agg(F.sort_array(F.collect_list(F.struct("bucket", "_choices"))).alias("_hours"))
+            .where(F.size("_hours") > 1))
+    zero = F.struct(F.lit(0).cast("long").alias("covered"),
+                    F.array().cast("array<struct<bucket:bigint,covered:bigint>>").alias("out"))
+    followed = F.aggregate(
+        "_hours", zero,
+        lambda acc, h: F.struct(
+            F.get(h["_choices"], acc["covered"].cast("int")).alias("covered"),
+            F.concat(acc["out"], F.array(F.struct(h["bucket"].alias("bucket"),
+                                                  acc["covered"].alias("covered")))).alias("out")),
+        lambda acc: acc["out"])
+    return runs.select("user_id", "_run", F.inline(followed).alias("bucket", "_covered"))
+
+
+def _spans(within: int, min_failures: int) -> Column:
+    """Spans opened in one hour of ``_seconds``, the first after ``_upto``."""
+    zero = F.struct(F.col("_upto").alias("upto"), *[F.lit(0).cast("long").alias(c)
+                                                    for c in ("t0", "seq", "last", "cnt")],
+                    F.array().cast("array<struct<t0:bigint,seq:bigint,last:bigint,cnt:bigint>>")
+                    .alias("out"))
+
+    def closed(acc: Column) -> Column:
+        span = F.struct(*[acc[c].alias(c) for c in ("t0", "seq", "last", "cnt")])
+        return F.when(acc["cnt"] >= min_failures, F.concat(acc["out"], F.array(span))).otherwise(
+            acc["out"])
+
+    def step(acc: Column, r: Column) -> Column:
+        opens = r["own"] & (r["n"] > 0) & (r["t"] > acc["upto"])
+        adds = (acc["cnt"] > 0) & (r["n"] > 0) & (r["t"] <= acc["upto"])
+        cancelled = r["stop"] & (opens | (r["t"] <= acc["upto"]))
+        return F.struct(
+            F.when(opens, r["t"] + within).otherwise(acc["upto"]).alias("upto"),
+            F.when(opens, r["t"]).otherwise(acc["t0"]).alias("t0"),
+            F.when(opens, r["seq"]).otherwise(acc["seq"]).alias("seq"),
+            F.when(opens | adds, r["t"]).otherwise(acc["last"]).alias("last"),
+            F.when(cancelled, F.lit(0).cast("long")).when(opens, r["n"])
+             .when(adds, acc["cnt"] + r["n"]).otherwise(acc["cnt"]).alias("cnt"),
+            F.when(opens, closed(acc)).otherwise(acc["out"]).alias("out"))
+
+    return F.aggregate("_seconds", zero, step, closed)

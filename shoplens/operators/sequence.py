@@ -121,10 +121,11 @@ def with_lookahead(df: DataFrame, ts_col: str, bucket_seconds: int,
 
 def sessionize(df: DataFrame, key_cols: Sequence[str], gap_seconds: int,
                ts_col: str = "ts", seq_col: str = "seq", bucket_seconds: int = 3600,
-               out_col: str = "session") -> DataFrame:
+               out_col: str = "session", last_col: str | None = None) -> DataFrame:
     """Adds ``out_col``: the ``seq_col`` of the first row of the row's session,
     sessions being the runs of a key's rows in (ts, seq) order whose
-    consecutive times differ by at most ``gap_seconds``.
+    consecutive times differ by at most ``gap_seconds``. A row whose boolean
+    ``last_col`` is true is the last of its session.
 
     Session starts are found per (key, hour) with a look-back margin of the gap.
     Each row then takes the last start at or before it in its hour; rows before
@@ -137,7 +138,10 @@ def sessionize(df: DataFrame, key_cols: Sequence[str], gap_seconds: int,
     rows = with_lookback(df.withColumn("_st", t), ts_col, bucket_seconds, gap_seconds)
     order = Window.partitionBy(*keys, "bucket").orderBy("_st", seq_col)
     prev = F.lag("_st").over(order)
-    marked = (rows.withColumn("_start", prev.isNull() | (F.col("_st") - prev > gap_seconds))
+    start = prev.isNull() | (F.col("_st") - prev > gap_seconds)
+    if last_col is not None:
+        start = start | F.lag(last_col).over(order)
+    marked = (rows.withColumn("_start", start)
               .where(F.col("own")).drop("own"))
     start_key = F.when(F.col("_start"), F.struct(F.col("_st").alias("t"),
                                                  F.col(seq_col).alias("s")))

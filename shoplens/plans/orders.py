@@ -95,7 +95,8 @@ def order_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                            RECEIPT_BEFORE, RECEIPT_AFTER)
                .where(F.col("status") == P.MATCHED)
                .select(F.col("pay_seq").alias("_pay_seq"), F.lit(True).alias("_matched")))
-    audit = status.join(first_pay, "order_id", "left").join(matched, "_pay_seq", "left")
+    checked = first_pay.join(matched, "_pay_seq", "left")
+    audit = status.join(checked, "order_id", "left")
     receipt_status = (F.when(F.col("_pay_seq").isNull(), F.lit(None).cast("string"))
                       .when(F.col("tx_id").isNull() | (F.col("tx_id") == ""),
                             F.lit("no_transaction"))

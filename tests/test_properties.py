@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplens.operators import logins as login_patterns
 from shoplens.operators.sequence import max_before, ordinal, sessionize, with_previous
 from shoplens.operators.windows import sliding_count
 from shoplens.plans import behaviors, feeds, items, logins, marketing, orders, pages, traffic
@@ -39,6 +40,24 @@ def test_failure_bursts_match_walk(spark, test_data_dir, scale):
     assert got == expected
 
 
+@pytest.mark.parametrize("within, min_failures", [(2, 2), (5, 3)])
+def test_long_attacks_match_walk(spark, within, min_failures):
+    """Made-up attacks: one account fails every second for a day, others at uneven
+    seconds for hours on end with a rare success."""
+    rng, rows = random.Random(3), [(1, t, t, True) for t in range(86_400)]
+    for user in (2, 3):
+        t = rng.randrange(4000)
+        for _ in range(12_000):
+            t += rng.choice([0, 0, 1, 1, 2, within])
+            rows.append((user, 100_000 * user + len(rows), t, rng.random() > 0.001))
+    frame = spark.createDataFrame(rows, "user_id long, seq long, t long, f boolean").select(
+        "user_id", "seq", F.timestamp_seconds("t").alias("ts"),
+        F.when(F.col("f"), "fail").otherwise("success").alias("login_state"))
+    got = Counter((r.user_id, r.first_seq, secs(r.first_ts), secs(r.last_ts), r.fail_count)
+                  for r in login_patterns.failure_bursts(frame, within, min_failures).collect())
+    assert got == Counter(brute.failure_bursts(rows, within, min_failures))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_reconcile_matches_walk(spark, test_data_dir, scale):
     data_dir = sf_dir(test_data_dir, scale)
