@@ -72,15 +72,20 @@ def drop_replays(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
+def valid(raw: DataFrame, rule: FeedRule, columns: list[str | Column]) -> DataFrame:
+    """Valid rows, replays included, projected to ``columns`` (``ts`` may be named to
+    get the event time)."""
+    cols = [rule.event_time().alias("ts") if c == "ts" else c for c in columns]
+    return raw.where(rule.is_valid()).select(*cols)
+
+
 def accept(raw: DataFrame, rule: FeedRule, columns: list[str | Column]) -> DataFrame:
-    """Valid rows, one per seq, projected to ``columns`` (``ts`` may be named to
-    get the event time).
+    """``valid`` rows, one per seq.
 
     Replays are exact copies, so after the projection ``distinct`` keeps one
     per seq; unlike a deduplication on seq alone it groups by every column, so
     Spark can push a later filter on any of them below the shuffle."""
-    cols = [rule.event_time().alias("ts") if c == "ts" else c for c in columns]
-    return raw.where(rule.is_valid()).select(*cols).distinct()
+    return valid(raw, rule, columns).distinct()
 
 
 def reject(raw: DataFrame, rule: FeedRule) -> DataFrame:

@@ -179,8 +179,8 @@ def read_ranking(spark: SparkSession, place: Place, key_col: str) -> DataFrame:
 
 def start_tx_interval_join(orders: DataFrame, receipts: DataFrame, place: Place,
                            lower: int = 3, upper: int = 5) -> StreamingQuery:
-    pays = payments(V.accept(orders, V.ORDER_RULE, ["seq", "order_id", "tx_id", "ts"]))
-    recs = V.accept(receipts, V.RECEIPT_RULE, ["seq", "tx_id", "pay_channel", "ts"])
+    pays = payments(V.valid(orders, V.ORDER_RULE, ["seq", "order_id", "tx_id", "ts"]))
+    recs = V.valid(receipts, V.RECEIPT_RULE, ["seq", "tx_id", "pay_channel", "ts"])
     return jobs.start_interval_join(pays, recs, lower, upper, "1 millisecond", place)
 
 
@@ -188,10 +188,11 @@ def read_tx_interval_join(spark: SparkSession, place: Place) -> DataFrame:
     return jobs.read_pairs(spark, place)
 
 
-# Keyed state with timers.
+# Keyed state with timers. Replays are dropped behind the watermark there, so the
+# state of these streams and of the join holds only rows that can still matter.
 
 def _orders(stream: DataFrame) -> DataFrame:
-    return V.accept(stream, V.ORDER_RULE, ["seq", "order_id", "event_type", "tx_id", "ts"])
+    return V.valid(stream, V.ORDER_RULE, ["seq", "order_id", "event_type", "tx_id", "ts"])
 
 
 def start_order_status(orders: DataFrame, place: Place, grace_s: int = 60) -> StreamingQuery:
@@ -217,8 +218,8 @@ def read_order_pay_timeout(spark: SparkSession, place: Place) -> DataFrame:
 
 
 def start_tx_reconcile(orders: DataFrame, receipts: DataFrame, place: Place) -> StreamingQuery:
-    pays = payments(V.accept(orders, V.ORDER_RULE, ["seq", "order_id", "tx_id", "ts"]))
-    recs = V.accept(receipts, V.RECEIPT_RULE, ["seq", "tx_id", "pay_channel", "ts"])
+    pays = payments(V.valid(orders, V.ORDER_RULE, ["seq", "order_id", "tx_id", "ts"]))
+    recs = V.valid(receipts, V.RECEIPT_RULE, ["seq", "tx_id", "pay_channel", "ts"])
     return jobs.start_appended(stateful.reconcile_stream(pays, recs), place, "reconciled")
 
 

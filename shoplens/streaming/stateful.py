@@ -47,7 +47,10 @@ def _release(buffer: list[list], watermark: int) -> tuple[list[list], list[list]
 
 
 def _event_rows(df: DataFrame, delay: str, cols: list) -> DataFrame:
-    return df.withWatermark("ts", delay).select(*cols, "ts", F.unix_millis("ts").alias("t"))
+    """Rows of ``df``, one per seq, with the watermark ``delay`` behind event time. A
+    replay shares its original's time, so seqs are forgotten once it has passed."""
+    return (df.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
+            .select(*cols, "ts", F.unix_millis("ts").alias("t")))
 
 
 # Order status -------------------------------------------------------------

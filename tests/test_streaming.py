@@ -215,3 +215,41 @@ def test_late_pay_within_grace_counts(spark):
     run(S.start_order_status(feed.stream(spark), place))
     got = {r.order_id: r.status for r in S.read_order_status(spark, place).collect()}
     assert got[5] == "paid"
+
+
+def test_running_visitors_number_each_hour(spark):
+    root = tempfile.mkdtemp(prefix="visitors-")
+    feed = Feed(root, "behavior_log")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    feed.drop([(1, 7, 100, 3, "pv", 3600), (2, 8, 100, 3, "pv", 3610), (3, 7, 100, 3, "pv", 3620)])
+    feed.drop([(4, 9, 100, 3, "pv", 3605), (5, 9, 100, 3, "cart", 3606), (6, 7, 100, 3, "pv", 7200)])
+    run(S.start_running_visitors(feed.stream(spark), place))
+    got = sorted((secs(r.window_end), r.total, r.seq)
+                 for r in S.read_running_visitors(spark, place).collect())
+    assert got == [(7200, 1, 1), (7200, 2, 4), (7200, 3, 2), (10800, 1, 6)]
+
+
+def test_pay_timeout_stream_settles_every_create(spark):
+    root = tempfile.mkdtemp(prefix="timeout-")
+    feed = Feed(root, "order_events")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    feed.drop([(1, 1, "create", "", 1000), (2, 2, "create", "", 1000), (3, 3, "create", "", 1000),
+               (4, 1, "pay", "t1", 1899), (5, 2, "pay", "t2", 1900)])
+    feed.drop([(4, 1, "pay", "t1", 1899), (6, 9, "create", "", 9000)])
+    run(S.start_order_pay_timeout(feed.stream(spark), place))
+    got = sorted((r.order_id, r.create_seq, r.status)
+                 for r in S.read_order_pay_timeout(spark, place).collect())
+    assert got == [(1, 1, "paid"), (2, 2, "timeout"), (3, 3, "timeout")]
+
+
+def test_order_stream_forgets_settled_rows(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    feed = Feed(root, "order_events")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    feed.drop([(i, i, "create", "", 1000) for i in range(1, 201)])
+    for i in range(1, 4):
+        feed.drop([(1000 + i, 1000 + i, "create", "", 10_000 * i)])
+    query = S.start_order_pay_timeout(feed.stream(spark), place)
+    run(query)
+    held = [op.numRowsTotal for op in query.lastProgress.stateOperators]
+    assert held and max(held) < 10
