@@ -3,16 +3,14 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
 form; they are the protected entities. How strongly another word reveals an entity
 is estimated from the whole corpus: the pointwise mutual information between the
-word and the entity, counted over the words around each mention, as a share of the
-entity's own information. A word that hardly occurs elsewhere reveals as much as the
-entity itself. Words beyond the ``disclosure`` threshold that were seen with the
-entity in at least ``min_contexts`` different surroundings (copies of a text count as
-one) are marked in the documents that mention it; ``sanitise`` generalises what is
-marked or removes it.
-
-Edge cases: a null text counts as empty; repeated ids share the words marked; a row
-without an id gets its entities only. Other columns are ignored, or returned as
-they are.
+word and the entity, counted over whole documents, as a share of the entity's own
+information. A word that hardly occurs elsewhere reveals as much as the entity itself,
+also beside an entity that is mentioned only once. Words beyond the ``disclosure``
+threshold are marked in the documents that mention the entity; ``sanitise``
+generalises what is marked or removes it.
+
+Edge cases: a null text counts as empty; rows that repeat an id, or have none, are
+judged one by one. Other columns are ignored, or returned as they are.
 """
 
 from __future__ import annotations
@@ -31,10 +29,8 @@ from shoplens.session import cut_lineage, ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-# Words on either side of a mention that count as its surroundings.
-WINDOW = 8
-# The filter over candidate words that the counting pass reads has this many bits.
-FILTER_BITS = 1 << 20
+# What is in more than one document of this many is joined by broadcast.
+COMMON = 1000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -88,21 +84,29 @@ def _is_card(found: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * x, 10)) for x in digits[1::2])) % 10 == 0
 
 
-def find_disclosures(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 3) -> DataFrame:
+def find_disclosures(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id and ``spans``, an array of
     (kind, start, end) in code points: entities first, by kind and start, then the
     words that reveal one of them (kind ``term``)."""
+    return _row_spans(docs, disclosure).select("row.doc_id", "spans")
+
+
+def _row_key() -> Column:
+    """Tells rows apart that share an id or have none; only whole copies are equal."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
+
+
+def _row_spans(docs: DataFrame, disclosure: float) -> DataFrame:
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(_row_key().alias("row"), "text")
     found = cut_lineage(texts.mapInArrow(_mentions, _MENTIONS))
-    telling = cut_lineage(_telling_terms(texts, found, disclosure, min_contexts))
-    in_doc = found.select("doc_id", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    marked = (in_doc.join(telling, "entity").groupBy("doc_id").agg(F.collect_set("term").alias("telling")))
-    terms = F.transform(
-        F.filter("words", lambda w: F.array_contains("telling", w["term"])),
-        lambda w: F.struct(F.lit(TERM).alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
-    return (found.join(marked, "doc_id", "left")
-            .select("doc_id", F.when(F.col("telling").isNull(), F.col("entities"))
+    places = F.array_sort(F.flatten(F.collect_set("places")))
+    marked = _telling_words(texts, found, disclosure).groupBy("row").agg(places.alias("places"))
+    terms = F.transform("places", lambda p: F.struct(
+        F.lit(TERM).alias("kind"), F.shiftright(p, 32).cast("int").alias("start"),
+        p.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("end")))
+    return (found.join(marked, "row", "left")
+            .select("row", F.when(F.col("places").isNull(), F.col("entities"))
                     .otherwise(F.concat("entities", terms)).alias("spans")))
 
 
@@ -111,12 +115,11 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def sanitise(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """``docs`` with entities replaced by their kind, telling numbers by ``[number]``
     and other telling words removed; all other columns as they were."""
-    spans = find_disclosures(docs, disclosure, min_contexts).where(F.size("spans") > 0)
-    spans = spans.select(F.col("doc_id").alias("id"), spans_text(F.col("spans")).alias("marks"))
-    spans = spans.groupBy("id").agg(F.first("marks").alias("marks"))
+    spans = _row_spans(docs, disclosure).where(F.size("spans") > 0)
+    spans = spans.groupBy("row").agg(F.first(spans_text(F.col("spans"))).alias("marks"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +127,7 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 3) ->
             texts = pa.array([text if marks is None else _replaced(text, marks) for text, marks in rows], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc"), texts], ["doc", "text"])
 
-    rows = packed(docs, id=F.col("doc_id").cast("long"), text=F.col("text")).join(spans, "id", "left")
+    rows = packed(docs, row=_row_key(), text=F.col("text")).join(spans, "row", "left")
     schema = rows.select("doc", "text").schema
     return unpacked(rows.select("doc", "text", "marks").mapInArrow(clean, schema), docs.columns, text=F.col("text"))
 
@@ -141,28 +144,27 @@ def _replaced(text: str, marks: str) -> str:
 
 
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
-_MENTIONS = (f"doc_id long, entities {_SPAN}, mentions array<struct<entity:long,context:long,terms:array<long>>>, "
-             "words array<struct<term:long,start:int,end:int>>")
+_MENTIONS = (f"row struct<doc_id:long,text:long>, entities {_SPAN}, mentioned array<long>, "
+             "words array<struct<term:long,places:array<long>>>")
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entities of every text; for texts that have any, also each mention with the
-    words around it, and all words with their places."""
+    """Entities of every text; for texts that have any, also the hashes of the
+    entities and all other words with their places (start * 2**32 + end)."""
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    mention = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("terms", pa.list_(pa.int64()))]))
-    word = pa.list_(pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+    word = pa.list_(pa.struct([("term", pa.int64()), ("places", pa.list_(pa.int64()))]))
     for batch in batches:
         for block in text_blocks(batch.column("text")):
-            entities, mentions, words = [], [], []
+            entities, mentioned, words = [], [], []
             for text in batch.column("text").slice(block.first_row, block.rows).to_pylist():
                 spans = entity_spans(text or "")
-                around = _surroundings(text, spans) if spans else ([], [])
                 entities.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-                mentions.append(around[0])
-                words.append(around[1])
+                mentioned.append(list({_hashed(f"{k}:{text[a:b].lower()}".encode()) for k, a, b in spans}))
+                words.append(_other_words(text, spans) if spans else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(block.first_row, block.rows), pa.array(entities, span),
-                 pa.array(mentions, mention), pa.array(words, word)], ["doc_id", "entities", "mentions", "words"])
+                [batch.column("row").slice(block.first_row, block.rows), pa.array(entities, span),
+                 pa.array(mentioned, pa.list_(pa.int64())), pa.array(words, word)],
+                ["row", "entities", "mentioned", "words"])
 
 
 def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,23 +174,23 @@ def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, lowered.hashes(starts, ends).view(np.int64)
 
 
-def _surroundings(text: str, spans: list[Span]) -> tuple[list[dict], list[dict]]:
+def _other_words(text: str, spans: list[Span]) -> list[dict]:
+    """The distinct words outside the entities, each with all its places."""
     data = np.frombuffer(text.encode(), np.uint8)
     starts, ends, terms = _terms(TextBlock(data, np.array([0, len(data)])))
     points = np.append(0, np.cumsum((data & 0xC0) != 0x80))  # code points before each byte
     starts, ends = points[starts], points[ends]
-    free = np.ones(len(terms), bool)
+    edge = np.zeros(len(points) + 1, np.int64)
     for _, a, b in spans:
-        free &= (ends <= a) | (starts >= b)
-    starts, ends, terms = starts[free], ends[free], terms[free]
-    mentions = []
-    for kind, a, b in spans:
-        at = int(np.searchsorted(starts, a))
-        near = terms[max(at - WINDOW, 0): at + WINDOW]
-        mentions.append({"entity": _hashed(f"{kind}:{text[a:b].lower()}".encode()),
-                         "context": _hashed(near.tobytes()), "terms": np.unique(near).tolist()})
-    places = zip(terms.tolist(), starts.tolist(), ends.tolist(), strict=True)
-    return mentions, [{"term": t, "start": a, "end": b} for t, a, b in places]
+        edge[a] += 1
+        edge[b] -= 1
+    inside = np.append(0, np.cumsum(np.cumsum(edge) > 0))  # code points in entities before each
+    free = inside[starts] == inside[ends]
+    places, terms = (starts << 32 | ends)[free], terms[free]
+    order = np.argsort(terms, kind="stable")
+    distinct, first = np.unique(terms[order], return_index=True)
+    groups = np.split(places[order], first[1:])
+    return [{"term": t, "places": p.tolist()} for t, p in zip(distinct.tolist(), groups)]
 
 
 def _hashed(value: bytes) -> int:
@@ -197,36 +199,56 @@ def _hashed(value: bytes) -> int:
     return int(TextBlock(data, np.append(0, ends)).hashes(np.zeros(1, np.int64), ends).view(np.int64)[0])
 
 
-def _telling_terms(texts: DataFrame, found: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
-    """Pairs (entity, term) whose mutual information passes the threshold."""
-    mentions = found.select(F.explode("mentions").alias("m")).select("m.*")
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = (mentions.select("entity", "context", F.explode("terms").alias("term"))
-             .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("contexts"))
-             .where(F.col("contexts") >= min_contexts))
-    pairs = cut_lineage(pairs)
-    # A filter of fixed size keeps all but the candidate words out of the shuffle.
-    slots = pairs.select(F.pmod("term", F.lit(FILTER_BITS)).cast("int").alias("slot")).distinct().toPandas()["slot"]
-    wanted = np.zeros(FILTER_BITS, bool)
-    wanted[slots.to_numpy(np.int64)] = True
-    packed_filter = np.packbits(wanted)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(packed_filter).astype(bool)
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                terms = _terms(block)[2]
-                chosen, counts = np.unique(terms[wanted[terms & (FILTER_BITS - 1)]], return_counts=True)
-                # The row with no term carries the number of all words.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([*chosen.tolist(), None], pa.int64()), pa.array([*counts.tolist(), len(terms)], pa.int64())],
-                    ["term", "n_term"])
-
-    counts = cut_lineage(texts.mapInArrow(count, "term long, n_term long").groupBy("term").agg(F.sum("n_term").alias("n_term")))
-    total = counts.where("term IS NULL").agg(F.coalesce(F.sum("n_term"), F.lit(0))).first()[0]
-    # log(total / n) is the information of something seen n times; both are above 0.
-    information = F.log(F.lit(float(total + 1)) / F.col("n_entity"))
-    mutual = F.log(F.col("n_both") * F.lit(float(total + 1)) / (F.col("n_term") * F.col("n_entity")))
-    return (pairs.join(counts, "term").join(entities, "entity")
-            .where(mutual >= disclosure * information).select("entity", "term"))
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each word; the row with no term carries the number of texts."""
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            starts, _, terms = _terms(block)
+            row = block.row_of(starts)
+            order = np.lexsort((row, terms))
+            row, terms = row[order], terms[order]
+            new = np.ones(len(terms), bool)
+            new[1:] = (terms[1:] != terms[:-1]) | (row[1:] != row[:-1])
+            chosen, counts = np.unique(terms[new], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*chosen.tolist(), None], pa.int64()), pa.array([*counts.tolist(), block.rows], pa.int64())],
+                ["term", "n_term"])
+
+
+def _with_counts(rows: DataFrame, counts: DataFrame, keys: list[str], count: str, total: int) -> DataFrame:
+    """``rows`` joined with ``counts``. Common keys are few and are broadcast, so that
+    no task gets all the rows of one."""
+    common = F.broadcast(counts.where(F.col(count) > total / COMMON))
+    others = rows.join(common.select(*keys), keys, "left_anti")
+    return rows.join(common, keys).unionByName(others.join(counts.where(F.col(count) <= total / COMMON), keys))
+
+
+def _telling_words(texts: DataFrame, found: DataFrame, disclosure: float) -> DataFrame:
+    """The words (row, places) whose mutual information with an entity of their row
+    passes the threshold; a word can be there more than once."""
+    terms = cut_lineage(texts.select("text").mapInArrow(_document_counts, "term long, n_term long")
+                        .groupBy("term").agg(F.sum("n_term").alias("n_term")))
+    total = terms.where("term IS NULL").agg(F.coalesce(F.sum("n_term"), F.lit(0))).first()[0]
+    mentions = found.select("row", F.explode("mentioned").alias("entity"))
+    entities = cut_lineage(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")))
+    most = entities.agg(F.coalesce(F.max("n_entity"), F.lit(0))).first()[0]
+
+    def tells(n_both: Column, n_entity: Column) -> Column:
+        # log(total * n_both / (n_term * n_entity)) >= disclosure * log(total / n_entity)
+        return n_both / F.col("n_term") >= F.pow(n_entity / F.lit(float(max(total, 1))), F.lit(1 - disclosure))
+
+    # A word meets an entity once at least and n_entity times at most. Most words are
+    # decided by that alone; only for the others is n_both counted.
+    once, n_entity = F.lit(1), F.col("n_entity")
+    words = found.select("row", F.explode("words").alias("word")).select("row", "word.*")
+    words = cut_lineage(_with_counts(words, terms.where(tells(F.lit(most), F.lit(most))), ["term"], "n_term", total))
+    mentions = cut_lineage(_with_counts(mentions, entities, ["entity"], "n_entity", total))
+    rarest = mentions.groupBy("row").agg(F.min("n_entity").alias("n_entity"))
+    sure = words.join(rarest, "row").where(tells(once, n_entity))
+    pairs = cut_lineage(words.join(mentions.where("n_entity > 1"), "row")
+                        .where(tells(n_entity, n_entity) & ~tells(once, n_entity))
+                        .select("row", "places", "term", "entity", "n_term", "n_entity"))
+    telling = cut_lineage(pairs.groupBy("entity", "term", "n_term", "n_entity").agg(F.count("*").alias("n_both"))
+                          .where(tells(F.col("n_both"), n_entity)).select("entity", "term", "n_both"))
+    counted = _with_counts(pairs.select("row", "places", "entity", "term"), telling, ["entity", "term"], "n_both", total)
+    return sure.select("row", "places").unionByName(counted.select("row", "places"))

@@ -43,10 +43,10 @@ def test_long_runs_stay_linear():
 
 
 def planted(documents, sentences):
-    filler = sentences("lorem ipsum dolor sit amet consectetur adipiscing elit sed do", 300, length=30)
-    rows = [(i, f"{t[:60]} Zorbald {t[61:80]} zo@mail.test {t[80:]}" if i % 30 == 0 else t) for i, t in enumerate(filler)]
-    # Copies of one text are one surrounding: the word beside this address is not telling.
-    rows += [(1000 + i, f"{filler[0]} Quimble qu@mail.test {filler[1]}") for i in range(20)]
+    filler = [t.split() for t in sentences("lorem ipsum dolor sit amet consectetur adipiscing elit sed do", 300, length=30)]
+    rows = [(i, " ".join([*t[:9], "Zorbald", *t[9:12], "zo@mail.test", *t[12:]] if i % 30 == 0 else t))
+            for i, t in enumerate(filler)]
+    rows += [(1000 + i, " ".join([*filler[0], "Quimble qu@mail.test", *filler[1]])) for i in range(20)]
     return documents(rows)
 
 
@@ -56,13 +56,28 @@ def test_planted_word_is_telling(documents, sentences):
     for r in find_disclosures(docs).collect():
         found = [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans]
         if r.doc_id >= 1000:
-            assert found == [("email", "qu@mail.test")]
+            assert found == [("email", "qu@mail.test"), ("term", "Quimble")]
         elif r.doc_id % 30 == 0:
             assert found == [("email", "zo@mail.test"), ("term", "Zorbald")]
         else:
             assert found == []
 
 
+def test_one_mention_is_enough(documents, sentences):
+    filler = sentences("lorem ipsum dolor sit amet", 200, length=30)
+    # One address is in half of the texts; "partner" is in those and in others too.
+    rows = [(i, f"{t} partner hot@mail.test" if i % 2 else f"{t} partner") for i, t in enumerate(filler)]
+    rows += [(500, f"Vexley {filler[0]} one@mail.test"), (None, f"Brumdale {filler[1]} two@mail.test"),
+             (501, f"Ostrick {filler[2]}"), (501, f"{filler[3]} three@mail.test {filler[4]} Yandle")]
+    docs = documents(rows)
+    marked = {r.doc_id: [s.start for s in r.spans if s.kind == "term"] for r in find_disclosures(docs).collect()
+              if r.doc_id != 501}
+    assert {i: starts for i, starts in marked.items() if starts} == {500: [0], None: [0]}
+    clean = {r.text for r in sanitise(docs).where("doc_id >= 500 OR doc_id IS NULL").collect()}
+    assert clean == {f" {filler[0]} [email]", f" {filler[1]} [email]", f"Ostrick {filler[2]}",
+                     f"{filler[3]} [email] {filler[4]} "}
+
+
 def test_sanitised_texts(documents, sentences):
     docs = planted(documents, sentences)
     clean = sanitise(docs)
