@@ -9,8 +9,8 @@ fills a third of the corpus sends one entry per run. The last round leaves one r
 a digest whose proofs differ there would be two texts and stops the job.
 
 Edge cases: null and empty texts are equal; nothing is normalised, so texts that
-differ in one space are different. Of rows that repeat both id and text,
-``drop_copies`` keeps one. Other columns are ignored, or returned as they are.
+differ in one space are different. Of rows that repeat both id and text, or have no
+id and the same text, ``drop_copies`` keeps one. Other columns are ignored, or returned as they are.
 """
 
 from __future__ import annotations
@@ -69,11 +69,12 @@ def exact_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
 def drop_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """``docs`` without its exact copies, all columns as they were."""
     found = cut_lineage(exact_copies(docs, keep).where("group_size > 1"))
-    repeated = found.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
-    repeated = repeated.select("doc_id", "digest")
-    leave = found.where("NOT kept").select("doc_id", "digest").distinct().unionByName(repeated)
-    rows = packed(docs, doc_id=F.col("doc_id").cast("long"), digest=text_digest(F.col("text")))
-    rest = rows.join(leave, ["doc_id", "digest"], "left_anti")
+    # A struct with a null inside equals another one, so rows without an id match too.
+    copy = F.struct("doc_id", "digest").alias("copy")
+    repeated = found.where("kept").groupBy(copy).count().where("count > 1").select("copy")
+    leave = found.where("NOT kept").select(copy).distinct().unionByName(repeated)
+    rows = packed(docs, copy=F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("digest")))
+    rest = rows.join(leave, "copy", "left_anti")
     # Rows that repeat the id and the text of the document that stays.
-    again = rows.join(repeated, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    again = rows.join(repeated, "copy", "left_semi").dropDuplicates(["copy"])
     return unpacked(rest.unionByName(again), docs.columns)

@@ -102,11 +102,19 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BIT
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the smallest id of every group of near copies only."""
-    leave = (near_copies(docs, shingle_words, max_bits).where("doc_id != component_id")
-             .select(F.col("doc_id").alias("id")).distinct())
-    rows = packed(docs, id=F.col("doc_id").cast("long"))
-    return unpacked(rows.join(leave, "id", "left_anti"), docs.columns)
+    """``docs`` with the smallest id of every group of near copies only; a row without
+    an id stays only if no row of its group has one, and then as the only one."""
+    # Such rows get a key from their text, above all usual ids; equal texts share it.
+    own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    key = F.coalesce(F.col("doc_id").cast("long"), own)
+    leave = cut_lineage(near_copies(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+                        .where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct())
+
+    def left(some: DataFrame) -> DataFrame:
+        return packed(some, id=key).join(leave, "id", "left_anti")
+
+    nameless = left(docs.where("doc_id IS NULL")).dropDuplicates(["id"])
+    return unpacked(left(docs.where("doc_id IS NOT NULL")).unionByName(nameless), docs.columns)
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

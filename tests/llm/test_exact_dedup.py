@@ -30,5 +30,11 @@ def test_one_row_per_text_stays(documents, odd_rows):
     assert left.where("text = 'same text here'").first().doc_id == 8
 
 
+def test_copies_without_an_id(documents):
+    docs = documents([(None, "alone"), (None, "alone"), (None, "with an id"), (3, "with an id"), (None, "other")])
+    left = Counter((r.doc_id, r.text) for r in drop_copies(docs).collect())
+    assert left == Counter([(None, "alone"), (3, "with an id"), (None, "other")])
+
+
 def test_empty_table(documents):
     assert exact_copies(documents([])).count() == 0 and drop_copies(documents([])).count() == 0

@@ -70,6 +70,13 @@ def test_near_copies_equal_brute_force(documents, odd_rows, sentences):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(groups.values()))
 
 
+def test_near_copies_without_an_id(documents, sentences):
+    one, two, three = sentences("lorem ipsum dolor sit amet consectetur adipiscing", 3, length=40)
+    docs = documents([(None, one), (None, one), (None, one.upper()), (None, two), (5, two), (None, three)])
+    left = [(r.doc_id, r.text.lower()) for r in simhash.drop_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(None, one), (5, two), (None, three)], key=str)
+
+
 def test_long_posting_lists_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LIST_SIZE", 50)
     rng = np.random.default_rng(1)
