@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.sampling import bounded_sample
 from shoplens.llm.textbatch import TextBlock, byte_grams, mix64, text_blocks
 from shoplens.session import ship_package
 
@@ -41,17 +40,14 @@ class RatioModel:
     threshold: float
 
 
-def fit_ratio(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.2,
-              max_trusted: int = 50_000) -> RatioModel:
+def fit_ratio(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.2) -> RatioModel:
     """Estimate both multinomials in one pass over ``docs`` (doc_id, text).
 
-    The corpus side counts every document. The trusted side counts the documents
-    in ``trusted_ids`` (doc_id), or a hash sample of about ``max_trusted`` of them,
-    which is what bounds the broadcast."""
+    The corpus side counts every document, the trusted side every document in
+    ``trusted_ids`` (doc_id)."""
     ship_package(docs.sparkSession)
-    ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    chosen = bounded_sample(ids, F.col("doc_id"), max_trusted).withColumn("trusted", F.lit(True))
-    marked = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
+    marked = (docs.select("doc_id", "text").join(ids, "doc_id", "left")
               .select("text", F.col("trusted").isNotNull().alias("trusted")))
     counts = (marked.mapInArrow(_gram_counts, "bucket int, trusted long, corpus long")
               .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("corpus").alias("corpus"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from shoplens.llm.quality_rules import STATISTICS, drop_rejected, fit_ratio, judge
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,6 +46,15 @@ def test_ratio_rejects_what_trusted_texts_never_hold(documents, sentences):
     assert kept.columns == docs.columns and kept.count() == 60
 
 
+def test_every_trusted_text_counts(spark):
+    # Ten kinds of text, each in a single trusted document among very many.
+    kind = F.translate(F.repeat(F.col("id").cast("string"), 40), "0123456789", "abcdefghij")
+    text = F.when(F.col("id") < 10, kind).otherwise("to that was for with his they from")
+    docs = spark.range(120_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    model = fit_ratio(docs, docs)
+    assert all(abs(r.ratio) < 0.1 for r in judge(docs.where("doc_id < 10"), model).collect())
+
+
 def test_empty_table(documents):
     docs = documents([])
     model = fit_ratio(docs, docs)
