@@ -5,8 +5,8 @@ ranges; the word counts of the ranges, and then of the documents inside a range,
 are summed up in key order, which gives every document its place in the source's
 random order without any task seeing a whole source. The source's budget then
 falls on one document: keys before it are taken once more than keys after it, and
-it is taken for exactly the words that are left. A budget above the source's size
-repeats the source in whole epochs first.
+it is taken whole or not at all, whichever is nearer the budget. A budget above the
+source's size repeats the source in whole epochs first.
 
 A budget is at most ``max_epochs`` times the source's size; what a source cannot
 use is shared among the others by weight. Only DataFrame functions run here.
@@ -62,8 +62,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
 def cut_points(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
                seed: int = 1) -> DataFrame:
     """One row per source of ``docs`` (doc_id, source, text): source, source_size,
-    target, whole ``epochs``, and where the rest of the budget ends: the key
-    ``cut_key`` and the ``cut_words`` taken from the document there."""
+    target, whole ``epochs``, and ``cut_key``: documents with smaller keys are taken
+    once more."""
     counted = cut_lineage(docs.select("source", word_count(F.col("text")).alias("size"),
                                       _key(F.col("doc_id"), seed).alias("key")))
     # A source name that is never null, for grouping and joining.
@@ -78,45 +78,39 @@ def cut_points(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epoc
              .withColumn("rest", goal - F.col("epochs") * F.col("source_size")))
     earlier = Window.partitionBy("own").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.select("own", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("range_start"))
-    inside = (Window.partitionBy("own", "range").orderBy("key", "size")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = (counted.withColumn("end", F.sum("size").over(inside)).join(starts, ["own", "range"])
+    # Rows that share a key are taken alike, so their words count together.
+    inside = Window.partitionBy("own", "range").orderBy("key")
+    upto = F.sum("size").over(inside.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    tied = F.sum("size").over(inside.rangeBetween(Window.currentRow, Window.currentRow))
+    placed = (counted.withColumn("end", upto).withColumn("size", tied).join(starts, ["own", "range"])
               .select("own", "key", "size", (F.col("range_start") + F.col("end")).alias("end")))
+    left = F.col("rest") - F.col("end") + F.col("size")
+    cut_key = F.col("key") + F.when(2 * left >= F.col("size"), 1).otherwise(0)
     cuts = (placed.join(goals.select("own", "rest"), "own")
             .where((F.col("end") >= F.col("rest")) & (F.col("end") - F.col("size") < F.col("rest")))
-            .groupBy("own").agg(F.min(F.struct("key", (F.col("rest") - F.col("end") + F.col("size")).alias("words"))).alias("cut")))
-    return cut_lineage(goals.join(cuts, "own", "left").select(
-        "source", "source_size", "target", "epochs", F.col("cut.key").alias("cut_key"),
-        F.coalesce("cut.words", F.lit(0)).alias("cut_words")))
+            .groupBy("own").agg(F.min(cut_key).alias("cut_key")))
+    return cut_lineage(goals.join(cuts, "own", "left").select("source", "source_size", "target", "epochs", "cut_key"))
 
 
 def with_taken(docs: DataFrame, cuts: DataFrame, seed: int = 1) -> DataFrame:
     """``docs`` as a struct ``doc`` beside its ``size``, its source's
-    ``source_size`` and ``target``, the whole ``copies`` taken of it, the words
-    ``part`` taken in a last partial copy, and ``taken``, all words taken."""
+    ``source_size`` and ``target``, the ``copies`` taken of it, and ``taken``, the
+    words in them."""
     if cuts.count() <= SMALL_SOURCES:
         cuts = F.broadcast(cuts)
     rows = packed(docs, key=_key(F.col("doc_id"), seed), size=word_count(F.col("text")))
     joined = rows.join(cuts, F.col("doc.source").eqNullSafe(F.col("source")))
     copies = F.col("epochs") + F.when(F.col("key") < F.col("cut_key"), 1).otherwise(0)
-    part = F.when(F.col("key") == F.col("cut_key"), F.least("cut_words", "size")).otherwise(0)
-    return (joined.select("doc", "size", "source_size", "target",
-                          copies.cast("long").alias("copies"), part.cast("long").alias("part"))
-            .withColumn("taken", F.col("copies") * F.col("size") + F.col("part")))
+    return (joined.select("doc", "size", "source_size", "target", copies.cast("long").alias("copies"))
+            .withColumn("taken", F.col("copies") * F.col("size")))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
         seed: int = 1) -> DataFrame:
-    """The mixed corpus: a row for every copy taken, with the columns of ``docs``.
-    The one partial copy of a source holds the document's first words only."""
+    """The mixed corpus: a row for every copy taken, with the columns of ``docs``."""
     taken = with_taken(docs, cut_points(docs, weights, max_epochs, seed), seed).where("taken > 0")
-    words = F.regexp_extract_all(F.col("doc.text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    start = F.array_join(F.slice(words, 1, F.col("part").cast("int")), "")
-    whole = F.array_repeat(F.lit(False), F.col("copies").cast("int"))
-    partial = F.when((F.col("part") > 0) & (F.col("part") < F.col("size")), F.array(F.lit(True))).when(
-        F.col("part") > 0, F.array(F.lit(False))).otherwise(F.array().cast("array<boolean>"))
-    copies = taken.select("doc", "part", F.explode(F.concat(whole, partial)).alias("is_part"))
-    return unpacked(copies, docs.columns, text=F.when(F.col("is_part"), start).otherwise(F.col("doc.text")))
+    copies = taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    return unpacked(copies, docs.columns)
 
 
 def _key(doc_id: Column, seed: int) -> Column:

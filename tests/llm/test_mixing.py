@@ -1,4 +1,4 @@
-"""Targets against resharing step by step, and budgets met to the word."""
+"""Targets against resharing step by step, and budgets met with whole documents."""
 
 from __future__ import annotations
 
@@ -42,16 +42,19 @@ def test_every_budget_is_met(documents, odd_rows, sentences):
     docs = documents(rows)
     taken = with_taken(docs, cut_points(docs)).select("doc.source", "size", "target", "taken").collect()
     assert len(taken) == len(rows)
-    sums, targets = defaultdict(int), {}
+    sums, targets, largest = defaultdict(int), {}, defaultdict(int)
     for r in taken:
-        assert 0 <= r.taken <= 3 * r["size"]
+        assert r.taken in {n * r["size"] for n in range(4)}
+        largest[r.source] = max(largest[r.source], r["size"])
         sums[r.source] += r.taken
         targets[r.source] = r.target
-    assert all(abs(sums[s] - targets[s]) <= 0.5 for s in targets)
+    # The document on which a budget ends is taken if that brings the sum nearer.
+    assert all(abs(sums[s] - targets[s]) <= largest[s] / 2 + 0.5 for s in targets)
     mixed = mix(docs)
     assert mixed.columns == docs.columns
-    words = defaultdict(int)
+    words, whole = defaultdict(int), {(r[0], r[1]) for r in rows}
     for r in mixed.collect():
+        assert (r.doc_id, r.text) in whole
         words[r.source] += len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
     assert words == {s: n for s, n in sums.items() if n}
 
