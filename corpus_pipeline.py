@@ -41,9 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document as piece ids (doc_id, n_pieces, ids, score)."""
-    encoded = segmentation.encode(docs, piece_model())
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score")
+    """Every document as piece ids (doc_id, n_pieces, ids, score), and its second best
+    segmentation in ``others``."""
+    encoded = segmentation.encode(docs, piece_model(), n_best=2)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "others")
 
 
 STAGES = [

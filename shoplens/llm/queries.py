@@ -94,9 +94,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as SentencePiece ids, with its second best segmentation."""
+    """Each document as SentencePiece ids, with its second best segmentation and
+    whether the ids decode to the text again."""
     found = segmentation.encode(_table(spark, data_dir, "documents"), piece_model(), n_best=2)
-    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "others")
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "others", "round_trip")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

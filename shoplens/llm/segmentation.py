@@ -343,8 +343,9 @@ def _encoder(model: str, n_best: int) -> Encoder:
 
 def encode(docs: DataFrame, model: str, n_best: int = 1) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): the best segmentation's ``ids``
-    and ``score``, and the next ``n_best - 1`` in ``others``. ``model`` is the path of
-    a SentencePiece model on the machine that runs this; it is sent to the executors."""
+    and ``score``, the next ``n_best - 1`` in ``others``, and ``round_trip``, whether the
+    ids decode to exactly the text. ``model`` is the path of a SentencePiece model on
+    the machine that runs this; it is sent to the executors."""
     spark = docs.sparkSession
     ship_package(spark)
     spark.sparkContext.addFile(model)
@@ -357,13 +358,17 @@ def encode(docs: DataFrame, model: str, n_best: int = 1) -> DataFrame:
             for block in text_blocks(batch.column("text")):
                 ids, sizes, scores, others = encoder.encode(block)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
+                ends, data = np.cumsum(sizes), block.data.tobytes()
+                same = [decode_ids(ids[b - n: b].tolist(), encoder.pieces.texts).encode() == data[start:end]
+                        for b, n, start, end in zip(ends, sizes, block.offsets[:-1], block.offsets[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first_row, block.rows), lists, pa.array(scores),
-                     pa.array([[{"score": s, "ids": i} for s, i in x] for x in others], other)],
-                    ["doc_id", "ids", "score", "others"])
+                     pa.array([[{"score": s, "ids": i} for s, i in x] for x in others], other), pa.array(same, pa.bool_())],
+                    ["doc_id", "ids", "score", "others", "round_trip"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, ids array<int>, score double, others array<struct<score:double,ids:array<int>>>")
+        read, "doc_id long, ids array<int>, score double, others array<struct<score:double,ids:array<int>>>, "
+        "round_trip boolean")
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:

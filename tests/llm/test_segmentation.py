@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from shoplens.llm import segmentation
+from shoplens.llm import queries, segmentation
 from shoplens.llm.textbatch import text_blocks
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -58,5 +58,11 @@ def test_round_trip(documents, odd_rows):
         assert r.others[0].score <= r.score and r.others[0].ids != r.ids
 
 
+def test_query_decodes_every_text(spark, documents, odd_rows, tmp_path):
+    documents(odd_rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_pieces(spark, str(tmp_path)).collect()
+    assert len(found) == len(odd_rows) and all(r.round_trip for r in found)
+
+
 def test_empty_table(documents):
     assert segmentation.encode(documents([]), MODEL).count() == 0
