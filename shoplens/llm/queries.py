@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (disclosure, exact_dedup, language, main_text, mixing, quality_classifier, quality_rules,
-                          segmentation, simhash, url_filter)
+                          segmentation, simhash, token_alignment, url_filter)
 from shoplens.llm.sampling import held_out
 
 # Which hosts and paths are decided by hand; the longest rule that fits wins.
@@ -29,9 +29,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model() -> str:
-    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    """The SentencePiece model that the corpus is encoded with."""
+    return _tokenizer("piece_bpe_32k.model")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +116,8 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     trusted = _table(spark, data_dir, "labels").where("quality = 1")
     return quality_rules.judge(docs, quality_rules.fit_ratio(docs, trusted))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens align with its SentencePiece tokens."""
+    return token_alignment.align_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), piece_model())
