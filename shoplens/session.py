@@ -7,6 +7,8 @@ the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; a cluster may add to them but should keep these.
@@ -33,23 +35,25 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the cluster, or None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value.rstrip("/")
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables that all machines share: the session's
+    ``spark.checkpoint.dir``. A session on a single machine without that setting gets a
+    temporary folder; on a cluster, jobs stop, as no machine could read the others' files."""
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        value = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
+        spark.sparkContext.setCheckpointDir(value)
+    return value.rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint so a lost executor does not
-    recompute a long plan; a no-op when no checkpoint folder is configured."""
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not root:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    """Materialise ``df`` with a reliable checkpoint, so that a lost executor does not
+    recompute a long plan and several uses of ``df`` compute it once."""
+    root = checkpoint_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
@@ -65,7 +69,6 @@ def ship_package(spark: SparkSession) -> None:
     it with ``addPyFile``; Spark distributes it to every executor."""
     import os
     import shutil
-    import tempfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
