@@ -8,7 +8,6 @@ the cluster's shared folder, so a lost executor costs no finished stage.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the last one's result."""
-    root = checkpoint_root(spark) or tempfile.mkdtemp(prefix="corpus-")
-    folder = f"{root}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
