@@ -7,13 +7,16 @@ Every function takes (spark, data_dir) and reads ``documents``, ``labels`` or
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (disclosure, exact_dedup, language, main_text, mixing, quality_classifier, quality_rules,
-                          segmentation, simhash, token_alignment, url_filter)
+from shoplens.llm import (disclosure, exact_dedup, language, main_text, mixing, phrases, quality_classifier,
+                          quality_rules, segmentation, simhash, token_alignment, url_filter, warc)
 from shoplens.llm.sampling import held_out
+from shoplens.session import checkpoint_root
 
 # Which hosts and paths are decided by hand; the longest rule that fits wins.
 URL_RULES = (
@@ -121,3 +124,21 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level BPE tokens align with its SentencePiece tokens."""
     return token_alignment.align_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), piece_model())
+
+
+def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records found in new WARC archives of all pages, which stay in the shared folder."""
+    folder = f"{checkpoint_root(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, data_dir, "pages"), folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+
+    def page_id(column: str) -> Column:
+        return F.expr(f"try_cast(substr({column}, {len(warc.PAGE_ID) + 1}) as long)")
+
+    found = warc.read_archives(spark, folder, payloads=False).where("error IS NULL")
+    return found.select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        page_id("refers_to").alias("refers_to"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
