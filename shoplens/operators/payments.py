@@ -14,10 +14,10 @@ seconds before to ``upper`` seconds after it, both bounds included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequence import ordinal, sessionize
+from shoplens.operators.sequence import ordinal
 
 MATCHED, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT = "matched", "unmatched_payment", "unmatched_receipt"
 RESULT_COLUMNS = ["status", "tx_id", "pay_seq", "receipt_seq", "order_id", "pay_ts",
@@ -60,70 +60,61 @@ def interval_join(payments: DataFrame, receipts: DataFrame, lower: int = 3,
 
 
 def _events(payments: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Both sides as one stream of (tx_id, ts, seq, is_pay, row) events."""
-    pay_row = F.struct(F.col("seq").alias("seq"), F.unix_seconds("ts").alias("t"),
-                       F.col("order_id").alias("order_id"),
-                       F.lit(None).cast("string").alias("pay_channel"))
-    rec_row = F.struct(F.col("seq").alias("seq"), F.unix_seconds("ts").alias("t"),
-                       F.lit(None).cast("long").alias("order_id"),
-                       F.col("pay_channel").alias("pay_channel"))
-    return (payments.select("tx_id", "ts", "seq", F.lit(True).alias("_pay"), pay_row.alias("_row"))
-            .unionByName(receipts.select("tx_id", "ts", "seq", F.lit(False).alias("_pay"),
-                                         rec_row.alias("_row"))))
-
-
-def _pair(p: Column, r: Column) -> Column:
-    return F.struct(p.alias("p"), r.alias("r"))
-
-
-def _fold_session(rows: Column, lower: int | None, upper: int | None) -> Column:
-    """Walks a session's events (sorted by ts, seq) and returns an array of
-    (p, r) pairs where one side may be null for an unmatched row."""
-    row_type = "struct<seq:bigint,t:bigint,order_id:bigint,pay_channel:string>"
-    zero = F.struct(F.array().cast(f"array<{row_type}>").alias("wp"),
-                    F.array().cast(f"array<{row_type}>").alias("wr"),
-                    F.array().cast(f"array<struct<p:{row_type},r:{row_type}>>").alias("out"))
-
-    def step(acc: Column, e: Column) -> Column:
-        x = e["_row"]
-        fits_r = ((lambda r: r["t"] >= x["t"] - lower) if lower is not None
-                  else (lambda r: F.lit(True)))
-        fits_p = ((lambda p: x["t"] <= p["t"] + upper) if upper is not None
-                  else (lambda p: F.lit(True)))
-        r_hit = F.try_element_at(F.filter(acc["wr"], fits_r), F.lit(1))
-        p_hit = F.try_element_at(F.filter(acc["wp"], fits_p), F.lit(1))
-        is_pay = e["_pay"]
-        hit = F.when(is_pay, r_hit).otherwise(p_hit)
-        matched = hit.isNotNull()
-        out = F.when(matched, F.concat(acc["out"], F.array(
-            F.when(is_pay, _pair(x, hit)).otherwise(_pair(hit, x))))).otherwise(acc["out"])
-        wp = (F.when(is_pay & ~matched, F.concat(acc["wp"], F.array(x)))
-              .when(~is_pay & matched, F.filter(acc["wp"], lambda p: p["seq"] != hit["seq"]))
-              .otherwise(acc["wp"]))
-        wr = (F.when(~is_pay & ~matched, F.concat(acc["wr"], F.array(x)))
-              .when(is_pay & matched, F.filter(acc["wr"], lambda r: r["seq"] != hit["seq"]))
-              .otherwise(acc["wr"]))
-        return F.struct(wp.alias("wp"), wr.alias("wr"), out.alias("out"))
-
-    def finish(acc: Column) -> Column:
-        none = F.lit(None).cast(row_type)
-        return F.concat(acc["out"],
-                        F.transform(acc["wp"], lambda p: _pair(p, none)),
-                        F.transform(acc["wr"], lambda r: _pair(none, r)))
-
-    return F.aggregate(rows, zero, step, finish)
-
-
-def _result(pairs: DataFrame) -> DataFrame:
-    """(tx_id, _pr: pair) rows to the reconciliation columns."""
-    p, r = F.col("_pr.p"), F.col("_pr.r")
-    status = (F.when(p.isNotNull() & r.isNotNull(), F.lit(MATCHED))
-              .when(p.isNotNull(), F.lit(UNMATCHED_PAYMENT)).otherwise(F.lit(UNMATCHED_RECEIPT)))
-    return pairs.select(status.alias("status"), "tx_id", p["seq"].alias("pay_seq"),
-                        r["seq"].alias("receipt_seq"), p["order_id"].alias("order_id"),
-                        F.timestamp_seconds(p["t"]).alias("pay_ts"),
-                        F.timestamp_seconds(r["t"]).alias("receipt_ts"),
-                        r["pay_channel"].alias("pay_channel"))
+    """Both sides' rows in one table, with their time in seconds."""
+    def side(rows: DataFrame, is_pay: bool, order_id: Column, channel: Column) -> DataFrame:
+        return rows.select("tx_id", F.unix_seconds("ts").alias("_sec"), "seq", F.lit(is_pay).alias("_pay"),
+                           order_id.alias("order_id"), channel.alias("pay_channel"))
+
+    return side(payments, True, F.col("order_id"), F.lit(None).cast("string")).unionByName(
+        side(receipts, False, F.lit(None).cast("long"), F.col("pay_channel")))
+
+
+def _receipts_by_second(events: DataFrame, lower: int, upper: int) -> DataFrame:
+    """One row per tx_id and second: its payments ``n``, the number of receipts ``before``
+    it, and the receipts that fit its payments, numbered from ``first`` to before ``end``
+    in the order of the tx_id's receipts."""
+    seconds = events.groupBy("tx_id", "_sec").agg(F.count_if("_pay").alias("n"), F.count_if(~F.col("_pay")).alias("_r"))
+    in_time = Window.partitionBy("tx_id").orderBy("_sec")
+
+    def upto(shift: int) -> Column:
+        return F.coalesce(F.sum("_r").over(in_time.rangeBetween(Window.unboundedPreceding, shift)), F.lit(0))
+
+    return seconds.select("tx_id", "_sec", "n", upto(-1).alias("before"), (upto(-lower - 1) + 1).alias("first"),
+                          (upto(upper) + 1).alias("end"))
+
+
+def _with_next_receipt(seconds: DataFrame) -> DataFrame:
+    """Adds ``next``: the first receipt that a second's payments may take.
+
+    Payments take receipts in turn. If ``c`` is the next free receipt before a second, it
+    is ``min(max(c, first) + n, end)`` after it. Such steps combine into one step of the
+    form ``min(max(c + n, low), high)``, so every hour of a tx_id is first reduced to one
+    step; the steps of the earlier hours give the receipt an hour starts with, and its
+    seconds follow from there. No task holds more than an hour of seconds of one tx_id,
+    however many rows they have."""
+    second = F.struct("_sec", "n", "before", "first", "end")
+    hours = (seconds.groupBy("tx_id", F.floor(F.col("_sec") / 3600).alias("_hour"))
+             .agg(F.sort_array(F.collect_list(second)).alias("_seconds")))
+
+    def combined(step: Column, s: Column) -> Column:
+        low = s["first"] + s["n"]
+        return F.struct((step["n"] + s["n"]).alias("n"), F.greatest(step["low"] + s["n"], low).alias("low"),
+                        F.least(F.greatest(step["high"] + s["n"], low), s["end"]).alias("high"))
+
+    unchanged = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("low"), F.lit(1 << 60).alias("high"))
+    earlier = Window.partitionBy("tx_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    steps = F.collect_list(F.aggregate("_seconds", unchanged, combined)).over(earlier)
+    hours = hours.withColumn("_steps", steps).withColumn("_start", F.aggregate(
+        "_steps", F.lit(1).cast("long"), lambda c, step: F.least(F.greatest(c + step["n"], step["low"]), step["high"])))
+
+    def taken(state: Column, s: Column) -> Column:
+        from_here = F.greatest(state["free"], s["first"])
+        found = F.struct(s["_sec"].alias("_sec"), s["before"].alias("before"), s["end"].alias("end"), from_here.alias("next"))
+        return F.struct(F.least(from_here + s["n"], s["end"]).alias("free"), F.concat(state["found"], F.array(found)).alias("found"))
+
+    none = F.array().cast("array<struct<_sec:bigint,before:bigint,end:bigint,next:bigint>>")
+    found = F.aggregate("_seconds", F.struct(F.col("_start").alias("free"), none.alias("found")), taken, lambda state: state["found"])
+    return hours.select("tx_id", F.inline(found))
 
 
 def reconcile(payments: DataFrame, receipts: DataFrame, lower: int = 3,
@@ -131,19 +122,24 @@ def reconcile(payments: DataFrame, receipts: DataFrame, lower: int = 3,
     """One row per matched pair and per unmatched payment or receipt, with
     ``status``; every payment and receipt appears exactly once.
 
-    A waiting row can only be taken by a row at most ``max(lower, upper)``
-    seconds later, so a tx_id's events split into independent sessions at
-    longer gaps (``sessionize``). Each session is folded with a higher-order
-    ``aggregate`` that keeps the waiting rows of both sides in arrival order.
+    As both bounds move on with time, the walk gives each payment the first receipt that
+    is still free and fits it. Receipts are numbered per tx_id, and which numbers are free
+    at which second is found from counts per second (``_with_next_receipt``), so a tx_id
+    with very many rows is spread over tasks by the second.
     """
     events = _events(payments, receipts)
-    sessions = sessionize(events, ["tx_id"], max(lower, upper), out_col="_session")
-    grouped = sessions.groupBy("tx_id", "_session").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_row.t").alias("t"), "seq", "_pay", "_row")))
-        .alias("_rows"))
-    pairs = grouped.select("tx_id", F.explode(_fold_session(F.col("_rows"), lower, upper))
-                           .alias("_pr"))
-    return _result(pairs).select(*RESULT_COLUMNS)
+    seconds = _with_next_receipt(_receipts_by_second(events, lower, upper))
+    turn = F.row_number().over(Window.partitionBy("tx_id", "_sec", "_pay").orderBy("seq"))
+    numbered = events.join(seconds, ["tx_id", "_sec"]).withColumn("_turn", turn)
+    choice = F.col("next") + F.col("_turn") - 1
+    receipt = F.when(~F.col("_pay"), F.col("before") + F.col("_turn")).when(choice < F.col("end"), choice)
+    row = F.struct("seq", F.timestamp_seconds("_sec").alias("ts"), "order_id", "pay_channel")
+    pairs = (numbered.withColumn("_receipt", receipt)
+             .groupBy("tx_id", "_receipt", F.when(F.col("_receipt").isNull(), F.col("seq")).alias("_alone"))
+             .agg(F.max(F.when(F.col("_pay"), row)).alias("p"), F.max(F.when(~F.col("_pay"), row)).alias("r")))
+    status = (F.when(F.col("p").isNull(), UNMATCHED_RECEIPT).when(F.col("r").isNull(), UNMATCHED_PAYMENT).otherwise(MATCHED))
+    return pairs.select(status.alias("status"), "tx_id", F.col("p.seq").alias("pay_seq"), F.col("r.seq").alias("receipt_seq"),
+                        "p.order_id", F.col("p.ts").alias("pay_ts"), F.col("r.ts").alias("receipt_ts"), "r.pay_channel")
 
 
 def reconcile_by_id(payments: DataFrame, receipts: DataFrame) -> DataFrame:

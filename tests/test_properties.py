@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import logins as login_patterns
+from shoplens.operators.payments import reconcile
 from shoplens.operators.sequence import max_before, ordinal, sessionize, with_previous
 from shoplens.operators.windows import sliding_count
 from shoplens.plans import behaviors, feeds, items, logins, marketing, orders, pages, traffic
@@ -58,6 +59,27 @@ def test_long_attacks_match_walk(spark, within, min_failures):
     assert got == Counter(brute.failure_bursts(rows, within, min_failures))
 
 
+@pytest.mark.parametrize("lower, upper, gap", [(3, 5, 1), (0, 2, 0), (5, 0, 3)])
+def test_busy_transaction_matches_walk(spark, lower, upper, gap):
+    """Made-up rows: one transaction id busy for hours, several rows a second, others
+    with pauses, and rows on both sides of every hour."""
+    rng, pays, receipts = random.Random(gap), [], []
+    for tx, n in [("busy", 3000), ("other", 300), ("few", 3)]:
+        t = 3590
+        for _ in range(n):
+            t += rng.choice([0, 0, 0, 1, 2, 4, 9]) * gap + rng.randrange(2)
+            seq = len(pays) + len(receipts)
+            if rng.random() < 0.5:
+                pays.append((seq, tx, seq, t))
+            else:
+                receipts.append((seq, tx, "card", t))
+    p = spark.createDataFrame(pays, "seq long, tx_id string, order_id long, t long").withColumn("ts", F.timestamp_seconds("t"))
+    r = spark.createDataFrame(receipts, "seq long, tx_id string, pay_channel string, t long").withColumn("ts", F.timestamp_seconds("t"))
+    got = Counter((x.status, x.tx_id, x.pay_seq, x.receipt_seq, x.order_id, secs(x.pay_ts), secs(x.receipt_ts), x.pay_channel)
+                  for x in reconcile(p, r, lower, upper).collect())
+    assert got == Counter(brute.reconcile(pays, receipts, lower, upper))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_reconcile_matches_walk(spark, test_data_dir, scale):
     data_dir = sf_dir(test_data_dir, scale)
