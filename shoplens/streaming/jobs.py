@@ -44,9 +44,8 @@ class Place:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
 
-def _timestamp(value) -> Column:
-    return F.lit(value).cast("timestamp") if value is not None else \
-        F.lit(None).cast("timestamp")
+def _timestamp(millis: int | None) -> Column:
+    return F.timestamp_millis(F.lit(millis).cast("long"))
 
 
 def start_ingest(stream: DataFrame, accept: Callable[[DataFrame], DataFrame],
@@ -156,33 +155,6 @@ def read_late(spark: SparkSession, place: Place) -> DataFrame:
     return read_table(spark, place.table("late")).drop("batch_id")
 
 
-def start_distinct_per_window(stream: DataFrame, prepare: Prepare, value_col: str,
-                              size: str, allowed_ms: int, place: Place) -> StreamingQuery:
-    """Keep the distinct (window, value) pairs of counted rows, per tumbling
-    window; the distinct count per window is read off them."""
-    slide_ms, _ = window_steps(size, None)
-    clock = EventClock(place.table("clock"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid, counted = prepare(batch)
-        valid = valid.persist()
-        previous = clock.before(spark, batch_id)
-        lo, hi = open_window_range(F.col("ts"), _timestamp(previous), slide_ms, 1, allowed_ms)
-        pairs = (counted.where(lo <= hi)
-                 .select(window_end(lo, slide_ms).alias("window_end"), value_col).distinct())
-        write_batch(pairs, place.table("pairs"), batch_id)
-        clock.advance(valid, batch_id, previous)
-        valid.unpersist()
-
-    return run_batches(stream, handle, place.state("distinct"), place.every, place.table("seen"))
-
-
-def read_distinct_counts(spark: SparkSession, place: Place, out_col: str) -> DataFrame:
-    pairs = read_table(spark, place.table("pairs")).drop("batch_id").distinct()
-    return pairs.groupBy("window_end").agg(F.count(F.lit(1)).alias(out_col))
-
-
 def start_first_per_window(stream: DataFrame, prepare: Prepare, key_col: str, size: str,
                            allowed_ms: int, place: Place) -> StreamingQuery:
     """Keep, per tumbling window and ``key_col`` value, its first counted row in
@@ -279,9 +251,8 @@ def start_released_patterns(stream: DataFrame, valid_rows: Callable[[DataFrame],
         settled_from = _timestamp(previous) - delay
         on_time = rows if previous is None else rows.where(F.col("ts") > settled_from)
         write_batch(on_time, place.table("rows"), batch_id)
-        newest = rows.agg(F.max("ts")).first()[0]
-        latest_ts = max(t for t in (previous, newest) if t is not None) \
-            if (previous or newest) else None
+        newest = rows.agg(F.max(F.unix_millis("ts"))).first()[0]
+        latest_ts = max((t for t in (previous, newest) if t is not None), default=None)
         if latest_ts is not None:
             settled_to = _timestamp(latest_ts) - delay
             window = read_table(spark, place.table("rows"), upto=batch_id).drop("batch_id") \

@@ -69,35 +69,36 @@ def latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class EventClock:
-    """The largest event time seen by the batches of a stream, per batch."""
+    """The largest event time seen by the batches of a stream, per batch, in epoch
+    milliseconds: a number means the same instant in every time zone."""
 
     def __init__(self, table: str):
         self.table = table
 
-    def before(self, spark: SparkSession, batch_id: int):
+    def before(self, spark: SparkSession, batch_id: int) -> int | None:
         """Largest event time of all batches before ``batch_id`` (None at first).
 
         Each batch records the running maximum, so only the previous batch's
         row is read; all earlier rows are read only if that one is missing."""
         if batch_id == 0:
             return None
-        schema = T.StructType([T.StructField("max_ts", T.TimestampType())])
+        schema = T.StructType([T.StructField("max_ms", T.LongType())])
         try:
             rows = spark.read.schema(schema).parquet(
                 f"{self.table}/{BATCH_COL}={batch_id - 1}")
-            return rows.agg(F.max("max_ts")).first()[0]
+            return rows.agg(F.max("max_ms")).first()[0]
         except AnalysisException as error:
             if not missing(error):
                 raise
             rows = read_table(spark, self.table, schema, upto=batch_id - 1)
-            return rows.agg(F.max("max_ts")).first()[0]
+            return rows.agg(F.max("max_ms")).first()[0]
 
-    def advance(self, batch: DataFrame, batch_id: int, previous) -> None:
+    def advance(self, batch: DataFrame, batch_id: int, previous: int | None) -> None:
         """Record the clock after ``batch_id``: the larger of ``previous`` and the
         batch's own largest ``ts``."""
-        current = batch.agg(F.max("ts").alias("max_ts"))
+        current = batch.agg(F.max(F.unix_millis("ts")).alias("max_ms"))
         if previous is not None:
-            current = current.select(F.greatest("max_ts", F.lit(previous)).alias("max_ts"))
+            current = current.select(F.greatest("max_ms", F.lit(previous).cast("long")).alias("max_ms"))
         write_batch(current, self.table, batch_id)
 
 
@@ -126,6 +127,11 @@ def unseen(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     return rows.join(seen.select("seq"), "seq", "left_anti")
 
 
+def trigger(every: str | None) -> dict[str, object]:
+    """When a query looks for new rows: at an interval, or once for all that is there."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                 every: str | None = None, seen: str | None = None) -> StreamingQuery:
     """Start ``stream`` with ``handler`` called once per micro-batch.
@@ -142,6 +148,5 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
         handler(fresh.select(batch.columns), batch_id)
         fresh.unpersist()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+            .trigger(**trigger(every)).start())

@@ -24,12 +24,13 @@ from shoplens.functions.time import window_label
 from shoplens.operators import clicks, logins
 from shoplens.plans.feeds import (AD_CLICK_COLUMNS, BEHAVIOR_COLUMNS, LOGIN_COLUMNS,
                                   MARKETING_COLUMNS, PAGE_VIEW)
-from shoplens.streaming import jobs, stateful
+from shoplens.streaming import closed_windows, jobs, stateful
 from shoplens.sources.text import BATCH_LINES, feed_rows, number_lines
 from shoplens.streaming.jobs import Place
 from shoplens.streaming.microbatch import run_batches, write_batch
 
 ONE_MS = 1
+DELAY = "1 millisecond"
 WEB_LOG_ALLOWED_MS = 1000 + 60_000
 
 
@@ -124,23 +125,28 @@ def read_running_visitors(spark: SparkSession, place: Place) -> DataFrame:
     return jobs.read_running_totals(spark, place, "slot")
 
 
+def _live_views(stream: DataFrame) -> DataFrame:
+    return V.valid(stream.where(F.col("behavior") == PAGE_VIEW), V.BEHAVIOR_RULE, ["seq", "user_id", "ts"])
+
+
 def start_page_views(stream: DataFrame, place: Place) -> StreamingQuery:
-    return jobs.start_window_counts(
-        stream, _views, [], "1 hour", None, ONE_MS, place)
+    """Page views per hour, each hour written once, when the watermark has passed it."""
+    counts = closed_windows.count_rows(_live_views(stream), "1 hour", DELAY, "pv")
+    return closed_windows.start_closed(counts, place, "page_views")
 
 
 def read_page_views(spark: SparkSession, place: Place) -> DataFrame:
-    return jobs.read_window_counts(spark, place, []).select(
-        "window_end", F.col("cnt").alias("pv"))
+    return closed_windows.read_closed(spark, place, "page_views", "pv")
 
 
 def start_unique_visitors(stream: DataFrame, place: Place) -> StreamingQuery:
-    return jobs.start_distinct_per_window(
-        stream, _views, "user_id", "1 hour", ONE_MS, place)
+    """Distinct viewing users per hour, written like the page views."""
+    counts = closed_windows.count_distinct(_live_views(stream), "user_id", "1 hour", DELAY, "uv")
+    return closed_windows.start_closed(counts, place, "unique_visitors")
 
 
 def read_unique_visitors(spark: SparkSession, place: Place) -> DataFrame:
-    return jobs.read_distinct_counts(spark, place, "uv")
+    return closed_windows.read_closed(spark, place, "unique_visitors", "uv")
 
 
 def start_marketing_by_channel(stream: DataFrame, place: Place) -> StreamingQuery:
@@ -181,7 +187,7 @@ def start_tx_interval_join(orders: DataFrame, receipts: DataFrame, place: Place,
                            lower: int = 3, upper: int = 5) -> StreamingQuery:
     pays = payments(V.valid(orders, V.ORDER_RULE, ["seq", "order_id", "tx_id", "ts"]))
     recs = V.valid(receipts, V.RECEIPT_RULE, ["seq", "tx_id", "pay_channel", "ts"])
-    return jobs.start_interval_join(pays, recs, lower, upper, "1 millisecond", place)
+    return jobs.start_interval_join(pays, recs, lower, upper, DELAY, place)
 
 
 def read_tx_interval_join(spark: SparkSession, place: Place) -> DataFrame:
@@ -201,7 +207,8 @@ def start_order_status(orders: DataFrame, place: Place, grace_s: int = 60) -> St
 
 
 def read_order_status(spark: SparkSession, place: Place) -> DataFrame:
-    """The latest status revision of every order."""
+    """The latest status revision of every order. An order whose pay comes after the
+    grace has been forgotten by then, so it also has a row 'paid_without_order'."""
     revisions = jobs.read_appended(spark, place, "status").drop("batch_id")
     newest = F.max("revision").over(Window.partitionBy("order_id"))
     return (revisions.withColumn("_newest", newest).where(F.col("revision") == F.col("_newest"))

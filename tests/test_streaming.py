@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -108,15 +109,61 @@ def test_window_counts_drop_only_closed_windows(spark):
     place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
     feed.drop([(1, 7, 100, 3, "pv", 3600 + 10)])        # window ending 7200
     feed.drop([(2, 7, 100, 3, "pv", 7200 + 5)])         # closes 7200's window
+    feed.drop([(6, 7, 100, 3, "cart", 7200 + 5)])       # Spark counts for one more batch
     feed.drop([(3, 7, 100, 3, "pv", 3600 + 20),         # late: its window closed
                (4, 7, 100, 3, "pv", 7200 + 6)])
+    feed.drop([(5, 7, 100, 3, "pv", 20_000)])           # closes 10800's window
     run(S.start_page_views(feed.stream(spark), place))
     got = {secs(r.window_end): r.pv for r in S.read_page_views(spark, place).collect()}
     assert got == {7200: 1, 10800: 2}
-    late = spark.read.parquet(place.table("late")).collect()
+    ranking = Place(os.path.join(root, "ranking"), os.path.join(root, "ranking-checkpoint"))
+    run(S.start_hot_items(feed.stream(spark), ranking))
+    late = spark.read.parquet(ranking.table("late")).collect()
     assert [r.seq for r in late] == [3]
 
 
+def test_traffic_streams_restart_and_forget_closed_hours(spark):
+    """Rows behind the watermark count while their hour is open, replays and returning
+    users once, also across a restart; closed hours leave the state."""
+    root = tempfile.mkdtemp(prefix="traffic-")
+    feed = Feed(root, "behavior_log")
+    pages, users = (Place(os.path.join(root, n), os.path.join(root, f"{n}-checkpoint")) for n in ("pages", "users"))
+    feed.drop([(1, 7, 100, 3, "pv", 3600 + 900), (2, 8, 100, 3, "pv", 3600 + 901), (3, 9, 100, 3, "cart", 3600 + 902)])
+    run(S.start_page_views(feed.stream(spark), pages))
+    run(S.start_unique_visitors(feed.stream(spark), users))
+    feed.drop([(4, 7, 101, 3, "pv", 3600 + 5), (2, 8, 100, 3, "pv", 3600 + 901), (5, None, 1, 1, "pv", 3700)])
+    feed.drop([(6, 7, 100, 3, "pv", 9_000)])
+    feed.drop([(7, 7, 100, 3, "pv", 90_000)])
+    for place, start, read, expected in [
+            (pages, S.start_page_views, S.read_page_views, {7200: 3, 10800: 1}),
+            (users, S.start_unique_visitors, S.read_unique_visitors, {7200: 2, 10800: 1})]:
+        query = start(feed.stream(spark), place)
+        run(query)
+        assert {secs(r[0]): r[1] for r in read(spark, place).collect()} == expected
+        assert all(op.numRowsTotal == 1 for op in query.lastProgress.stateOperators)
+
+
+def test_clock_keeps_time_through_a_summer_time_change(spark, monkeypatch):
+    """The hour that local clocks in Berlin repeat: 2017-10-29 00:30 UTC and an hour on."""
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        root = tempfile.mkdtemp(prefix="clock-")
+        feed = Feed(root, "behavior_log")
+        place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+        half_past = 1509237000
+        feed.drop([(1, 7, 100, 3, "pv", half_past)])
+        feed.drop([(2, 7, 100, 3, "pv", half_past + 10)])
+        run(S.start_hot_items(feed.stream(spark), place))
+        counts = spark.read.parquet(place.table("counts"))
+        latest_window = counts.groupBy(F.unix_seconds("window_end").alias("t")).agg(F.sum("cnt").alias("n")).collect()
+        assert {r.t: r.n for r in latest_window} == {half_past + 300 * i: 2 for i in range(1, 13)}
+        assert spark.read.parquet(place.table("late")).count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_interval_join_stream_pairs(spark):
     root = tempfile.mkdtemp(prefix="join-")
     orders, receipts = Feed(root, "order_events"), Feed(root, "receipt_events")
