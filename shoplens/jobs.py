@@ -21,7 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import ads, behaviors, feeds, insights, items, logins, marketing, orders, pages, traffic
+from shoplens.plans import ads, behaviors, feeds, insights, items, logins, marketing, orders, pages, reports, traffic
 from shoplens.plans.landing import FEEDS, land_feeds, land_lines
 from shoplens.session import build_session
 from shoplens.sources.sinks import append_new, write_outputs, write_table, write_topic
@@ -32,7 +32,8 @@ JOBS = {
         items.item_view_counts, items.hot_items, items.hot_items_report, items.hot_items_sql,
         items.hot_items_from_view,
         behaviors.behavior_ingest, behaviors.behavior_rejects, behaviors.behavior_topic_export,
-        traffic.page_views_hourly, traffic.page_views_hourly_salted,
+        reports.shop_daily_report, reports.feed_quality_report, reports.site_visits, reports.ad_attribution,
+        traffic.page_views_hourly, traffic.page_views_hourly_salted, traffic.visitors_by_period,
         traffic.unique_visitors_hourly,
         traffic.approx_unique_visitors_hourly, traffic.visitor_slots,
         traffic.bitmap_visitors_hourly, traffic.running_visitors, traffic.traffic_hourly_summary,
@@ -68,7 +69,8 @@ def parameters(job: Callable, settings: list[str]) -> dict[str, object]:
         name, _, value = setting.partition("=")
         if name not in known:
             raise ValueError(f"no parameter {name!r}; this job has: {', '.join(known) or 'none'}")
-        found[name] = int(value) if isinstance(known[name], int) else value
+        kind = type(known[name])
+        found[name] = kind(value) if kind in (int, float) else value
     return found
 
 

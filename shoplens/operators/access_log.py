@@ -9,7 +9,7 @@ layout, is set aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import log_time
@@ -25,6 +25,12 @@ def _fields(lines: DataFrame, tz: str) -> DataFrame:
                         log_time(F.get(parts, 3), tz).alias("_ts"), parts.alias("_f"))
 
 
+def line_time(line: Column, tz: str = "UTC") -> Column:
+    """The time of a well-formed line, null for one that is set aside."""
+    parts = F.split(line, " ", -1)
+    return F.when(F.size(parts) >= MIN_FIELDS, log_time(F.get(parts, 3), tz))
+
+
 def parse_access_log(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """(seq, ip, user_id, ts, method, url) for every well-formed line; fields
     are kept exactly as written."""

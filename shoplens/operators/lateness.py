@@ -20,10 +20,11 @@ from shoplens.operators.sequence import max_before
 from shoplens.operators.windows import window_steps
 
 
-def with_max_earlier(rows: DataFrame, out_col: str = "max_earlier_ts",
-                     rows_per_chunk: int = 1_000_000) -> DataFrame:
-    """Adds the largest ``ts`` among rows with a smaller seq."""
-    return max_before(rows, "ts", out_col, rows_per_chunk=rows_per_chunk)
+def with_max_earlier(rows: DataFrame, out_col: str = "max_earlier_ts", rows_per_chunk: int = 1_000_000,
+                     feed: DataFrame | None = None) -> DataFrame:
+    """Adds the largest ``ts`` among rows with a smaller seq. ``feed`` is the raw feed
+    that ``rows`` come from, if they have yet to be parsed."""
+    return max_before(rows, "ts", out_col, rows_per_chunk=rows_per_chunk, ranges_of=feed)
 
 
 def first_counted_window(ts: Column, max_earlier: Column, slide_ms: int, per_row: int,

@@ -40,44 +40,41 @@ def ordinal(df: DataFrame, group_cols: Sequence[str], coarse_col: str, fine_col:
             .where(~F.col("_ord_carry")).drop("_ord_carry", "_ord_w"))
 
 
-def seq_chunks(df: DataFrame, rows_per_chunk: int = 1_000_000, max_chunks: int = 1 << 16,
-               seq_col: str = "seq") -> tuple[Column, int]:
-    """(chunk column, number of chunks): equal-width seq ranges between the
-    smallest and largest seq of ``df``, about ``rows_per_chunk`` rows each but
-    at least two per core and at most ``max_chunks``. Found with one small
-    aggregate."""
+def seq_chunks(df: DataFrame, rows_per_chunk: int = 1_000_000, seq_col: str = "seq") -> Column:
+    """The range of seq that a row lies in: ranges of equal width between the smallest
+    and largest seq of ``df``, about ``rows_per_chunk`` rows each but at least two per
+    core. Found with one small aggregate."""
     bounds = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"),
                     F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
     if lo is None:
-        return F.lit(0).cast("long"), 1
+        return F.lit(0).cast("long")
     at_least = 2 * df.sparkSession.sparkContext.defaultParallelism
-    chunks = int(min(max_chunks, max(at_least, -(-n // rows_per_chunk))))
-    width = max(1, (hi - lo) // chunks + 1)
-    return F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width)).cast("long"), chunks
+    width = max(1, (hi - lo) // max(at_least, -(-n // rows_per_chunk)) + 1)
+    return F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
 
-def max_before(df: DataFrame, value_col: str, out_col: str, seq_col: str = "seq",
-               rows_per_chunk: int = 1_000_000, max_chunks: int = 1 << 16) -> DataFrame:
-    """Adds ``out_col``: the largest ``value_col`` among rows with a smaller
-    ``seq`` (null for the first row), over the whole table.
+def max_before(df: DataFrame, value_col: str, out_col: str, seq_col: str = "seq", rows_per_chunk: int = 1_000_000,
+               keys: Sequence[str] = (), ranges_of: DataFrame | None = None) -> DataFrame:
+    """Adds ``out_col``: the largest ``value_col`` among rows with a smaller ``seq`` and the
+    same ``keys`` (null for the first row).
 
     The table is cut into ranges of seq of about ``rows_per_chunk`` rows. Inside
     a range a running maximum gives the prefix; each range also takes the
-    maximum of all earlier ranges, computed over one row per range. That table
-    has at most ``max_chunks`` rows, which bounds its broadcast.
+    maximum of all earlier ranges, computed over one row per range and carried in as its
+    first row. The ranges are found from the seqs of ``ranges_of``, which may be the raw
+    feed that ``df`` comes from, so that ``df`` itself is computed once.
     """
-    chunk, _ = seq_chunks(df, rows_per_chunk, max_chunks, seq_col)
-    tagged = df.withColumn("_chunk", chunk)
-    per_chunk = tagged.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select("_chunk", F.max("_chunk_max").over(earlier).alias("_carry_max"))
-    inside = Window.partitionBy("_chunk").orderBy(seq_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = tagged.withColumn("_local_max", F.max(value_col).over(inside))
-    return (local.join(F.broadcast(carried), "_chunk")
-            .withColumn(out_col, F.greatest("_local_max", "_carry_max"))
-            .drop("_chunk", "_local_max", "_carry_max"))
+    group = [*keys, "_chunk"]
+    tagged = df.withColumn("_chunk", seq_chunks(df if ranges_of is None else ranges_of, rows_per_chunk, seq_col))
+    per_chunk = tagged.groupBy(*group).agg(F.max(value_col).alias("_chunk_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(*group, F.max("_chunk_max").over(earlier).alias("_value"), F.lit(True).alias("_carry"))
+    inside = (Window.partitionBy(*group).orderBy(F.col("_carry").desc(), seq_col)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rows = tagged.withColumn("_value", F.col(value_col)).withColumn("_carry", F.lit(False))
+    return (rows.unionByName(carried, allowMissingColumns=True).withColumn(out_col, F.max("_value").over(inside))
+            .where(~F.col("_carry")).drop("_chunk", "_value", "_carry"))
 
 
 def with_lookback(df: DataFrame, ts_col: str, bucket_seconds: int,
@@ -174,7 +171,7 @@ def with_previous(df: DataFrame, key_cols: Sequence[str], value_cols: Sequence[s
     ranges.
     """
     keys, values = list(key_cols), [seq_col] + [c for c in value_cols if c != seq_col]
-    chunk, _ = seq_chunks(df, rows_per_chunk, seq_col=seq_col)
+    chunk = seq_chunks(df, rows_per_chunk, seq_col)
     tagged = df.withColumn("_pchunk", chunk)
     last = (tagged.groupBy(*keys, "_pchunk")
             .agg(F.max_by(F.struct(*values), F.col(seq_col)).alias("_last")))

@@ -57,6 +57,21 @@ def approx_unique_visitors(views: DataFrame, size: str = "1 hour",
         window_end("_w", step).alias("window_end"), "uv")
 
 
+def visitor_sketches(views: DataFrame, precision: int = 14) -> DataFrame:
+    """(hour_start, sketch): one HyperLogLog sketch of the viewing users per hour, of at
+    most about ``2 ** precision`` bytes however many users there are."""
+    return views.groupBy(F.date_trunc("hour", "ts").alias("hour_start")).agg(
+        F.hll_sketch_agg("user_id", precision).alias("sketch"))
+
+
+def merged_visitors(sketches: DataFrame, periods: tuple[str, ...] = ("hour", "day", "week")) -> DataFrame:
+    """(period, period_start, uv): estimated distinct users per period, from the hourly
+    sketches alone. A user of several hours counts once. Weeks start on Monday."""
+    starts = F.array(*[F.struct(F.lit(p).alias("period"), F.date_trunc(p, "hour_start").alias("period_start")) for p in periods])
+    return (sketches.select(F.inline(starts), "sketch").groupBy("period", "period_start")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("uv")))
+
+
 def with_slot(views: DataFrame, seed: int = 23, bits: int = 29) -> DataFrame:
     return views.withColumn("slot", visitor_slot("user_id", seed, bits))
 

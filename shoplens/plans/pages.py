@@ -59,7 +59,8 @@ def url_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with the largest event time of all earlier well-formed lines."""
-    parsed = LT.with_max_earlier(access_log_parse(spark, data_dir))
+    seqs = spark.read.parquet(feed_path(data_dir, "access_log")).select("seq")
+    parsed = LT.with_max_earlier(access_log_parse(spark, data_dir), feed=seqs)
     return requests(parsed)
 
 

@@ -6,11 +6,15 @@ tumbling epoch-aligned hours labelled by their end.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import visitors
 from shoplens.plans import feeds
 from shoplens.plans.items import PAGE_VIEWS_CTE
+from shoplens.session import checkpoint_root
+from shoplens.sources.sinks import write_table
 
 HOUR = "1 hour"
 SLOT_SEED = 23
@@ -42,6 +46,19 @@ def approx_unique_visitors_hourly(spark: SparkSession, data_dir: str,
     return visitors.approx_unique_visitors(_views(spark, data_dir), HOUR, rsd)
 
 
+def store_visitor_sketches(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Write one sketch of its visitors per hour to ``table``."""
+    write_table(visitors.visitor_sketches(_views(spark, data_dir)), table, "errorifexists")
+
+
+def visitors_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(period, period_start, uv): estimated distinct viewers per hour, day and week. The
+    views are read once, into a table of hourly sketches, from which all periods follow."""
+    table = f"{checkpoint_root(spark)}/visitor-sketches-{uuid.uuid4().hex}"
+    store_visitor_sketches(spark, data_dir, table)
+    return visitors.merged_visitors(spark.read.parquet(table))
+
+
 def visitor_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, slot): the bitmap slot of every viewing user."""
     users = _views(spark, data_dir).select("user_id").distinct()

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import ads, behaviors, insights, items, logins, marketing, orders, pages, traffic
+from shoplens.plans import ads, behaviors, insights, items, logins, marketing, orders, pages, reports, traffic
 from tests.compare import assert_same
 from tests.conftest import duck, sf_dir
 
@@ -47,6 +47,9 @@ CASES = [
     (pages.page_counts_revised, pages.PAGE_COUNTS_REVISED_SQL),
     (pages.hot_pages, pages.HOT_PAGES_SQL),
     (pages.late_page_requests, pages.LATE_PAGE_REQUESTS_SQL),
+    (reports.site_visits, reports.SITE_VISITS_SQL),
+    (reports.ad_attribution, reports.AD_ATTRIBUTION_SQL),
+    (reports.feed_quality_report, reports.FEED_QUALITY_REPORT_SQL),
     (traffic.page_views_hourly, traffic.PAGE_VIEWS_HOURLY_SQL),
     (traffic.page_views_hourly_salted, traffic.PAGE_VIEWS_HOURLY_SQL),
     (traffic.unique_visitors_hourly, traffic.UNIQUE_VISITORS_HOURLY_SQL),
