@@ -3,10 +3,11 @@
 A page is read into blocks of text, each with the path of elements from the root to
 it. Blocks of one path are added up: text outside links, punctuation and number of
 blocks. The text per block is smoothed with the paths beside it, fused with the
-punctuation, and paths near the best value are taken as content. The article is the
-smallest element around them; what else it holds (headings, short paragraphs,
-lists) belongs to it, except link lists. Elements that are never article text,
-by their tag or by what their class or id calls them, are left out from the start.
+punctuation, and weighed by the path's place in the page: text in a menu, footer, form
+or the like, by its tag or by what its class or id calls it, weighs next to nothing.
+Paths near the best value are taken as content. The article is the smallest element
+around them; what else it holds (headings, short paragraphs, lists) belongs to it,
+except link lists and what stands in such a place.
 
 Edge cases: a null or empty page has an empty text; unclosed and stray tags are
 tolerated; a page without any markup is its own text; repeated rows are read one
@@ -37,8 +38,8 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 # Elements whose content is raw text up to their end tag, and never shown.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "xmp"}
-# Elements that hold no article text.
-NEVER = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object"}
+# Elements around text that is seldom the article's.
+ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -52,19 +53,31 @@ BOILERPLATE = set("""ad ads advert adverts advertisement advertising banner brea
     pagination popup promo promoted recommended related share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split())
 WRAPPER = set("article body content entry main page post story text wrapper".split())
+# Words that may stand beside a boilerplate word in one name. Any other word makes it
+# another thing: "share-buttons" are boilerplate, a "share-price" is not.
+NEUTRAL = set("""area bar block bottom box button buttons column container extra group holder icons inline inner item items left
+    link links list module outer panel posts right row section site slot social text this title top unit us wrap zone""".split())
 
 LEAST_SHARE = 0.2
+LEAST_VALUE = 1.0
+ASIDE_WEIGHT = 1e-6
 SMOOTHING = 0.3
 
 
 @dataclass
 class Block:
     """A run of text in one element; ``path`` names the elements around it, each
-    with its own number so that two of a kind are told apart."""
+    with its own number so that two of a kind are told apart. ``aside`` tells whether it
+    stands where articles seldom do."""
 
     path: tuple[tuple[str, int], ...]
     text: str
     linked: int
+    aside: bool
+
+    @property
+    def tag_path(self) -> tuple[bool, tuple[str, ...]]:
+        return self.aside, tuple(tag for tag, _ in self.path)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -86,16 +99,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page, a line per block."""
-    blocks = read_blocks(html)
-    if len(blocks) > 1:
-        blocks = select_content(blocks)
-    return "\n".join(b.text for b in blocks)
+    return "\n".join(b.text for b in select_content(read_blocks(html)))
 
 
 def read_blocks(html: str) -> list[Block]:
-    """All blocks of a page that may be article text, in page order."""
+    """All blocks of text that a page shows, in page order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, number, left out
+    stack: list[tuple[str, int, bool]] = []  # tag, number, aside
     parts: list[str] = []
     linked = number = at = 0
 
@@ -103,7 +113,8 @@ def read_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(tuple((t, n) for t, n, _ in stack if t not in INLINE), text, linked))
+            path = tuple((t, n) for t, n, _ in stack if t not in INLINE)
+            blocks.append(Block(path, text, linked, aside=bool(stack and stack[-1][2])))
         parts.clear()
         linked = 0
 
@@ -115,7 +126,7 @@ def read_blocks(html: str) -> list[Block]:
     while at < len(html):
         found = _TOKEN.search(html, at)
         text = html[at: found.start() if found else len(html)]
-        if text and not (stack and stack[-1][2]):
+        if text:
             text = unescape(text)
             parts.append(text)
             if any(t == "a" for t, _, _ in stack):
@@ -145,27 +156,18 @@ def read_blocks(html: str) -> list[Block]:
             close_block()
         number += 1
         if not found[3].endswith("/>") or tag in INLINE:
-            stack.append((tag, number, bool(stack and stack[-1][2]) or _left_out(tag, found[3], stack)))
+            stack.append((tag, number, bool(stack and stack[-1][2]) or _is_aside(tag, found[3], stack)))
     close_block()
     return blocks
 
 
 def select_content(blocks: list[Block]) -> list[Block]:
     """The blocks of the smallest element around the paths with the best ratios."""
-    paths: dict[tuple[str, ...], list[Block]] = defaultdict(list)
-    for block in blocks:
-        paths[tuple(t for t, _ in block.path)].append(block)
-    own = {p: sum(max(len(b.text) - b.linked, 0) for b in found) / len(found) for p, found in paths.items()}
-    beside: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for p, ratio in own.items():
-        beside[p[:-1]].append(ratio)
-    fused = {}
-    for p, found in paths.items():
-        smooth = (1 - SMOOTHING) * own[p] + SMOOTHING * sum(beside[p[:-1]]) / len(beside[p[:-1]])
-        marks = sum(len(_PUNCTUATION.findall(b.text)) for b in found) / len(found)
-        fused[p] = smooth * (1 + marks)
-    limit = LEAST_SHARE * max(fused.values())
-    content = [b for p, found in paths.items() if fused[p] >= limit for b in found]
+    values = path_values(blocks)
+    limit = max(LEAST_SHARE * max(values.values(), default=0), LEAST_VALUE)
+    content = [b for b in blocks if values[b.tag_path] >= limit]
+    if not content:
+        return []
     around = content[0].path[:-1]
     for block in content:
         same = next((i for i, (a, b) in enumerate(zip(around, block.path[:-1])) if a != b),
@@ -176,15 +178,34 @@ def select_content(blocks: list[Block]) -> list[Block]:
     whole = next((tags.index(t) + 1 for t in ("article", "main") if t in tags), len(tags))
     around = around[:whole]
     return [b for b in blocks if b.path[: len(around)] == around
-            and (fused[tuple(t for t, _ in b.path)] >= limit or 2 * b.linked <= len(b.text))]
+            and (values[b.tag_path] >= limit or not b.aside and 2 * b.linked <= len(b.text))]
+
+
+def path_values(blocks: list[Block]) -> dict[tuple[bool, tuple[str, ...]], float]:
+    """How much every tag path looks like the article's."""
+    paths: dict[tuple[bool, tuple[str, ...]], list[Block]] = defaultdict(list)
+    for block in blocks:
+        paths[block.tag_path].append(block)
+    # Linked text counts a tenth, so that a page of one link still has a text.
+    own = {p: sum(len(b.text) - 0.9 * min(b.linked, len(b.text)) for b in found) / len(found) for p, found in paths.items()}
+    beside: dict[tuple[bool, tuple[str, ...]], list[float]] = defaultdict(list)
+    for (aside, path), ratio in own.items():
+        beside[aside, path[:-1]].append(ratio)
+    values = {}
+    for (aside, path), found in paths.items():
+        near = beside[aside, path[:-1]]
+        smooth = (1 - SMOOTHING) * own[aside, path] + SMOOTHING * sum(near) / len(near)
+        marks = sum(len(_PUNCTUATION.findall(b.text)) for b in found) / len(found)
+        values[aside, path] = smooth * (1 + marks) * (ASIDE_WEIGHT if aside else 1)
+    return values
 
 
-def _left_out(tag: str, attributes: str, stack: list[tuple[str, int, bool]]) -> bool:
+def _is_aside(tag: str, attributes: str, stack: list[tuple[str, int, bool]]) -> bool:
     """Whether an element is boilerplate by its tag, class, id or role."""
-    if tag in NEVER or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)):
+    if tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)):
         return True
     if tag in INLINE or tag in ("html", "body", "main", "article") or "=" not in attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    words = set(re.split(r"[^a-z]+", names))
-    return bool(words & BOILERPLATE) and not words & WRAPPER
+    names = [set(re.split(r"[^a-z]+", name)) - {""} for found in _NAMED.findall(attributes)
+             for name in "".join(found).lower().split()]
+    return any(words & BOILERPLATE and words <= BOILERPLATE | NEUTRAL for words in names) and not set().union(*names) & WRAPPER

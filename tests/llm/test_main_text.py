@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.llm import main_text as main_text_module
 from shoplens.llm.main_text import extract_main_text, main_text
 
 PAGES = {
@@ -21,6 +22,15 @@ PAGES = {
     "plain text": ("just &quot;text&quot;", 'just "text"'),
     "unclosed tags and quotes": ("<p>a <i>b<p title=\"x>c</p>d", None),
     "comment never closed": ("<p>seen</p><!-- hidden <p>x</p>", "seen"),
+    "a name that only sounds like boilerplate":
+        ("<body><article><p>The firm did well, they say, all year.</p><div class='share-price'>12.50, up 3 %</div>"
+         "<div class='share-buttons'>Share this</div><p>More of it, and so on.</p></article></body>",
+         "The firm did well, they say, all year.\n12.50, up 3 %\nMore of it, and so on."),
+    "no telling tags or names":
+        ("<div><div><a href=a>One</a> <a href=b>Two</a></div><div><span><a href=c>Three</a></span></div><table><tr><td>"
+         "<p>A long first paragraph, with some text; and more.</p><p>Then, a second one follows it.</p></td></tr></table>"
+         "<div>All rights kept</div></div>",
+         "A long first paragraph, with some text; and more.\nThen, a second one follows it."),
     "empty": ("", ""),
     "only boilerplate": ("<nav>a</nav><footer>b</footer>", ""),
 }
@@ -33,6 +43,14 @@ def test_page(name):
     assert text == expected or expected is None
 
 
+def test_ratios_choose_the_text(monkeypatch):
+    """With all paths alike, pages keep their menus and footers."""
+    html, expected = PAGES["boilerplate around an article"]
+    monkeypatch.setattr(main_text_module, "path_values", lambda blocks: {b.tag_path: 1.0 for b in blocks})
+    text = main_text(html)
+    assert text != expected and "Home" in text and "us" in text
+
+
 def test_whole_table(spark):
     rows = [(1, "u", None), (2, None, "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", "<p>" + "long, text. " * 20_000 + "</p>")]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
