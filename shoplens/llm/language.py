@@ -3,7 +3,7 @@
 Every text is the average of the embeddings of its hashed subwords (the byte
 n-grams of its lower-cased words, word edges included); a linear softmax layer on
 top gives the languages' chances. Both are trained together by stochastic
-gradient descent in numpy on a bounded hash sample of labelled documents. On a
+gradient descent in numpy on a bounded hash sample of every language's documents. On a
 part of that sample set aside, a temperature is fitted so that a chance of 0.9
 means right nine times in ten, and the least chance is chosen at which accepted
 predictions reach the wanted precision; less certain texts are rejected.
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.sampling import bounded_sample
+from shoplens.llm.sampling import sample_per_group
 from shoplens.llm.textbatch import IS_SPACE, LOWER, TextBlock, byte_grams, text_blocks
 from shoplens.session import ship_package
 
@@ -31,6 +31,7 @@ UNKNOWN = "und"
 GRAMS = (3, 4)
 BUCKETS = 1 << 12
 WIDTH = 16
+MIN_STEPS = 2500
 SCALE = 1 << 20
 _FOLDED = np.where(IS_SPACE, np.uint8(32), LOWER)
 
@@ -47,30 +48,31 @@ class LanguageModel:
     least_score: float = 0.0
 
 
-def fit_languages(labelled: DataFrame, max_documents: int = 4000, epochs: int = 15,
-                  precision: float = 0.99) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_documents: int = 4000, min_per_language: int = 50,
+                  epochs: int = 15, precision: float = 0.99) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); rows without a language or a
-    text are passed over."""
+    text are passed over. About ``max_documents`` are used, shared among the languages,
+    or ``min_per_language`` of each if that is more."""
     ship_package(labelled.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 grams = subwords(block)
-                rows = [np.minimum(sum(np.bincount(g[a:b], minlength=BUCKETS + 1)[:BUCKETS] for g in grams), 65535)
-                        .astype(np.uint16).tobytes() for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
+                rows = [_shares(sum(np.bincount(g[a:b], minlength=BUCKETS + 1)[:BUCKETS] for g in grams)).tobytes()
+                        for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
                 own = [batch.column(c).slice(block.first_row, block.rows) for c in ("doc_id", "lang")]
                 yield pa.RecordBatch.from_arrays([*own, pa.array(rows, pa.binary())], ["doc_id", "lang", "counts"])
 
-    usable = labelled.where("lang IS NOT NULL").select(F.col("doc_id").cast("long"), "lang", "text")
-    sample = (bounded_sample(usable, F.col("doc_id"), max_documents).where("text IS NOT NULL")
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "lang", "text")
+    sample = (sample_per_group(usable, "lang", F.col("doc_id"), max_documents, min_per_language)
+              .select("doc_id", "lang", "text")
               .mapInArrow(count, "doc_id long, lang string, counts binary").toPandas()
               .sort_values(["doc_id", "lang", "counts"]))
     languages = sorted(set(sample["lang"]))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS + 1, 0), np.int64), np.zeros(0))
-    x = np.stack([np.frombuffer(c, np.uint16) for c in sample["counts"]]).astype(np.float32)
-    x /= np.maximum(x.sum(1, keepdims=True), 1)
+    x = np.stack([np.frombuffer(c, np.float32) for c in sample["counts"]])
     y = np.searchsorted(languages, sample["lang"].to_numpy(object))
     aside = np.arange(len(y)) % 10 == 9
     table, output, bias = _train(x[~aside], y[~aside], len(languages), epochs)
@@ -107,6 +109,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         F.when(score >= model.least_score, best).otherwise(UNKNOWN).alias("lang"))
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return (counts / max(counts.sum(), 1)).astype(np.float32)
+
+
 def subwords(block: TextBlock) -> list[np.ndarray]:
     """The subword buckets that start at each byte, one array per length."""
     lowered = TextBlock(_FOLDED[block.data], block.offsets)
@@ -129,7 +135,9 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def _train(x: np.ndarray, y: np.ndarray, classes: int, epochs: int, batch: int = 16,
            rate: float = 20.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Plain SGD with a rate that falls to zero; fixed seed."""
+    """Plain SGD with a rate that falls to zero; fixed seed. Few rows are gone through
+    more often, so that they get enough steps."""
+    epochs = max(epochs, MIN_STEPS * batch // max(len(x), 1))
     random = np.random.default_rng(11)
     table = random.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     output = random.normal(0, 0.1, (WIDTH, classes)).astype(np.float32)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.sampling import bounded_sample
@@ -36,12 +36,13 @@ Weights = dict[str, np.ndarray]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 6000,
-                max_passages: int = 64, epochs: int = 12) -> Weights:
+                max_passages: int = 40_000, epochs: int = 12) -> Weights:
     """Learn from the ``docs`` (doc_id, text) that have one of ``labels`` (doc_id,
     label 0 or 1); an id labelled twice counts with its lower label.
 
-    About ``max_documents`` labels are used at most, chosen by a hash of their id,
-    and of each document ``max_passages`` passages at most, evenly spread."""
+    About ``max_documents`` labels are used at most, in the order of a hash of their id,
+    as long as their documents have no more than ``max_passages`` passages together. A
+    document is used with all its passages or not at all."""
     ship_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,15 +50,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 6000,
             for block in text_blocks(batch.column("text")):
                 grams, row = passage_grams(block)
                 ends = np.cumsum(np.bincount(row, minlength=block.rows))
-                rows = [x[np.unique(np.linspace(0, len(x) - 1, min(len(x), max_passages)).astype(int))].tobytes()
-                        for x in np.split(np.minimum(grams, 255).astype(np.uint8), ends[:-1])]
+                rows = [x.tobytes() for x in np.split(grams.astype(np.uint16), ends[:-1])]
                 own = [batch.column(c).slice(block.first_row, block.rows) for c in ("doc_id", "label")]
                 yield pa.RecordBatch.from_arrays([*own, pa.array(rows, pa.binary())], ["doc_id", "label", "passages"])
 
     usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.min("label").cast("int").alias("label"))
     chosen = F.broadcast(bounded_sample(usable, F.col("doc_id"), max_documents))
-    sample = (docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    passages = F.greatest(F.ceil(F.octet_length("text") / PASSAGE_BYTES), F.lit(1))
+    upto = F.sum("passages").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = (texts.groupBy("doc_id").agg(F.sum(F.coalesce(passages, F.lit(1))).alias("passages"))
+               .withColumn("upto", upto).where(F.col("upto") <= max_passages).select("doc_id"))
+    sample = (texts.join(F.broadcast(fitting), "doc_id")
               .select(F.col("doc_id").cast("long"), "label", "text")
               .mapInArrow(encode, "doc_id long, label int, passages binary").toPandas()
               .sort_values(["doc_id", "passages"]))
@@ -65,7 +70,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 6000,
     share = float(known.mean()) if len(known) else 1.0
     if share in (0.0, 1.0):
         return {"share": np.array(share)}
-    return _train([np.frombuffer(x, np.uint8).reshape(-1, BUCKETS) for x in sample["passages"]],
+    return _train([np.frombuffer(x, np.uint16).reshape(-1, BUCKETS) for x in sample["passages"]],
                   known, epochs)
 
 
