@@ -10,7 +10,8 @@ threshold are marked in the documents that mention the entity; ``sanitise``
 generalises what is marked or removes it.
 
 Edge cases: a null text counts as empty; rows that repeat an id, or have none, are
-judged one by one. Other columns are ignored, or returned as they are.
+judged one by one, and whole copies of a row like documents with equal texts. Other
+columns are ignored, or returned as they are.
 """
 
 from __future__ import annotations
@@ -229,8 +230,11 @@ def _telling_words(texts: DataFrame, found: DataFrame, disclosure: float) -> Dat
     terms = cut_lineage(texts.select("text").mapInArrow(_document_counts, "term long, n_term long")
                         .groupBy("term").agg(F.sum("n_term").alias("n_term")))
     total = terms.where("term IS NULL").agg(F.coalesce(F.sum("n_term"), F.lit(0))).first()[0]
-    mentions = found.select("row", F.explode("mentioned").alias("entity"))
-    entities = cut_lineage(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")))
+    # Copies of a row share its key, so they count together and travel once.
+    once_each = cut_lineage(found.where(F.size("mentioned") > 0).groupBy("row").agg(
+        F.count("*").alias("copies"), F.first("mentioned").alias("mentioned"), F.first("words").alias("words")))
+    mentions = once_each.select("row", "copies", F.explode("mentioned").alias("entity"))
+    entities = cut_lineage(mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
     most = entities.agg(F.coalesce(F.max("n_entity"), F.lit(0))).first()[0]
 
     def tells(n_both: Column, n_entity: Column) -> Column:
@@ -240,15 +244,15 @@ def _telling_words(texts: DataFrame, found: DataFrame, disclosure: float) -> Dat
     # A word meets an entity once at least and n_entity times at most. Most words are
     # decided by that alone; only for the others is n_both counted.
     once, n_entity = F.lit(1), F.col("n_entity")
-    words = found.select("row", F.explode("words").alias("word")).select("row", "word.*")
+    words = once_each.select("row", F.explode("words").alias("word")).select("row", "word.*")
     words = cut_lineage(_with_counts(words, terms.where(tells(F.lit(most), F.lit(most))), ["term"], "n_term", total))
     mentions = cut_lineage(_with_counts(mentions, entities, ["entity"], "n_entity", total))
     rarest = mentions.groupBy("row").agg(F.min("n_entity").alias("n_entity"))
     sure = words.join(rarest, "row").where(tells(once, n_entity))
     pairs = cut_lineage(words.join(mentions.where("n_entity > 1"), "row")
                         .where(tells(n_entity, n_entity) & ~tells(once, n_entity))
-                        .select("row", "places", "term", "entity", "n_term", "n_entity"))
-    telling = cut_lineage(pairs.groupBy("entity", "term", "n_term", "n_entity").agg(F.count("*").alias("n_both"))
+                        .select("row", "copies", "places", "term", "entity", "n_term", "n_entity"))
+    telling = cut_lineage(pairs.groupBy("entity", "term", "n_term", "n_entity").agg(F.sum("copies").alias("n_both"))
                           .where(tells(F.col("n_both"), n_entity)).select("entity", "term", "n_both"))
     counted = _with_counts(pairs.select("row", "places", "entity", "term"), telling, ["entity", "term"], "n_both", total)
     return sure.select("row", "places").unionByName(counted.select("row", "places"))

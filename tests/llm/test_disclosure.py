@@ -87,6 +87,18 @@ def test_sanitised_texts(documents, sentences):
     assert clean.where("doc_id = 1").first() == docs.where("doc_id = 1").first()
 
 
+def test_repeated_rows_are_marked_like_equal_documents(documents, sentences):
+    filler = sentences("lorem ipsum dolor sit amet", 120, length=30)
+    texts = [f"Vexley {filler[0]} one@mail.test", f"{filler[1]} two@mail.test Brumdale amet"]
+    marked = []
+    for repeated in (True, False):
+        rows = [(1000 * n + (0 if repeated else i), t) for n, t in enumerate(texts, 1) for i in range(5)]
+        spans = find_disclosures(documents(rows + list(enumerate(filler)))).where("doc_id >= 1000").collect()
+        marked.append(sorted((r.doc_id // 1000, [tuple(s) for s in r.spans]) for r in spans))
+    assert marked[0] == marked[1] and len(marked[0]) == 10
+    assert all(len(spans) == 2 for _, spans in marked[0])
+
+
 def test_odd_and_empty_tables(documents, odd_rows):
     assert all(r.spans == [] for r in find_disclosures(documents(odd_rows)).collect())
     assert sanitise(documents(odd_rows)).count() == len(odd_rows)
