@@ -44,6 +44,6 @@ def start_closed(counts: DataFrame, place: Place, table: str) -> StreamingQuery:
             .option("checkpointLocation", place.state(table)).trigger(**trigger(place.every)).start())
 
 
-def read_closed(spark: SparkSession, place: Place, table: str, name: str) -> DataFrame:
-    """The windows closed so far."""
-    return spark.read.schema(f"window_end timestamp, {name} long").parquet(place.table(table))
+def read_closed(spark: SparkSession, place: Place, table: str, columns: str) -> DataFrame:
+    """The windows closed so far, with the result's other ``columns`` and their types."""
+    return spark.read.schema(f"window_end timestamp, {columns}").parquet(place.table(table))

@@ -136,7 +136,7 @@ def start_page_views(stream: DataFrame, place: Place) -> StreamingQuery:
 
 
 def read_page_views(spark: SparkSession, place: Place) -> DataFrame:
-    return closed_windows.read_closed(spark, place, "page_views", "pv")
+    return closed_windows.read_closed(spark, place, "page_views", "pv long")
 
 
 def start_unique_visitors(stream: DataFrame, place: Place) -> StreamingQuery:
@@ -146,7 +146,7 @@ def start_unique_visitors(stream: DataFrame, place: Place) -> StreamingQuery:
 
 
 def read_unique_visitors(spark: SparkSession, place: Place) -> DataFrame:
-    return closed_windows.read_closed(spark, place, "unique_visitors", "uv")
+    return closed_windows.read_closed(spark, place, "unique_visitors", "uv long")
 
 
 def start_marketing_by_channel(stream: DataFrame, place: Place) -> StreamingQuery:

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplens.schemas import FEED_SCHEMAS
+from shoplens.streaming import monitor
 from shoplens.streaming import plans as S
 from shoplens.streaming.jobs import Place
 from shoplens.streaming.sources import feed_stream
@@ -300,3 +301,26 @@ def test_order_stream_forgets_settled_rows(spark):
     run(query)
     held = [op.numRowsTotal for op in query.lastProgress.stateOperators]
     assert held and max(held) < 10
+
+
+def test_shop_monitor_counts_across_a_restart(spark):
+    """Two rows of every feed in one window, one of them again after a restart, then rows
+    that close it."""
+    root = tempfile.mkdtemp(prefix="monitor-")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+
+    def line(t):
+        return dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime("1.1.1.1 - - %d/%m/%Y:%H:%M:%S +0000 GET /")
+
+    rows = {"behavior_log": lambda s, t: (s, 7, 1, 1, "pv" if s % 2 else "buy", t), "access_log": lambda s, t: (s, line(t)),
+            "marketing_events": lambda s, t: (s, 7, None, "x", t * 1000), "ad_clicks": lambda s, t: (s, 7, 1, "north", "a", t),
+            "login_events": lambda s, t: (s, 7, "x", "fail", t), "receipt_events": lambda s, t: (s, "t", "card", t),
+            "order_events": lambda s, t: (s, 7, "create" if s % 2 else "pay", "", t)}
+    feeds = {name: Feed(root, name) for name in rows}
+    for times in ([(1, 1000), (2, 1010)], [(2, 1010), (3, 90_000), (4, 90_000)]):
+        for name, feed in feeds.items():
+            feed.drop([rows[name](s, t) for s, t in times])
+        run(monitor.start_shop_monitor({name: feed.stream(spark) for name, feed in feeds.items()}, place))
+    got = {(secs(r.window_end), r.figure): r.cnt for r in monitor.read_shop_monitor(spark, place).collect()}
+    once, twice = ["views", "purchases", "orders", "payments"], ["requests", "marketing_events", "ad_clicks", "failed_logins", "receipts"]
+    assert got == {(1200, figure): n for n, figures in [(1, once), (2, twice)] for figure in figures}
