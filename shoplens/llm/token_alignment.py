@@ -21,6 +21,7 @@ columns are ignored.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +38,10 @@ from shoplens.llm.rows import join_counted
 from shoplens.llm.textbatch import text_blocks
 from shoplens.session import cut_lineage, ship_package
 
+# How byte-level BPE cuts a text into words before it merges bytes, and the special token
+# that its vocabulary lists, whose name is plain text here.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = b"<|endoftext|>"
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 _ALIGNED = "digest binary, copies long, n_a long, n_b long, groups string, links array<int>"
 # What stands before an id in the text form of the groups: nothing at the start of a
@@ -59,16 +64,21 @@ class Vocabulary:
 
 
 class TokenizerPair:
-    """A byte-level BPE file of the ``tokenizers`` library (side A) and a SentencePiece
-    model (side B)."""
+    """A byte-level BPE vocabulary in the ``tokenizers`` library's file format (side A)
+    and a SentencePiece model (side B).
+
+    Ids of side A rise in the order of the merges, so they serve as merge ranks for the
+    ``tiktoken`` library, which finds the same tokens several times faster."""
 
     def __init__(self, byte_bpe: str, pieces: str):
         import sentencepiece
-        from tokenizers import Tokenizer
-        self.bpe = Tokenizer.from_file(byte_bpe)
-        self.bpe.encode_special_tokens = True
+        import tiktoken
+        with open(byte_bpe, encoding="utf-8") as file:
+            ranks = {_byte_level(token): i for token, i in json.load(file)["model"]["vocab"].items()}
+        ranks.pop(END_OF_TEXT, None)
+        self.bpe = tiktoken.Encoding("side A", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self.a = Vocabulary([_byte_level(self.bpe.id_to_token(i)) for i in range(self.bpe.get_vocab_size())])
+        self.a = Vocabulary(sorted(ranks, key=ranks.get))
         self.b = Vocabulary([_piece_bytes(self.pieces, i) for i in range(self.pieces.get_piece_size())])
         ids = [str(i) for i in range(max(len(self.a.spelled), len(self.b.spelled)))]
         self.written = np.array([[mark + i for i in ids] for mark in _MARKS], object)
@@ -76,7 +86,7 @@ class TokenizerPair:
     def tokenise(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Both sides' ids of every text; none where a side does not spell the text."""
         spaced = [" " + text if text else "" for text in texts]
-        a = [found.ids for found in self.bpe.encode_batch_fast(spaced, add_special_tokens=False)]
+        a = [self.bpe.encode_ordinary(text) for text in spaced]
         b = self.pieces.encode(texts, num_threads=1)
         for i, text in enumerate(spaced):
             data = text.encode()
@@ -143,8 +153,7 @@ def _piece_bytes(pieces, i: int) -> bytes:
 
 @lru_cache(maxsize=1)
 def _worker_pair(byte_bpe: str, pieces: str) -> TokenizerPair:
-    """One pair of tokenizers per worker process. Tasks share the cores already."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """One pair of tokenizers per worker process."""
     return TokenizerPair(SparkFiles.get(byte_bpe), SparkFiles.get(pieces))
 
 
@@ -191,8 +200,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def with_link_measures(aligned: DataFrame, counts: DataFrame, ids_b: int) -> DataFrame:
     """``aligned`` with ``n_links``, ``n_best`` and ``count_sum`` instead of its links.
     ``counts`` are those of ``link_counts``, ``ids_b`` the size of side B's vocabulary."""
-    table = counts.toPandas().sort_values("link")
-    links, count = table["link"].to_numpy(np.int32), table["count"].to_numpy(np.int64)
+    table = counts.toArrow().sort_by("link")
+    links, count = table["link"].to_numpy(), table["count"].to_numpy()
     best = np.zeros(ids_b, np.int64)
     np.maximum.at(best, links % ids_b, count)
     shared = aligned.sparkSession.sparkContext.broadcast((links, count, count == best[links % ids_b]))
