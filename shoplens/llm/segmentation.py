@@ -38,7 +38,10 @@ SPACE = "▁"
 LITERAL = "\ud800"  # stands for U+2581 in a text; decoded texts hold no surrogates
 UNKNOWN = -1
 NO_PIECE = ()
-KEPT_STRETCHES = 1_000_000
+# A worker keeps the paths of this many stretches, about 100 bytes each, and searches
+# this many new ones at a time.
+KEPT_STRETCHES = 500_000
+SEARCHED_AT_ONCE = 20_000
 Path = tuple[float, Sequence[int]]
 
 
@@ -58,6 +61,12 @@ class Pieces:
     hashes: np.ndarray
     hashed: np.ndarray
 
+    def __post_init__(self) -> None:
+        """``texts`` again for numpy: all their bytes, and where each begins and its length."""
+        self.letters = np.frombuffer(b"".join(self.texts), np.uint8)
+        self.widths = np.array([len(text) for text in self.texts])
+        self.places = np.cumsum(self.widths) - self.widths
+
     @classmethod
     def load(cls, model: str) -> Pieces:
         import sentencepiece
@@ -135,6 +144,18 @@ class Pieces:
             out.append((-cost, self._spelled(text, ids)))
         return out
 
+    def spelled_back(self, ids: np.ndarray, sizes: np.ndarray, block: TextBlock) -> list[bool]:
+        """Whether the ids of each row, ``sizes`` of them, decode to exactly its text."""
+        width = self.widths[ids]
+        upto = np.cumsum(width)
+        place = np.arange(upto[-1] if len(ids) else 0) + np.repeat(self.places[ids] - upto + width, width)
+        decoded, data = self.letters[place].tobytes(), block.data.tobytes()
+        ends = np.append(0, upto)[np.cumsum(sizes)].tolist()
+        offsets = block.offsets.tolist()
+        # The space that encoding put before a text is not part of it.
+        return [decoded[a + 1: b] == data[start:end]
+                for a, b, start, end in zip([0, *ends[:-1]], ends, offsets[:-1], offsets[1:], strict=True)]
+
     def _spelled(self, text: str, ids: list[tuple[int, int]]) -> tuple[int, ...]:
         """Piece ids, with characters that have no piece spelled in byte pieces."""
         out: list[int] = []
@@ -246,28 +267,41 @@ class Encoder:
         self._reset()
 
     def _reset(self) -> None:
-        self.slots: dict[int, int] = {}
+        """Forget all stretches. Those known are found by their sorted hashes."""
+        self.hashes = np.zeros(0, np.uint64)
+        self.slots = np.zeros(0, np.int32)
         self.ids = np.zeros(1 << 16, np.int32)
         self.used = 0
         # Per stretch: start and length in ``ids``, score of the best path, and how
         # much worse the next one is.
         self.table = np.zeros((4, 1 << 14))
 
-    def _learn(self, keys: list[int], block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Search new stretches and keep their best paths."""
-        lattice = Lattice(self.pieces, block, starts, ends)
-        ids, counts = lattice.best_ids()
+    def _learn(self, hashes: np.ndarray, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Search new stretches, whose hashes are sorted, and keep their best paths."""
         slot = len(self.slots)
-        self.slots.update(zip(keys, range(slot, slot + len(keys)), strict=True))
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * (self.used + len(ids)))
-        if len(self.slots) > self.table.shape[1]:
-            self.table = np.hstack([self.table, np.zeros((4, 2 * len(self.slots) - self.table.shape[1]))])
-        self.ids[self.used: self.used + len(ids)] = ids
-        margin = lattice.margins() if self.n_best > 1 else np.inf
-        self.table[:, slot: len(self.slots)] = np.broadcast_arrays(
-            self.used + np.cumsum(counts) - counts, counts, lattice.reach[lattice.last], margin)
-        self.used += len(ids)
+        if slot + len(hashes) > self.table.shape[1]:
+            self.table = np.hstack([self.table, np.zeros((4, slot + 2 * len(hashes) - self.table.shape[1]))])
+        for at in range(0, len(hashes), SEARCHED_AT_ONCE):
+            part = slice(at, at + SEARCHED_AT_ONCE)
+            lattice = Lattice(self.pieces, block, starts[part], ends[part])
+            ids, counts = lattice.best_ids()
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.append(self.ids, np.zeros(self.used // 2 + len(ids), np.int32))
+            self.ids[self.used: self.used + len(ids)] = ids
+            margin = lattice.margins() if self.n_best > 1 else np.inf
+            self.table[:, slot + at: slot + at + len(counts)] = np.broadcast_arrays(
+                self.used + np.cumsum(counts) - counts, counts, lattice.reach[lattice.last], margin)
+            self.used += len(ids)
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.slots = np.insert(self.slots, place, np.arange(slot, slot + len(hashes), dtype=np.int32))
+
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(hashes), bool)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found = self.hashes[at] == hashes
+        return found
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[Path]]]:
         """All rows' best ids in one array, the ids per row, the rows' best scores,
@@ -277,11 +311,10 @@ class Encoder:
         starts, ends, marked = stretches(block, self.pieces.joined)
         row = marked.row_of(starts)
         hashes, first, which = np.unique(marked.hashes(starts, ends), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = np.array([k not in self.slots for k in keys], bool)
+        new = ~self._known(hashes)
         if new.any():
-            self._learn(hashes[new].tolist(), marked, starts[first[new]], ends[first[new]])
-        slots = np.array([self.slots[k] for k in keys], np.int64)[which]
+            self._learn(hashes[new], marked, starts[first[new]], ends[first[new]])
+        slots = self.slots[np.searchsorted(self.hashes, hashes)][which]
         count = self.table[1, slots]
         scores = np.bincount(row, self.table[2, slots], block.rows)
         others: list[list[Path]] = [[] for _ in range(block.rows)]
@@ -358,9 +391,7 @@ def encode(docs: DataFrame, model: str, n_best: int = 1) -> DataFrame:
             for block in text_blocks(batch.column("text")):
                 ids, sizes, scores, others = encoder.encode(block)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
-                ends, data = np.cumsum(sizes), block.data.tobytes()
-                same = [decode_ids(ids[b - n: b].tolist(), encoder.pieces.texts).encode() == data[start:end]
-                        for b, n, start, end in zip(ends, sizes, block.offsets[:-1], block.offsets[1:], strict=True)]
+                same = encoder.pieces.spelled_back(ids, sizes, block)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first_row, block.rows), lists, pa.array(scores),
                      pa.array([[{"score": s, "ids": i} for s, i in x] for x in others], other), pa.array(same, pa.bool_())],
