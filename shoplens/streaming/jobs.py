@@ -22,7 +22,7 @@ from shoplens.operators.lateness import open_window_range
 from shoplens.operators.ranking import top_n
 from shoplens.operators.sequence import ordinal
 from shoplens.operators.windows import interval_counts, window_end, window_steps
-from shoplens.streaming.microbatch import (EventClock, latest, read_table, run_batches,
+from shoplens.streaming.microbatch import (EventClock, latest, read_batches, read_table, run_batches,
                                            summed, write_batch)
 
 Prepare = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -98,7 +98,7 @@ def start_window_counts(stream: DataFrame, prepare: Prepare, keys: Sequence[str]
         valid, counted = prepare(batch)
         valid = valid.persist()
         previous = clock.before(spark, batch_id)
-        lo, hi = open_window_range(F.col("ts"), _timestamp(previous), slide_ms, per_row,
+        lo, hi = open_window_range(F.col("ts"), _timestamp(previous.max_ms), slide_ms, per_row,
                                    allowed_ms)
         ranged = counted.select(*keys, "seq", "ts", lo.alias("_lo"), hi.alias("_hi"))
         counts = interval_counts(ranged, keys, "_lo", "_hi", max_span=per_row).select(
@@ -107,24 +107,23 @@ def start_window_counts(stream: DataFrame, prepare: Prepare, keys: Sequence[str]
         counts = counts.persist()
         write_batch(counts, place.table("counts"), batch_id)
         write_batch(ranged.where(F.col("_lo") > F.col("_hi")).select(
-            *keys, "seq", "ts", _timestamp(previous).alias("max_earlier_ts")),
+            *keys, "seq", "ts", _timestamp(previous.max_ms).alias("max_earlier_ts")),
             place.table("late"), batch_id)
         if ranking is not None:
             key_col, n = ranking
             touched = counts.select("window_end").distinct()
-            span = counts.agg(F.min("window_end"), F.max("window_end")).first()
-            earlier = read_table(spark, place.table("counts"), upto=batch_id)
-            if span[0] is not None:
-                # A literal range lets Parquet skip the files of older windows.
-                earlier = earlier.where(F.col("window_end").between(span[0], span[1]))
+            # Only batches since the first touched window began can hold rows of them.
+            oldest = counts.agg(F.min(F.unix_millis("window_end"))).first()[0]
+            since = batch_id if oldest is None else min(batch_id, previous.first_batch(oldest - slide_ms * per_row))
+            earlier = read_batches(spark, place.table("counts"), since, batch_id)
             revised = summed(earlier.join(touched, "window_end", "left_semi"),
                              keys + ["window_end"])
             ranked = top_n(revised, ["window_end"], key_col, n).select(
                 "window_end", "rank", key_col, "cnt").persist()
             if changelog:
-                kept = (latest(read_table(spark, place.table("ranking"), upto=batch_id - 1),
+                kept = (latest(read_batches(spark, place.table("ranking"), since, batch_id - 1),
                                ["window_end"]).join(touched, "window_end", "left_semi")
-                        if batch_id > 0 else ranked.limit(0))
+                        if since < batch_id else ranked.limit(0))
                 write_batch(ranking_changes(kept.select(*ranked.columns), ranked),
                             place.table("changes"), batch_id)
             write_batch(ranked, place.table("ranking"), batch_id)
@@ -167,7 +166,7 @@ def start_first_per_window(stream: DataFrame, prepare: Prepare, key_col: str, si
         valid, counted = prepare(batch)
         valid = valid.persist()
         previous = clock.before(spark, batch_id)
-        lo, hi = open_window_range(F.col("ts"), _timestamp(previous), slide_ms, 1, allowed_ms)
+        lo, hi = open_window_range(F.col("ts"), _timestamp(previous.max_ms), slide_ms, 1, allowed_ms)
         firsts = (counted.where(lo <= hi).withColumn("window_end", window_end(lo, slide_ms))
                   .groupBy("window_end", key_col)
                   .agg(F.min(F.struct("ts", "seq")).alias("_f"))
@@ -247,7 +246,8 @@ def start_released_patterns(stream: DataFrame, valid_rows: Callable[[DataFrame],
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = valid_rows(batch).persist()
-        previous = clock.before(spark, batch_id)
+        before = clock.before(spark, batch_id)
+        previous = before.max_ms
         settled_from = _timestamp(previous) - delay
         on_time = rows if previous is None else rows.where(F.col("ts") > settled_from)
         write_batch(on_time, place.table("rows"), batch_id)
@@ -255,8 +255,9 @@ def start_released_patterns(stream: DataFrame, valid_rows: Callable[[DataFrame],
         latest_ts = max((t for t in (previous, newest) if t is not None), default=None)
         if latest_ts is not None:
             settled_to = _timestamp(latest_ts) - delay
-            window = read_table(spark, place.table("rows"), upto=batch_id).drop("batch_id") \
-                .where(F.col("ts") <= settled_to)
+            since = 0 if previous is None else before.first_batch(previous - delay_ms - lookback_s * 1000)
+            window = (read_batches(spark, place.table("rows"), min(since, batch_id), batch_id).drop("batch_id")
+                      .where(F.col("ts") <= settled_to))
             if previous is not None:
                 window = window.where(
                     F.col("ts") > settled_from - F.expr(f"INTERVAL {lookback_s} SECONDS"))
@@ -265,7 +266,7 @@ def start_released_patterns(stream: DataFrame, valid_rows: Callable[[DataFrame],
                 found = found.where(F.col("last_ts") > settled_from)
             write_batch(found.where(F.col("last_ts") <= settled_to), place.table("alerts"),
                         batch_id)
-        clock.advance(rows, batch_id, previous)
+        clock.advance(rows, batch_id, before)
         rows.unpersist()
 
     return run_batches(stream, handle, place.state("patterns"), place.every, place.table("seen"))
@@ -291,9 +292,12 @@ def start_capped_window_counts(stream: DataFrame, valid_rows: Callable[[DataFram
         rows = valid_rows(batch).withColumn("day", day).persist()
         previous = clock.before(spark, batch_id)
         touched = rows.select(*group).distinct()
-        before = (summed(read_table(spark, place.table("cap"), upto=batch_id - 1)
+        # A day's counters are only in batches since the day began somewhere on earth.
+        first_day = rows.agg(F.min(F.unix_millis("ts"))).first()[0]
+        since = batch_id if first_day is None else previous.first_batch(first_day - 86_400_000)
+        before = (summed(read_batches(spark, place.table("cap"), since, batch_id - 1)
                          .join(touched, group, "left_semi"), group, "n")
-                  if batch_id > 0 else touched.withColumn("n", F.lit(0).cast("long")))
+                  if since < batch_id else touched.withColumn("n", F.lit(0).cast("long")))
         order = Window.partitionBy(*group).orderBy("ts", "seq")
         numbered = (rows.join(before, group, "left")
                     .withColumn("_k", F.coalesce("n", F.lit(0)) + F.row_number().over(order)))
@@ -303,7 +307,7 @@ def start_capped_window_counts(stream: DataFrame, valid_rows: Callable[[DataFram
         write_batch(numbered.where(F.col("_k") == limit + 1).select(
             *group, F.col("seq").alias("first_dropped_seq")), place.table("warnings"), batch_id)
         passed = numbered.where(F.col("_k") <= limit)
-        lo, hi = open_window_range(F.col("ts"), _timestamp(previous), slide_ms, per_row,
+        lo, hi = open_window_range(F.col("ts"), _timestamp(previous.max_ms), slide_ms, per_row,
                                    allowed_ms)
         ranged = passed.select(*keys, "seq", "ts", lo.alias("_lo"), hi.alias("_hi"))
         counts = interval_counts(ranged, keys, "_lo", "_hi", max_span=per_row).select(

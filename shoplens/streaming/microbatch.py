@@ -18,6 +18,7 @@ on replay.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,8 @@ RANGE_COL = "seq_range"
 # Seqs per range of the table of seen rows. They rise with arrival time by about
 # 2**27 a second, so a range covers nine hours.
 SEQ_RANGE = 1 << 42
+# How far back a clock knows in which batches rows arrived: older rows are rare.
+REMEMBERED_MS = 3 * 86_400_000
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -37,6 +40,13 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
 
 
+def read_batches(spark: SparkSession, table: str, first: int, last: int) -> DataFrame:
+    """The batches ``first`` to ``last`` of ``table``, with ``batch_id``. No other files are
+    looked at, so a batch that needs only recent ones costs the same however long the
+    stream has run."""
+    return spark.read.option("basePath", table).parquet(*[f"{table}/{BATCH_COL}={n}" for n in range(first, last + 1)])
+
+
 def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None,
                upto: int | None = None) -> DataFrame:
     """All batches of ``table`` (those up to ``upto`` when given), with ``batch_id``."""
@@ -68,38 +78,50 @@ def latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .drop("_newest", BATCH_COL)
 
 
+@dataclass(frozen=True)
+class Clock:
+    """The largest event time of a stream's batches so far, in epoch milliseconds (a
+    number means the same instant in every time zone), and how it rose: (batch, time)
+    after each of the batches that may still matter."""
+
+    max_ms: int | None = None
+    rises: tuple[tuple[int, int], ...] = ()
+
+    def first_batch(self, from_ms: int) -> int:
+        """The first batch that can hold rows at or after ``from_ms``. All rows of the
+        batches before it are older."""
+        older = [batch for batch, ms in self.rises if ms < from_ms]
+        return older[-1] + 1 if older else 0
+
+    def after(self, batch_id: int, newest_ms: int | None) -> Clock:
+        """The clock once ``batch_id``, with ``newest_ms``, is done."""
+        now = max((t for t in (self.max_ms, newest_ms) if t is not None), default=None)
+        if now is None:
+            return self
+        old = [rise for rise in self.rises if rise[1] < now - REMEMBERED_MS]
+        return Clock(now, (*old[-1:], *self.rises[len(old):], (batch_id, now)))
+
+
 class EventClock:
-    """The largest event time seen by the batches of a stream, per batch, in epoch
-    milliseconds: a number means the same instant in every time zone."""
+    """A stream's clock, kept per batch."""
+
+    SCHEMA = "max_ms long, rises array<struct<batch:long,ms:long>>"
 
     def __init__(self, table: str):
         self.table = table
 
-    def before(self, spark: SparkSession, batch_id: int) -> int | None:
-        """Largest event time of all batches before ``batch_id`` (None at first).
-
-        Each batch records the running maximum, so only the previous batch's
-        row is read; all earlier rows are read only if that one is missing."""
+    def before(self, spark: SparkSession, batch_id: int) -> Clock:
+        """The clock after the batch before ``batch_id``, whose one row is all that is read."""
         if batch_id == 0:
-            return None
-        schema = T.StructType([T.StructField("max_ms", T.LongType())])
-        try:
-            rows = spark.read.schema(schema).parquet(
-                f"{self.table}/{BATCH_COL}={batch_id - 1}")
-            return rows.agg(F.max("max_ms")).first()[0]
-        except AnalysisException as error:
-            if not missing(error):
-                raise
-            rows = read_table(spark, self.table, schema, upto=batch_id - 1)
-            return rows.agg(F.max("max_ms")).first()[0]
-
-    def advance(self, batch: DataFrame, batch_id: int, previous: int | None) -> None:
-        """Record the clock after ``batch_id``: the larger of ``previous`` and the
-        batch's own largest ``ts``."""
-        current = batch.agg(F.max(F.unix_millis("ts")).alias("max_ms"))
-        if previous is not None:
-            current = current.select(F.greatest("max_ms", F.lit(previous).cast("long")).alias("max_ms"))
-        write_batch(current, self.table, batch_id)
+            return Clock()
+        row = spark.read.schema(self.SCHEMA).parquet(f"{self.table}/{BATCH_COL}={batch_id - 1}").first()
+        return Clock(row["max_ms"], tuple((r["batch"], r["ms"]) for r in row["rises"]))
+
+    def advance(self, batch: DataFrame, batch_id: int, previous: Clock) -> None:
+        """Record the clock after ``batch_id``."""
+        clock = previous.after(batch_id, batch.agg(F.max(F.unix_millis("ts"))).first()[0])
+        write_batch(batch.sparkSession.createDataFrame([(clock.max_ms, list(clock.rises))], self.SCHEMA).coalesce(1),
+                    self.table, batch_id)
 
 
 def missing(error: AnalysisException) -> bool:

@@ -14,9 +14,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplens.schemas import FEED_SCHEMAS
-from shoplens.streaming import monitor
+from shoplens.streaming import jobs, monitor
 from shoplens.streaming import plans as S
 from shoplens.streaming.jobs import Place
+from shoplens.streaming.microbatch import Clock
 from shoplens.streaming.sources import feed_stream
 
 
@@ -144,6 +145,34 @@ def test_traffic_streams_restart_and_forget_closed_hours(spark):
         assert all(op.numRowsTotal == 1 for op in query.lastProgress.stateOperators)
 
 
+def test_a_batch_reads_only_batches_that_its_windows_need(spark, monkeypatch):
+    """One batch every half hour: however long the stream runs, a ranking looks back an
+    hour, and still equals the count over all rows."""
+    read, plain = [], jobs.read_batches
+    monkeypatch.setattr(jobs, "read_batches", lambda s, table, first, last: read.append(last - first + 1) or plain(s, table, first, last))
+    root = tempfile.mkdtemp(prefix="flat-")
+    feed = Feed(root, "behavior_log")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    times = [10_000 + 1800 * n for n in range(8)]
+    for n, t in enumerate(times):
+        feed.drop([(2 * n, 7, 100 + n % 2, 3, "pv", t), (2 * n + 1, 7, 100, 3, "pv", t - 60)])
+    run(S.start_hot_items(feed.stream(spark), place))
+    assert len(read) == 8 and max(read) <= 4
+    last = max(S.read_ranking(spark, place, "item_id").where("rank = 1").collect(), key=lambda r: (r.cnt, r.window_end))
+    assert last.item_id == 100 and last.cnt == 3
+
+
+def test_clock_remembers_which_batches_matter():
+    clock = Clock()
+    for batch, ms in enumerate([None, 100, 50, 300, None, 900]):
+        clock = clock.after(batch, ms)
+    assert clock.max_ms == 900
+    # Batch 2 has rows up to 50 only, but the clock does not tell it from the one before.
+    assert [clock.first_batch(t) for t in (0, 100, 101, 300, 301, 901)] == [0, 0, 3, 3, 5, 6]
+    far = clock.after(6, 10**12)
+    assert far.rises == ((5, 900), (6, 10**12)) and far.first_batch(500) == 0 and far.first_batch(901) == 6
+
+
 def test_clock_keeps_time_through_a_summer_time_change(spark, monkeypatch):
     """The hour that local clocks in Berlin repeat: 2017-10-29 00:30 UTC and an hour on."""
     monkeypatch.setenv("TZ", "Europe/Berlin")
