@@ -16,6 +16,8 @@ above that score: nothing unopened can outrank them. The others are opened furth
 
 What a pass has to count is looked up by hash in a table of fixed size, the same for any
 corpus. A full table lets more through and slows the pass; the results stay the same.
+Pairs, of which most are rare, are first counted by hash alone, and only those that may
+be frequent are then counted as text.
 
 Edge cases: a null language is ``und``, a null text is empty; repeated rows count each
 time; ties go to the more frequent phrase, then in byte order; a language with fewer
@@ -25,7 +27,7 @@ phrases than asked for returns them all. Other columns are ignored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,8 +97,6 @@ def _slot(keys: np.ndarray) -> np.ndarray:
 def _worth_counting(words: WordRuns, size: int, marks: np.ndarray) -> np.ndarray:
     """The phrases of ``size`` words that the table of their parts lets through."""
     at = words.phrases(size)
-    if size == 1:
-        return at
     left, right = (marks[_slot(words.keys(part, size - 1))] for part in (at, at + 1))
     both = left & right & FREQUENT > 0
     if size == 3:
@@ -104,43 +104,69 @@ def _worth_counting(words: WordRuns, size: int, marks: np.ndarray) -> np.ndarray
     return at[both]
 
 
-def count_phrases(docs: DataFrame, size: int, marks: np.ndarray | None = None, min_count: int = 1) -> DataFrame:
-    """How often the phrases of ``size`` words occur in ``docs`` (text, lang), as (lang,
-    phrase, slot, a). Longer ones are counted only where ``marks`` lets them through. For
-    single words, the empty phrase has the number of all words."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(marks)
+def _each_block(docs: DataFrame, read: Callable[[WordRuns, pa.Array, np.ndarray], list], types: str) -> DataFrame:
+    """The columns that ``read`` finds in every block of ``docs`` (text, lang), given its
+    words, the names of the languages and the language number of every row."""
+    ship_package(docs.sparkSession)
+    names = [column.split()[0] for column in types.split(", ")]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = batch.column("lang").dictionary_encode()
             salts = mix64(np.array([zlib.crc32(name.encode()) for name in coded.dictionary.to_pylist()], np.uint64))
             for block in text_blocks(batch.column("text")):
                 own = coded.indices.slice(block.first_row, block.rows).to_numpy()
-                words = WordRuns(block, salts[own])
-                at = _worth_counting(words, size, shared.value)
-                keys, first, counts = np.unique(words.keys(at, size), return_index=True, return_counts=True)
-                rows = [own[words.row[at[first]]], words.written(at[first], size), _slot(keys), counts]
-                if size == 1:
-                    total = np.bincount(own[words.row], minlength=len(salts))
-                    rows = [np.append(rows[0], np.arange(len(salts))), pa.concat_arrays([rows[1], pa.array([""] * len(salts), pa.large_string())]),
-                            np.append(rows[2], np.zeros(len(salts), np.int32)), np.append(rows[3], total)]
-                yield pa.RecordBatch.from_arrays(
-                    [coded.dictionary.take(pa.array(rows[0])), rows[1].cast(pa.string()), pa.array(rows[2], pa.int32()), pa.array(rows[3], pa.int64())],
-                    ["lang", "phrase", "slot", "a"])
-
-    texts = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    counted = texts.mapInArrow(count, "lang string, phrase string, slot int, a long")
+                yield pa.RecordBatch.from_arrays(read(WordRuns(block, salts[own]), coded.dictionary, own), names)
+
+    return docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")).mapInArrow(blocks, types)
+
+
+def likely_pairs(docs: DataFrame, marks: np.ndarray, min_count: int) -> np.ndarray:
+    """A table that marks the slots of all pairs of marked words that occur ``min_count``
+    times. Other pairs get through only if they share a slot or a hash with one."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def count(words: WordRuns, _names: pa.Array, _own: np.ndarray) -> list:
+        keys, counts = np.unique(words.keys(_worth_counting(words, 2, shared.value), 2), return_counts=True)
+        return [pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())]
+
+    counted = _each_block(docs, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    slot = F.col("key").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")
+    return mark_slots(counted.where(F.col("n") >= min_count).select(slot), F.lit(FREQUENT))
+
+
+def count_phrases(docs: DataFrame, size: int, marks: np.ndarray | None = None, min_count: int = 1) -> DataFrame:
+    """How often the phrases of ``size`` words occur in ``docs`` (text, lang), as (lang,
+    phrase, slot, a). Pairs are counted where ``marks`` has their own slot, phrases of
+    three words where it lets their pairs through. For single words, the empty phrase
+    has the number of all words."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def count(words: WordRuns, names: pa.Array, own: np.ndarray) -> list:
+        at = _worth_counting(words, size, shared.value) if size == 3 else words.phrases(size)
+        keys = words.keys(at, size)
+        if size == 2:
+            marked = shared.value[_slot(keys)] > 0
+            at, keys = at[marked], keys[marked]
+        keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        language, phrases, slots = own[words.row[at[first]]], words.written(at[first], size), _slot(keys)
+        if size == 1:
+            language = np.append(language, np.arange(len(names)))
+            phrases = pa.concat_arrays([phrases, pa.array([""] * len(names), pa.large_string())])
+            slots = np.append(slots, np.zeros(len(names), np.int32))
+            counts = np.append(counts, np.bincount(own[words.row], minlength=len(names)))
+        return [names.take(pa.array(language)), phrases.cast(pa.string()), pa.array(slots, pa.int32()), pa.array(counts, pa.int64())]
+
+    counted = _each_block(docs, count, "lang string, phrase string, slot int, a long")
     return (counted.groupBy("lang", "phrase").agg(F.min("slot").alias("slot"), F.sum("a").alias("a"))
             .where((F.col("a") >= min_count) | (F.col("phrase") == "")))
 
 
 def mark_slots(rows: DataFrame, flags: Column) -> np.ndarray:
     """The table of all slots, each with the flags of the phrases that hash to it."""
-    found = rows.select("slot", flags.cast("int").alias("flags")).groupBy("slot").agg(F.bit_or("flags").alias("flags")).toPandas()
+    found = rows.select("slot", flags.cast("int").alias("flags")).groupBy("slot").agg(F.bit_or("flags").alias("flags")).toArrow()
     marks = np.zeros(SLOTS, np.uint8)
-    marks[found["slot"].to_numpy(np.int64)] = found["flags"]
+    marks[found["slot"].to_numpy()] = found["flags"].to_numpy()
     return marks
 
 
@@ -153,12 +179,12 @@ def _score(a: str, left: str, right: str) -> Column:
 def _scored_pairs(docs: DataFrame, words: DataFrame, rules: PhraseRules) -> DataFrame:
     """All frequent pairs of words, with their scores and the best scores that can grow
     from them to either side."""
-    marks = mark_slots(words, F.lit(FREQUENT))
-    pairs = count_phrases(docs, 2, marks, rules.min_count).where("phrase <> ''")
+    likely = likely_pairs(docs, mark_slots(words, F.lit(FREQUENT)), rules.min_count)
+    pairs = count_phrases(docs, 2, likely, rules.min_count)
     pairs = pairs.withColumn("first", F.substring_index("phrase", " ", 1)).withColumn("last", F.substring_index("phrase", " ", -1))
     left = words.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l"))
     right = words.select("lang", F.col("phrase").alias("last"), F.col("a").alias("r"))
-    return (pairs.join(left, ["lang", "first"]).join(right, ["lang", "last"])
+    return (pairs.join(left.hint("merge"), ["lang", "first"]).join(right.hint("merge"), ["lang", "last"])
             .select("lang", "phrase", "slot", "a", "l", "r", _score("a", "l", "r").alias("score"),
                     _score("a", "a", "l").alias("right_bound"), _score("a", "a", "r").alias("left_bound")))
 
@@ -171,11 +197,11 @@ def _grown(docs: DataFrame, pairs: DataFrame, rules: PhraseRules) -> DataFrame:
 
     flags = F.lit(FREQUENT).bitwiseOR(flag("right_bound", GROWS_RIGHT)).bitwiseOR(flag("left_bound", GROWS_LEFT))
     marks = mark_slots(pairs, flags.bitwiseOR(flag("score", CONTESTED)))
-    grown = count_phrases(docs, 3, marks, rules.min_count).where("phrase <> ''").select("lang", "phrase", "a")
+    grown = count_phrases(docs, 3, marks, rules.min_count).select("lang", "phrase", "a")
     grown = (grown.withColumn("head", F.substring_index("phrase", " ", 2)).withColumn("tail", F.substring_index("phrase", " ", -2)))
     heads = pairs.select("lang", "level", F.col("phrase").alias("head"), F.col("a").alias("head_a"), F.col("l").alias("first_a"))
     tails = pairs.select("lang", F.col("phrase").alias("tail"), F.col("a").alias("tail_a"), F.col("r").alias("last_a"))
-    joined = grown.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"])
+    joined = grown.join(heads.hint("merge"), ["lang", "head"]).join(tails.hint("merge"), ["lang", "tail"])
     cuts = [F.struct(_score("a", left, right).alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
             for k, (left, right) in enumerate([("first_a", "tail_a"), ("head_a", "last_a")], 1)]
     return joined.withColumn("cut", F.least(*cuts)).select("lang", "level", "phrase", "head", "tail", "a", "cut.l", "cut.r", "cut.score")
