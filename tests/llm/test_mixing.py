@@ -59,6 +59,17 @@ def test_every_budget_is_met(documents, odd_rows, sentences):
     assert words == {s: n for s, n in sums.items() if n}
 
 
+def test_small_documents_fill_what_a_large_one_leaves_open(documents):
+    """Each source has one document of half its words; its budget is never far off."""
+    rows = [(100 * n + i, "w " * (1000 if i == 0 else 20), source) for n, source in enumerate("abcdef") for i in range(51)]
+    taken = with_taken(documents(rows), cut_points(documents(rows))).collect()
+    sums, targets = defaultdict(int), {}
+    for r in taken:
+        sums[r.doc.source] += r.taken
+        targets[r.doc.source] = r.target
+    assert len(targets) == 6 and all(abs(sums[s] - targets[s]) <= 10.5 for s in targets)
+
+
 def test_empty_and_wordless_tables(documents):
     assert mix(documents([])).count() == 0
     docs = documents([(1, None), (2, " ")])
