@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.textbatch import TextBlock, byte_grams, mix64, text_blocks
@@ -26,6 +26,10 @@ from shoplens.session import ship_package
 
 GRAM = 4
 BUCKETS = 1 << 16
+# Buckets whose counts travel in one row.
+PART = 1 << 12
+# 64-bit words in the bit table of trusted ids.
+ID_WORDS = 1 << 18
 SCALE = 1 << 20
 WINDOW = 5
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -41,30 +45,39 @@ class RatioModel:
 
 
 def fit_ratio(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.2) -> RatioModel:
-    """Estimate both multinomials in one pass over ``docs`` (doc_id, text).
-
-    The corpus side counts every document, the trusted side every document in
-    ``trusted_ids`` (doc_id)."""
+    """Estimate both multinomials from ``docs`` (doc_id, text): the corpus side counts
+    every document, the trusted side every document in ``trusted_ids`` (doc_id)."""
     ship_package(docs.sparkSession)
-    ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
-    marked = (docs.select("doc_id", "text").join(ids, "doc_id", "left")
-              .select("text", F.col("trusted").isNotNull().alias("trusted")))
-    counts = (marked.mapInArrow(_gram_counts, "bucket int, trusted long, corpus long")
-              .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("corpus").alias("corpus"))
-              .toPandas())
-    totals = np.zeros((2, BUCKETS))
-    totals[:, counts["bucket"]] = counts[["trusted", "corpus"]].to_numpy().T
+    ids = trusted_ids.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
+    totals = np.array([_gram_totals(docs), _gram_totals(_with_ids(docs, ids))], float)
     weights = np.zeros(BUCKETS + 1, np.int64)
-    if totals[0].any():
+    if totals[0].any() and totals[1].any():
         # The trusted side is smoothed towards the corpus, so a bucket that is
         # merely rare says nothing and an absent common one says much.
-        corpus = (totals[1] + 0.5) / (totals[1].sum() + 0.5 * BUCKETS)
-        strength = 1e-4 * totals[0].sum()
-        trusted = (totals[0] + strength * corpus) / (totals[0].sum() + strength)
+        corpus = (totals[0] + 0.5) / (totals[0].sum() + 0.5 * BUCKETS)
+        strength = 1e-4 * totals[1].sum()
+        trusted = (totals[1] + strength * corpus) / (totals[1].sum() + strength)
         weights[:BUCKETS] = np.rint(SCALE * np.log(trusted / corpus))
     return RatioModel(weights, threshold)
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents in ``ids``. A bit table of fixed size drops most other
+    documents before their texts travel; the join by id then decides. With very many ids
+    the table fills up, and more texts travel."""
+    def place(doc_id: Column) -> tuple[Column, Column]:
+        key = F.xxhash64(doc_id)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(F.lit(63)).cast("int"))
+        return F.pmod(F.shiftright(key, 6), F.lit(ID_WORDS)).cast("int"), bit
+
+    word, bit = place(F.col("doc_id"))
+    table = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    word, bit = place(F.col("doc_id"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("word", word).withColumn("bit", bit)
+    likely = texts.join(F.broadcast(table), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("doc_id", "text")
+    return likely.join(ids.hint("merge"), "doc_id").select("text")
+
+
 @dataclass(frozen=True)
 class Limits:
     """A text fails with fewer words, or with more words in repeated windows."""
@@ -132,20 +145,39 @@ def ratios(block: TextBlock, weights: np.ndarray) -> np.ndarray:
     return sums / SCALE / np.maximum(np.diff(block.offsets) - GRAM + 1, 1)
 
 
+def _gram_totals(docs: DataFrame) -> np.ndarray:
+    """How often each n-gram bucket occurs in all of ``docs`` (text). Tasks hand on their
+    counts as a few arrays, which are added up part by part."""
+    parts = docs.select("text").mapInArrow(_gram_counts, "part int, counts array<long>")
+    counts = parts.repartition(BUCKETS // PART, "part").mapInArrow(_added_up, parts.schema).toArrow()
+    totals = np.zeros(BUCKETS, np.int64)
+    for part, found in zip(counts["part"].to_pylist(), counts["counts"], strict=True):
+        totals[part * PART: (part + 1) * PART] = found.values.to_numpy()
+    return totals
+
+
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-gram counts of a task's trusted rows and of all its rows."""
-    totals = np.zeros((2, BUCKETS + 1), np.int64)
+    """The n-gram counts of a task's rows, ``PART`` buckets to a row."""
+    totals = np.zeros(BUCKETS + 1, np.int64)
     for batch in batches:
-        trusted = batch.column("trusted").to_numpy(zero_copy_only=False)
         for block in text_blocks(batch.column("text")):
-            grams = byte_grams(block, GRAM, BUCKETS)
-            chosen = np.repeat(trusted[block.first_row: block.first_row + block.rows], np.diff(block.offsets))
-            totals[0] += np.bincount(grams[chosen], minlength=BUCKETS + 1)
-            totals[1] += np.bincount(grams, minlength=BUCKETS + 1)
-    used = np.flatnonzero(totals[1, :BUCKETS])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), pa.array(totals[0, used]), pa.array(totals[1, used])],
-        ["bucket", "trusted", "corpus"])
+            totals += np.bincount(byte_grams(block, GRAM, BUCKETS), minlength=BUCKETS + 1)
+    if totals[:BUCKETS].any():
+        yield _as_parts(dict(enumerate(totals[:BUCKETS].reshape(-1, PART))))
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per part, with the sums of its rows."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+            totals[part] = totals.get(part, 0) + counts.values.to_numpy()
+    yield _as_parts(totals)
+
+
+def _as_parts(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(totals), pa.int32()), pa.array(list(totals.values()), pa.list_(pa.int64()))], ["part", "counts"])
 
 
 def _repeated_lines(block: TextBlock, word_starts: np.ndarray) -> np.ndarray:
