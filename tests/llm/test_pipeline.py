@@ -27,3 +27,9 @@ def test_stages_keep_clean_documents(spark, documents, sentences, odd_rows, tmp_
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert final and {r.doc_id for r in final} <= ids[2] and all(r.n_pieces == len(r.ids) > 0 for r in final)
     assert any(r.others for r in final)
+
+
+def test_empty_tables_give_an_empty_corpus(spark, documents, tmp_path):
+    documents([]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
