@@ -71,6 +71,11 @@ def test_parameters_reach_the_job(spark, test_data_dir, tmp_path, monkeypatch):
         jobs.main(["hot_items", "--data", data_dir, "--out", out, "--set", "depth=2"])
 
 
+def test_parameters_are_typed_like_their_defaults():
+    assert jobs.parameters(jobs.JOBS["approx_unique_visitors_hourly"], ["rsd=0.05"]) == {"rsd": 0.05}
+    assert jobs.parameters(jobs.JOBS["hot_items"], ["n=2", "size=1 hour"]) == {"n": 2, "size": "1 hour"}
+
+
 def test_topic_export_publishes_every_line(spark, test_data_dir, monkeypatch):
     data_dir, sent = sf_dir(test_data_dir, "odd"), []
     monkeypatch.setattr(spark, "stop", lambda: None)
