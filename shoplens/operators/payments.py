@@ -109,12 +109,13 @@ def _with_next_receipt(seconds: DataFrame) -> DataFrame:
 
     def taken(state: Column, s: Column) -> Column:
         from_here = F.greatest(state["free"], s["first"])
-        found = F.struct(s["_sec"].alias("_sec"), s["before"].alias("before"), s["end"].alias("end"), from_here.alias("next"))
-        return F.struct(F.least(from_here + s["n"], s["end"]).alias("free"), F.concat(state["found"], F.array(found)).alias("found"))
+        return F.struct(F.least(from_here + s["n"], s["end"]).alias("free"), F.array_append(state["found"], from_here).alias("found"))
 
-    none = F.array().cast("array<struct<_sec:bigint,before:bigint,end:bigint,next:bigint>>")
-    found = F.aggregate("_seconds", F.struct(F.col("_start").alias("free"), none.alias("found")), taken, lambda state: state["found"])
-    return hours.select("tx_id", F.inline(found))
+    # Only numbers grow along the hour: Spark copies the state at every step.
+    start = F.struct(F.col("_start").alias("free"), F.array().cast("array<bigint>").alias("found"))
+    found = F.aggregate("_seconds", start, taken, lambda state: state["found"])
+    seconds = hours.select("tx_id", F.inline(F.arrays_zip(F.col("_seconds").alias("second"), found.alias("next"))))
+    return seconds.select("tx_id", "second._sec", "second.before", "second.end", "next")
 
 
 def reconcile(payments: DataFrame, receipts: DataFrame, lower: int = 3,
