@@ -4,6 +4,11 @@ Each stage takes (spark, docs, data_dir) and works on what the stage before kept
 ``data_dir`` holds the ``labels`` table that names trusted documents. All but the last
 return the columns of ``documents``; the last returns piece ids. Stages are written to
 the cluster's shared folder, so a lost executor costs no finished stage.
+
+Edge cases: null and empty texts have too few words and go with the quality rules; rows
+without an id or a source are kept like others; of repeated rows one stays, until the
+mix takes it more than once; without labels only the fixed limits reject; an empty table
+gives an empty corpus; extra columns are carried along up to the last stage.
 """
 
 from __future__ import annotations
