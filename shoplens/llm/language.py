@@ -67,7 +67,7 @@ def fit_languages(labelled: DataFrame, max_documents: int = 4000, min_per_langua
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "lang", "text")
     sample = (sample_per_group(usable, "lang", F.col("doc_id"), max_documents, min_per_language)
               .select("doc_id", "lang", "text")
-              .mapInArrow(count, "doc_id long, lang string, counts binary").toPandas()
+              .mapInArrow(count, "doc_id long, lang string, counts binary").toArrow().to_pandas()
               .sort_values(["doc_id", "lang", "counts"]))
     languages = sorted(set(sample["lang"]))
     if not languages:

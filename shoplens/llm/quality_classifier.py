@@ -64,7 +64,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 6000,
                .withColumn("upto", upto).where(F.col("upto") <= max_passages).select("doc_id"))
     sample = (texts.join(F.broadcast(fitting), "doc_id")
               .select(F.col("doc_id").cast("long"), "label", "text")
-              .mapInArrow(encode, "doc_id long, label int, passages binary").toPandas()
+              .mapInArrow(encode, "doc_id long, label int, passages binary").toArrow().to_pandas()
               .sort_values(["doc_id", "passages"]))
     known = sample["label"].to_numpy(np.float32)
     share = float(known.mean()) if len(known) else 1.0
