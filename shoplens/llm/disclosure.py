@@ -100,13 +100,14 @@ def _row_key() -> Column:
 def _row_spans(docs: DataFrame, disclosure: float) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select(_row_key().alias("row"), "text")
-    found = cut_lineage(texts.mapInArrow(_mentions, _MENTIONS))
+    # Numbered once they are written, so that copies of a row stay apart.
+    found = cut_lineage(texts.mapInArrow(_mentions, _MENTIONS)).withColumn("number", F.monotonically_increasing_id())
     places = F.array_sort(F.flatten(F.collect_set("places")))
-    marked = _telling_words(texts, found, disclosure).groupBy("row").agg(places.alias("places"))
+    marked = _telling_words(texts, found, disclosure).groupBy("number").agg(places.alias("places"))
     terms = F.transform("places", lambda p: F.struct(
         F.lit(TERM).alias("kind"), F.shiftright(p, 32).cast("int").alias("start"),
         p.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("end")))
-    return (found.join(marked, "row", "left")
+    return (found.join(marked, "number", "left")
             .select("row", F.when(F.col("places").isNull(), F.col("entities"))
                     .otherwise(F.concat("entities", terms)).alias("spans")))
 
@@ -225,16 +226,13 @@ def _with_counts(rows: DataFrame, counts: DataFrame, keys: list[str], count: str
 
 
 def _telling_words(texts: DataFrame, found: DataFrame, disclosure: float) -> DataFrame:
-    """The words (row, places) whose mutual information with an entity of their row
+    """The words (number, places) whose mutual information with an entity of their row
     passes the threshold; a word can be there more than once."""
     terms = cut_lineage(texts.select("text").mapInArrow(_document_counts, "term long, n_term long")
                         .groupBy("term").agg(F.sum("n_term").alias("n_term")))
     total = terms.where("term IS NULL").agg(F.coalesce(F.sum("n_term"), F.lit(0))).first()[0]
-    # Copies of a row share its key, so they count together and travel once.
-    once_each = cut_lineage(found.where(F.size("mentioned") > 0).groupBy("row").agg(
-        F.count("*").alias("copies"), F.first("mentioned").alias("mentioned"), F.first("words").alias("words")))
-    mentions = once_each.select("row", "copies", F.explode("mentioned").alias("entity"))
-    entities = cut_lineage(mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
+    mentions = found.select("number", F.explode("mentioned").alias("entity"))
+    entities = cut_lineage(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")))
     most = entities.agg(F.coalesce(F.max("n_entity"), F.lit(0))).first()[0]
 
     def tells(n_both: Column, n_entity: Column) -> Column:
@@ -244,15 +242,15 @@ def _telling_words(texts: DataFrame, found: DataFrame, disclosure: float) -> Dat
     # A word meets an entity once at least and n_entity times at most. Most words are
     # decided by that alone; only for the others is n_both counted.
     once, n_entity = F.lit(1), F.col("n_entity")
-    words = once_each.select("row", F.explode("words").alias("word")).select("row", "word.*")
+    words = found.select("number", F.explode("words").alias("word")).select("number", "word.*")
     words = cut_lineage(_with_counts(words, terms.where(tells(F.lit(most), F.lit(most))), ["term"], "n_term", total))
     mentions = cut_lineage(_with_counts(mentions, entities, ["entity"], "n_entity", total))
-    rarest = mentions.groupBy("row").agg(F.min("n_entity").alias("n_entity"))
-    sure = words.join(rarest, "row").where(tells(once, n_entity))
-    pairs = cut_lineage(words.join(mentions.where("n_entity > 1"), "row")
+    rarest = mentions.groupBy("number").agg(F.min("n_entity").alias("n_entity"))
+    sure = words.join(rarest, "number").where(tells(once, n_entity))
+    pairs = cut_lineage(words.join(mentions.where("n_entity > 1"), "number")
                         .where(tells(n_entity, n_entity) & ~tells(once, n_entity))
-                        .select("row", "copies", "places", "term", "entity", "n_term", "n_entity"))
-    telling = cut_lineage(pairs.groupBy("entity", "term", "n_term", "n_entity").agg(F.sum("copies").alias("n_both"))
+                        .select("number", "places", "term", "entity", "n_term", "n_entity"))
+    telling = cut_lineage(pairs.groupBy("entity", "term", "n_term", "n_entity").agg(F.count("*").alias("n_both"))
                           .where(tells(F.col("n_both"), n_entity)).select("entity", "term", "n_both"))
-    counted = _with_counts(pairs.select("row", "places", "entity", "term"), telling, ["entity", "term"], "n_both", total)
-    return sure.select("row", "places").unionByName(counted.select("row", "places"))
+    counted = _with_counts(pairs.select("number", "places", "entity", "term"), telling, ["entity", "term"], "n_both", total)
+    return sure.select("number", "places").unionByName(counted.select("number", "places"))
