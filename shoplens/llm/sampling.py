@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.session import cut_lineage
 
 _STEPS = 1 << 30
+FEW_GROUPS = 10_000
 
 
 def bounded_sample(rows: DataFrame, key: Column, at_most: int) -> DataFrame:
@@ -25,7 +26,10 @@ def sample_per_group(rows: DataFrame, group: str, key: Column, at_most: int, at_
     """About ``at_most`` rows shared equally among the groups, but up to ``at_least`` of
     every group, chosen by a hash of ``key``: no group is missed for being rare."""
     sizes = cut_lineage(rows.groupBy(group).agg(F.count("*").alias("in_group")))
-    each = max(at_least, at_most // max(sizes.count(), 1))
+    groups = sizes.count()
+    each = max(at_least, at_most // max(groups, 1))
+    if groups <= FEW_GROUPS:
+        sizes = F.broadcast(sizes)  # the rows stay where they are
     place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(_STEPS))
     return rows.join(sizes, group).where(place * F.col("in_group") < float(_STEPS) * each).drop("in_group")
 
