@@ -86,9 +86,11 @@ def bitmap_visitors(views: DataFrame, size: str = "1 hour", seed: int = 23,
     count once, so this can only undercount.
     """
     indexed, step = _window_index(with_slot(views, seed, bits), size)
-    # Distinct slots first: a bitmap buffer per row in front of the shuffle would be
-    # far larger than the slots themselves.
-    per_bucket = indexed.select("_w", "slot").distinct().groupBy("_w", F.bitmap_bucket_number("slot").alias("_b")).agg(
+    # Distinct slots first, then all slots of a bucket to one task, which builds one bitmap
+    # after the other: a bitmap is far larger than the few slots that each task would hold
+    # of it before the shuffle.
+    slots = indexed.select("_w", "slot").distinct().select("_w", "slot", F.bitmap_bucket_number("slot").alias("_b"))
+    per_bucket = slots.repartition("_w", "_b").groupBy("_w", "_b").agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bitmap"))
     return (per_bucket.groupBy("_w").agg(F.sum(F.bitmap_count("_bitmap")).alias("uv"))
             .select(window_end("_w", step).alias("window_end"), "uv"))

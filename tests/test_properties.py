@@ -241,6 +241,14 @@ def test_batch_plans_stay_in_the_jvm(spark, test_data_dir):
             assert python_node not in plan, (job.__name__, python_node)
 
 
+def test_visitor_bitmaps_are_built_where_they_are_counted(spark, test_data_dir):
+    """Slots are shuffled, never the far larger bitmaps."""
+    plan = plan_of(traffic.bitmap_visitors_hourly(spark, sf_dir(test_data_dir, "sf0.001"))).splitlines()
+    final, partial = (next(i for i, line in enumerate(plan) if name in line)
+                      for name in ("[bitmap_construct_agg", "partial_bitmap_construct_agg"))
+    assert final < partial and not any("Exchange" in line for line in plan[final:partial])
+
+
 def test_scan_prunes_and_pushes_filters(spark, test_data_dir):
     df = items.hot_items(spark, sf_dir(test_data_dir, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
