@@ -1,12 +1,14 @@
 """Keyed state with event-time timers (``applyInPandasWithState``).
 
-Rows of a key reach the state function in no particular order. Each function
-buffers them and releases them in (ts, seq) order once the watermark has
-passed them, so every key is folded in event-time order; rows behind the
-watermark are dropped by Spark before they arrive. Timers are set to the
-earliest moment something can change (a buffered row becoming releasable or
-a deadline passing), never behind the watermark. State is a small JSON text
-per key, bounded by the rows still inside the key's horizon.
+Orders and transactions are dealt by hash into ``KEY_GROUPS`` groups. A call of a state
+function takes all keys of a group at once, as columns, since a call per key costs far more
+than the key's few rows. A group's state is one Arrow table of what its keys still wait for.
+
+Rows of a key arrive in no particular order. They are held until the watermark has passed
+them and then folded in (ts, seq) order; rows behind the watermark are dropped by Spark
+before they arrive. A group's timer is set to the earliest moment something can change (a
+held row becoming final or a deadline passing), never behind the watermark. The state is
+bounded by the rows still inside their horizon.
 """
 
 from __future__ import annotations
@@ -14,25 +16,73 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_SCHEMA = "state string"
+STATE_SCHEMA = "held binary"
+KEY_GROUPS = 256
 
 
-def _load(state: GroupState) -> dict:
+def _load(state: GroupState) -> list[pd.DataFrame]:
+    return [pa.ipc.open_stream(state.get[0]).read_pandas()] if state.exists else []
+
+
+def _save(state: GroupState, held: pd.DataFrame, wake_ms: pd.Series) -> None:
+    """Keep ``held`` until the earliest of ``wake_ms``; a group without rows is forgotten."""
+    if held.empty:
+        if state.exists:
+            state.remove()
+        return
+    table = pa.Table.from_pandas(held, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    state.update((sink.getvalue().to_pybytes(),))
+    state.setTimeoutTimestamp(max(int(wake_ms.min()), state.getCurrentWatermarkMs() + 1))
+
+
+def _rows(state: GroupState, pdfs: Iterator[pd.DataFrame], key: str) -> pd.DataFrame:
+    """The group's held and new rows, one per key and seq, in (key, t, seq) order."""
+    rows = pd.concat([pdf for pdf in [*_load(state), *pdfs] if len(pdf)], ignore_index=True)
+    rows = rows.drop(columns="key_group", errors="ignore").drop_duplicates([key, "seq"])
+    order = np.lexsort((rows["seq"], rows["t"], pd.factorize(rows[key])[0]))
+    return rows.iloc[order].reset_index(drop=True)
+
+
+def _event_rows(df: DataFrame, delay: str, key: str, cols: list) -> DataFrame:
+    """Rows of ``df``, one per seq, with the watermark ``delay`` behind event time and the
+    group of their ``key``. A replay shares its original's time, so seqs are forgotten once
+    it has passed."""
+    return (df.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
+            .select(F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).alias("key_group"), key, *cols, "ts",
+                    F.unix_millis("ts").alias("t")))
+
+
+def _fold(rows: DataFrame, fn, schema: str) -> DataFrame:
+    return rows.groupBy("key_group").applyInPandasWithState(
+        fn, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+# States of single keys --------------------------------------------------------
+
+KEY_STATE_SCHEMA = "state string"
+
+
+def _load_key(state: GroupState) -> dict:
     return json.loads(state.get[0]) if state.exists else {}
 
 
-def _save(state: GroupState, value: dict, wake_ms: int | None) -> None:
+def _save_key(state: GroupState, value: dict, wake_ms: int | None) -> None:
     state.update((json.dumps(value),))
     if wake_ms is not None:
         state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
 
 
-def _rows(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> list[list]:
+def _key_rows(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> list[list]:
     rows: list[list] = []
     for pdf in pdfs:
         rows.extend(pdf[columns].astype(object).where(pdf[columns].notna(), None)
@@ -46,7 +96,7 @@ def _release(buffer: list[list], watermark: int) -> tuple[list[list], list[list]
     return ready, [r for r in buffer if r[0] > watermark]
 
 
-def _event_rows(df: DataFrame, delay: str, cols: list) -> DataFrame:
+def _key_event_rows(df: DataFrame, delay: str, cols: list) -> DataFrame:
     """Rows of ``df``, one per seq, with the watermark ``delay`` behind event time. A
     replay shares its original's time, so seqs are forgotten once it has passed."""
     return (df.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
@@ -68,7 +118,7 @@ def _order_status(deadline_ms: int, grace_ms: int):
 
     def fn(key, pdfs, state: GroupState):
         order_id = int(key[0])
-        s = _load(state)
+        s = _load_key(state)
         c, p, emitted, rev = s.get("c"), s.get("p"), s.get("e"), s.get("r", 0)
         out = []
         watermark = state.getCurrentWatermarkMs()
@@ -76,11 +126,11 @@ def _order_status(deadline_ms: int, grace_ms: int):
             if emitted is None:
                 status = classify(c, p)
                 out.append((order_id, status, c, p, rev + 1))
-                _save(state, {"c": c, "p": p, "e": status, "r": rev + 1}, watermark + grace_ms)
+                _save_key(state, {"c": c, "p": p, "e": status, "r": rev + 1}, watermark + grace_ms)
             else:
                 state.remove()
         else:
-            for t, event in _rows(pdfs, ["t", "event_type"]):
+            for t, event in _key_rows(pdfs, ["t", "event_type"]):
                 if event == "create":
                     c = t if c is None else min(c, t)
                 elif event == "pay":
@@ -97,7 +147,7 @@ def _order_status(deadline_ms: int, grace_ms: int):
                 wake = (c + deadline_ms) if c is not None else (p + grace_ms)
             else:
                 wake = watermark + grace_ms
-            _save(state, {"c": c, "p": p, "e": emitted, "r": rev}, wake)
+            _save_key(state, {"c": c, "p": p, "e": emitted, "r": rev}, wake)
         yield pd.DataFrame(out, columns=["order_id", "status", "create_ms", "pay_ms",
                                          "revision"])
     return fn
@@ -111,11 +161,11 @@ def order_status_stream(orders: DataFrame, deadline_s: int = 900, grace_s: int =
     create. A counterpart arriving within ``grace_s`` after that revises the
     status; the latest revision per order is its status. Unless ``delay`` says
     otherwise, event time trails by the grace too, so rows that late still count."""
-    rows = _event_rows(orders.where(F.col("event_type").isin("create", "pay")),
+    rows = _key_event_rows(orders.where(F.col("event_type").isin("create", "pay")),
                        delay or f"{grace_s} seconds",
                        ["order_id", "seq", "event_type"])
     out = rows.groupBy("order_id").applyInPandasWithState(
-        _order_status(deadline_s * 1000, grace_s * 1000), ORDER_STATUS_OUT, STATE_SCHEMA,
+        _order_status(deadline_s * 1000, grace_s * 1000), ORDER_STATUS_OUT, KEY_STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
     return out.select("order_id", "status", F.timestamp_millis("create_ms").alias("create_ts"),
                       F.timestamp_millis("pay_ms").alias("pay_ts"), "revision")
@@ -128,37 +178,17 @@ PAY_TIMEOUT_OUT = "order_id long, create_seq long, create_ms long, status string
 
 def _followed_by(within_ms: int):
     def fn(key, pdfs, state: GroupState):
-        order_id = int(key[0])
-        s = _load(state)
-        buffer, pending = s.get("b", []), s.get("w", [])
-        seen = {r[1] for r in buffer} | {r[1] for r in pending}
-        for t, seq, event in _rows(pdfs, ["t", "seq", "event_type"]):
-            if seq not in seen:
-                seen.add(seq)
-                buffer.append([t, seq, event])
         watermark = state.getCurrentWatermarkMs()
-        ready, buffer = _release(buffer, watermark)
-        out = []
-        for t, seq, event in ready:
-            if event == "create":
-                pending.append([t, seq])
-            else:
-                for ct, cseq in pending:
-                    out.append((order_id, cseq, ct, "paid" if t - ct < within_ms else "timeout"))
-                pending = []
-        still = []
-        for ct, cseq in pending:
-            if ct + within_ms <= watermark:
-                out.append((order_id, cseq, ct, "timeout"))
-            else:
-                still.append([ct, cseq])
-        pending = still
-        if not buffer and not pending:
-            state.remove()
-        else:
-            wakes = [r[0] for r in buffer] + [ct + within_ms for ct, _ in pending]
-            _save(state, {"b": buffer, "w": pending}, min(wakes))
-        yield pd.DataFrame(out, columns=["order_id", "create_seq", "create_ms", "status"])
+        rows = _rows(state, pdfs, "order_id")
+        t, final = rows["t"], rows["t"] <= watermark
+        next_pay = t.where(final & rows["is_pay"]).groupby(rows["order_id"]).bfill()
+        creates = final & ~rows["is_pay"]
+        settled = creates & (next_pay.notna() | (t + within_ms <= watermark))
+        waits = ~final | (creates & ~settled)
+        _save(state, rows.loc[waits, ["order_id", "seq", "is_pay", "t"]], t.where(~final, t + within_ms)[waits])
+        status = np.where(next_pay - t < within_ms, "paid", "timeout")
+        yield (rows.assign(status=status).loc[settled, ["order_id", "seq", "t", "status"]]
+               .rename(columns={"seq": "create_seq", "t": "create_ms"}))
     return fn
 
 
@@ -167,11 +197,9 @@ def order_pay_timeout_stream(orders: DataFrame, within_s: int = 900,
     """Each create matched with the order's next pay in event-time order:
     'paid' under ``within_s``, else 'timeout', emitted once the watermark
     settles it."""
-    rows = _event_rows(orders.where(F.col("event_type").isin("create", "pay")), delay,
-                       ["order_id", "seq", "event_type"])
-    out = rows.groupBy("order_id").applyInPandasWithState(
-        _followed_by(within_s * 1000), PAY_TIMEOUT_OUT, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    rows = _event_rows(orders.where(F.col("event_type").isin("create", "pay")), delay, "order_id",
+                       ["seq", (F.col("event_type") == "pay").alias("is_pay")])
+    out = _fold(rows, _followed_by(within_s * 1000), PAY_TIMEOUT_OUT)
     return out.select("order_id", "create_seq", F.timestamp_millis("create_ms").alias("create_ts"),
                       "status")
 
@@ -185,10 +213,10 @@ RECONCILE_OUT = ("status string, tx_id string, pay_seq long, receipt_seq long, o
 def _reconcile(lower_ms: int, upper_ms: int):
     def fn(key, pdfs, state: GroupState):
         tx = key[0]
-        s = _load(state)
+        s = _load_key(state)
         buffer, wp, wr = s.get("b", []), s.get("p", []), s.get("r", [])
         seen = {r[1] for r in buffer} | {r[1] for r in wp} | {r[1] for r in wr}
-        for t, seq, is_pay, order_id, channel in _rows(
+        for t, seq, is_pay, order_id, channel in _key_rows(
                 pdfs, ["t", "seq", "is_pay", "order_id", "pay_channel"]):
             if seq not in seen:
                 seen.add(seq)
@@ -223,7 +251,7 @@ def _reconcile(lower_ms: int, upper_ms: int):
         else:
             wakes = ([r[0] for r in buffer] + [p[0] + upper_ms + 1 for p in wp]
                      + [r[0] + lower_ms + 1 for r in wr])
-            _save(state, {"b": buffer, "p": wp, "r": wr}, min(wakes))
+            _save_key(state, {"b": buffer, "p": wp, "r": wr}, min(wakes))
         # As objects: a null would turn a column of large numbers into floats.
         yield pd.DataFrame(out, columns=["status", "tx_id", "pay_seq", "receipt_seq", "order_id",
                                          "pay_ms", "receipt_ms", "pay_channel"], dtype=object)
@@ -240,10 +268,10 @@ def reconcile_stream(pays: DataFrame, receipts: DataFrame, lower_s: int = 3, upp
                     F.lit(None).cast("string").alias("pay_channel"))
     r = receipts.select("tx_id", "seq", "ts", F.lit(False).alias("is_pay"),
                         F.lit(None).cast("string").alias("order_id"), "pay_channel")
-    rows = _event_rows(p.unionByName(r), delay,
+    rows = _key_event_rows(p.unionByName(r), delay,
                        ["tx_id", "seq", "is_pay", "order_id", "pay_channel"])
     out = rows.groupBy("tx_id").applyInPandasWithState(
-        _reconcile(lower_s * 1000, upper_s * 1000), RECONCILE_OUT, STATE_SCHEMA, "append",
+        _reconcile(lower_s * 1000, upper_s * 1000), RECONCILE_OUT, KEY_STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
     return out.select("status", "tx_id", "pay_seq", "receipt_seq", "order_id",
                       F.timestamp_millis("pay_ms").alias("pay_ts"),

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplens.schemas import FEED_SCHEMAS
-from shoplens.streaming import jobs, monitor
+from shoplens.streaming import jobs, monitor, stateful
 from shoplens.streaming import plans as S
 from shoplens.streaming.jobs import Place
 from shoplens.streaming.microbatch import Clock
@@ -332,6 +332,28 @@ def test_order_stream_forgets_settled_rows(spark):
     assert held and max(held) < 10
 
 
+def most_states(query) -> int:
+    """The largest number of states that a query's Python state function kept."""
+    return max(op.numRowsTotal for progress in query.recentProgress for op in progress.stateOperators
+               if op.operatorName == "applyInPandasWithState")
+
+
+def test_open_creates_share_states(spark):
+    """Thousands of open orders take no call and no state each, and still settle one by one."""
+    root = tempfile.mkdtemp(prefix="creates-")
+    feed = Feed(root, "order_events")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    wait = {0: None, 1: 899, 2: 900}
+    feed.drop([(i, i, "create", "", 1000) for i in range(3000)])
+    feed.drop([(5000 + i, i, "pay", "t", 1000 + wait[i % 3]) for i in range(3000) if wait[i % 3]])
+    feed.drop([(9000, 9000, "create", "", 9000)])
+    query = S.start_order_pay_timeout(feed.stream(spark), place)
+    run(query)
+    got = sorted((r.order_id, r.create_seq, r.status) for r in S.read_order_pay_timeout(spark, place).collect())
+    assert got == [(i, i, "paid" if i % 3 == 1 else "timeout") for i in range(3000)]
+    assert most_states(query) <= stateful.KEY_GROUPS
+
+
 def test_shop_monitor_counts_across_a_restart(spark):
     """Two rows of every feed in one window, one of them again after a restart, then rows
     that close it."""
