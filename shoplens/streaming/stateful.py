@@ -105,51 +105,36 @@ def _key_event_rows(df: DataFrame, delay: str, cols: list) -> DataFrame:
 
 # Order status -------------------------------------------------------------
 
-ORDER_STATUS_OUT = "order_id long, status string, create_ms long, pay_ms long, revision int"
+ORDER_STATUS_OUT = "order_id long, status string, create_ms long, pay_ms long, revision long"
+STATUSES = np.array([None, "paid", "paid_late", "timeout", "paid_without_order"], dtype=object)
+# The time of an event that has not come: later than any other.
+NOT_YET = 1 << 62
 
 
 def _order_status(deadline_ms: int, grace_ms: int):
-    def classify(c, p):
-        if c is not None and p is not None:
-            return "paid" if p < c + deadline_ms else "paid_late"
-        if c is not None:
-            return "timeout"
-        return "paid_without_order"
-
     def fn(key, pdfs, state: GroupState):
-        order_id = int(key[0])
-        s = _load_key(state)
-        c, p, emitted, rev = s.get("c"), s.get("p"), s.get("e"), s.get("r", 0)
-        out = []
         watermark = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            if emitted is None:
-                status = classify(c, p)
-                out.append((order_id, status, c, p, rev + 1))
-                _save_key(state, {"c": c, "p": p, "e": status, "r": rev + 1}, watermark + grace_ms)
-            else:
-                state.remove()
-        else:
-            for t, event in _key_rows(pdfs, ["t", "event_type"]):
-                if event == "create":
-                    c = t if c is None else min(c, t)
-                elif event == "pay":
-                    p = t if p is None else min(p, t)
-            wake = None
-            if c is not None and p is not None:
-                status = classify(c, p)
-                if status != emitted:
-                    rev += 1
-                    out.append((order_id, status, c, p, rev))
-                    emitted = status
-                wake = max(c, p) + deadline_ms + grace_ms
-            elif emitted is None:
-                wake = (c + deadline_ms) if c is not None else (p + grace_ms)
-            else:
-                wake = watermark + grace_ms
-            _save_key(state, {"c": c, "p": p, "e": emitted, "r": rev}, wake)
-        yield pd.DataFrame(out, columns=["order_id", "status", "create_ms", "pay_ms",
-                                         "revision"])
+        new = [pdf[["order_id", "create_ms", "pay_ms"]].assign(status=0, revision=0, wake=0, touched=True)
+               for pdf in pdfs if len(pdf)]
+        held = [pdf.assign(touched=False) for pdf in _load(state)]
+        orders = pd.concat(held + new, ignore_index=True).groupby("order_id", as_index=False).agg(
+            {"create_ms": "min", "pay_ms": "min", "status": "max", "revision": "max", "wake": "max", "touched": "max"})
+        c, p, touched, classified = orders["create_ms"], orders["pay_ms"], orders["touched"], orders["status"] > 0
+        both = (c < NOT_YET) & (p < NOT_YET)
+        status = np.select([both & (p < c + deadline_ms), both, c < NOT_YET], [1, 2, 3], 4)
+        due = ~touched & (orders["wake"] < watermark)
+        revised = (touched & both & (status != orders["status"])) | (due & ~classified)
+        wake = np.select(
+            [touched & both, (touched & classified) | due, touched & (c < NOT_YET), touched],
+            [np.maximum(c, p) + deadline_ms + grace_ms, watermark + grace_ms, c + deadline_ms, p + grace_ms],
+            orders["wake"])
+        orders["wake"] = np.where(touched | due, np.maximum(wake, watermark + 1), wake)
+        orders["status"] = np.where(revised, status, orders["status"])
+        orders["revision"] += revised
+        kept = orders[~(due & classified)].drop(columns="touched")
+        _save(state, kept, kept["wake"])
+        out = orders.loc[revised, ["order_id", "status", "create_ms", "pay_ms", "revision"]]
+        yield out.assign(status=STATUSES[out["status"]])
     return fn
 
 
@@ -161,14 +146,19 @@ def order_status_stream(orders: DataFrame, deadline_s: int = 900, grace_s: int =
     create. A counterpart arriving within ``grace_s`` after that revises the
     status; the latest revision per order is its status. Unless ``delay`` says
     otherwise, event time trails by the grace too, so rows that late still count."""
-    rows = _key_event_rows(orders.where(F.col("event_type").isin("create", "pay")),
-                       delay or f"{grace_s} seconds",
-                       ["order_id", "seq", "event_type"])
-    out = rows.groupBy("order_id").applyInPandasWithState(
-        _order_status(deadline_s * 1000, grace_s * 1000), ORDER_STATUS_OUT, KEY_STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select("order_id", "status", F.timestamp_millis("create_ms").alias("create_ts"),
-                      F.timestamp_millis("pay_ms").alias("pay_ts"), "revision")
+    def time_of(event: str):
+        return F.when(F.col("event_type") == event, F.unix_millis("ts")).otherwise(NOT_YET)
+
+    rows = _event_rows(orders.where(F.col("event_type").isin("create", "pay")),
+                       delay or f"{grace_s} seconds", "order_id",
+                       [time_of("create").alias("create_ms"), time_of("pay").alias("pay_ms")])
+    out = _fold(rows, _order_status(deadline_s * 1000, grace_s * 1000), ORDER_STATUS_OUT)
+
+    def known(name: str):
+        return F.timestamp_millis(F.when(F.col(name) < NOT_YET, F.col(name)))
+
+    return out.select("order_id", "status", known("create_ms").alias("create_ts"), known("pay_ms").alias("pay_ts"),
+                      F.col("revision").cast("int").alias("revision"))
 
 
 # Create followed by pay -----------------------------------------------------

@@ -354,6 +354,22 @@ def test_open_creates_share_states(spark):
     assert most_states(query) <= stateful.KEY_GROUPS
 
 
+def test_open_orders_share_states(spark):
+    root = tempfile.mkdtemp(prefix="orders-")
+    feed = Feed(root, "order_events")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    wait = {0: None, 1: 899, 2: 900, 3: -5}
+    feed.drop([(i, i, "create", "", 1000) for i in range(4000)] + [(4000 + i, 4000 + i, "pay", "t", 1000) for i in range(10)])
+    feed.drop([(5000 + i, i, "pay", "t", 1000 + wait[i % 4]) for i in range(4000) if wait[i % 4]])
+    feed.drop([(9999, 9999, "create", "", 9000)])
+    query = S.start_order_status(feed.stream(spark), place)
+    run(query)
+    got = {r.order_id: (r.status, r.pay_ts and secs(r.pay_ts)) for r in S.read_order_status(spark, place).collect()}
+    kinds = [("timeout", None), ("paid", 1899), ("paid_late", 1900), ("paid", 995)]
+    assert got == {i: kinds[i % 4] for i in range(4000)} | {4000 + i: ("paid_without_order", 1000) for i in range(10)}
+    assert most_states(query) <= stateful.KEY_GROUPS
+
+
 def test_shop_monitor_counts_across_a_restart(spark):
     """Two rows of every feed in one window, one of them again after a restart, then rows
     that close it."""
