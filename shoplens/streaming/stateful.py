@@ -13,7 +13,6 @@ bounded by the rows still inside their horizon.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,42 +66,6 @@ def _fold(rows: DataFrame, fn, schema: str) -> DataFrame:
         fn, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-# States of single keys --------------------------------------------------------
-
-KEY_STATE_SCHEMA = "state string"
-
-
-def _load_key(state: GroupState) -> dict:
-    return json.loads(state.get[0]) if state.exists else {}
-
-
-def _save_key(state: GroupState, value: dict, wake_ms: int | None) -> None:
-    state.update((json.dumps(value),))
-    if wake_ms is not None:
-        state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
-
-
-def _key_rows(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> list[list]:
-    rows: list[list] = []
-    for pdf in pdfs:
-        rows.extend(pdf[columns].astype(object).where(pdf[columns].notna(), None)
-                    .values.tolist())
-    return rows
-
-
-def _release(buffer: list[list], watermark: int) -> tuple[list[list], list[list]]:
-    """(rows at or behind the watermark in (t, seq) order, rows still held)."""
-    ready = sorted((r for r in buffer if r[0] <= watermark), key=lambda r: (r[0], r[1]))
-    return ready, [r for r in buffer if r[0] > watermark]
-
-
-def _key_event_rows(df: DataFrame, delay: str, cols: list) -> DataFrame:
-    """Rows of ``df``, one per seq, with the watermark ``delay`` behind event time. A
-    replay shares its original's time, so seqs are forgotten once it has passed."""
-    return (df.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
-            .select(*cols, "ts", F.unix_millis("ts").alias("t")))
-
-
 # Order status -------------------------------------------------------------
 
 ORDER_STATUS_OUT = "order_id long, status string, create_ms long, pay_ms long, revision long"
@@ -200,51 +163,48 @@ RECONCILE_OUT = ("status string, tx_id string, pay_seq long, receipt_seq long, o
                  "pay_ms long, receipt_ms long, pay_channel string")
 
 
+def _taken_receipts(pays: pd.DataFrame, receipts: pd.DataFrame, lower_ms: int, upper_ms: int) -> np.ndarray:
+    """The position of the receipt that each payment takes, -1 for none: the first one of
+    its transaction that is still free and fits. Both sides are in (tx, t, seq) order, and
+    both bounds move on with time, so one walk along both finds them."""
+    times = list(zip(receipts["tx"].tolist(), receipts["t"].tolist()))
+    taken, free = [], 0
+    for tx, t in zip(pays["tx"].tolist(), pays["t"].tolist()):
+        while free < len(times) and times[free] < (tx, t - lower_ms):
+            free += 1
+        fits = free < len(times) and times[free] <= (tx, t + upper_ms)
+        taken.append(free if fits else -1)
+        free += fits
+    return np.array(taken, dtype="int64")
+
+
 def _reconcile(lower_ms: int, upper_ms: int):
     def fn(key, pdfs, state: GroupState):
-        tx = key[0]
-        s = _load_key(state)
-        buffer, wp, wr = s.get("b", []), s.get("p", []), s.get("r", [])
-        seen = {r[1] for r in buffer} | {r[1] for r in wp} | {r[1] for r in wr}
-        for t, seq, is_pay, order_id, channel in _key_rows(
-                pdfs, ["t", "seq", "is_pay", "order_id", "pay_channel"]):
-            if seq not in seen:
-                seen.add(seq)
-                buffer.append([t, seq, bool(is_pay), order_id and int(order_id), channel])
         watermark = state.getCurrentWatermarkMs()
-        ready, buffer = _release(buffer, watermark)
-        out = []
-        for t, seq, is_pay, order_id, channel in ready:
-            if is_pay:
-                hit = next((r for r in wr if r[0] >= t - lower_ms), None)
-                if hit:
-                    wr.remove(hit)
-                    out.append(("matched", tx, seq, hit[1], order_id, t, hit[0], hit[2]))
-                else:
-                    wp.append([t, seq, order_id])
-            else:
-                hit = next((p for p in wp if t <= p[0] + upper_ms), None)
-                if hit:
-                    wp.remove(hit)
-                    out.append(("matched", tx, hit[1], seq, hit[2], hit[0], t, channel))
-                else:
-                    wr.append([t, seq, channel])
+        rows = _rows(state, pdfs, "tx_id")
+        rows["tx"] = pd.factorize(rows["tx_id"])[0]
+        final, is_pay = rows["t"] <= watermark, rows["is_pay"]
+        pays, receipts = rows[final & is_pay], rows[final & ~is_pay]
+        taken = _taken_receipts(pays, receipts, lower_ms, upper_ms)
+        paired = taken >= 0
+        pay_rows, receipt_rows = pays.index[paired], receipts.index[taken[paired]]
         # A waiting row whose horizon the watermark has passed can never match.
-        for p in [p for p in wp if p[0] + upper_ms < watermark]:
-            wp.remove(p)
-            out.append(("unmatched_payment", tx, p[1], None, p[2], p[0], None, None))
-        for r in [r for r in wr if r[0] + lower_ms < watermark]:
-            wr.remove(r)
-            out.append(("unmatched_receipt", tx, None, r[1], None, None, r[0], r[2]))
-        if not (buffer or wp or wr):
-            state.remove()
-        else:
-            wakes = ([r[0] for r in buffer] + [p[0] + upper_ms + 1 for p in wp]
-                     + [r[0] + lower_ms + 1 for r in wr])
-            _save_key(state, {"b": buffer, "p": wp, "r": wr}, min(wakes))
-        # As objects: a null would turn a column of large numbers into floats.
-        yield pd.DataFrame(out, columns=["status", "tx_id", "pay_seq", "receipt_seq", "order_id",
-                                         "pay_ms", "receipt_ms", "pay_channel"], dtype=object)
+        horizon = rows["t"] + np.where(is_pay, upper_ms, lower_ms)
+        single = final & ~rows.index.isin(pay_rows.union(receipt_rows))
+        ended = single & (horizon < watermark)
+        waits = ~final | (single & ~ended)
+        _save(state, rows.loc[waits, ["tx_id", "seq", "is_pay", "order_id", "pay_channel", "t"]],
+              rows["t"].where(~final, horizon + 1)[waits])
+        lone_pays, lone_receipts = rows.index[ended & is_pay], rows.index[ended & ~is_pay]
+        # Nullable integers: a null would turn a column of large numbers into floats.
+        rows = rows.astype({"seq": "Int64", "order_id": "Int64", "t": "Int64"})
+        p = rows.reindex([*pay_rows, *lone_pays, *[-1] * len(lone_receipts)]).reset_index(drop=True)
+        r = rows.reindex([*receipt_rows, *[-1] * len(lone_pays), *lone_receipts]).reset_index(drop=True)
+        status = np.repeat(["matched", "unmatched_payment", "unmatched_receipt"],
+                           [len(pay_rows), len(lone_pays), len(lone_receipts)])
+        yield pd.DataFrame({"status": status, "tx_id": p["tx_id"].where(p["tx_id"].notna(), r["tx_id"]),
+                            "pay_seq": p["seq"], "receipt_seq": r["seq"], "order_id": p["order_id"],
+                            "pay_ms": p["t"], "receipt_ms": r["t"], "pay_channel": r["pay_channel"]})
     return fn
 
 
@@ -253,16 +213,13 @@ def reconcile_stream(pays: DataFrame, receipts: DataFrame, lower_s: int = 3, upp
     """One-to-one reconciliation over both live feeds, keyed by tx_id: rows are
     folded in event-time order as the watermark passes them, and a waiting row
     is reported unmatched once nothing can still pair with it."""
-    p = pays.select("tx_id", "seq", "ts", F.lit(True).alias("is_pay"),
-                    F.col("order_id").cast("string").alias("order_id"),
+    # Receipts have no order; 0 keeps the column free of nulls, and is never returned.
+    p = pays.select("tx_id", "seq", "ts", F.lit(True).alias("is_pay"), "order_id",
                     F.lit(None).cast("string").alias("pay_channel"))
     r = receipts.select("tx_id", "seq", "ts", F.lit(False).alias("is_pay"),
-                        F.lit(None).cast("string").alias("order_id"), "pay_channel")
-    rows = _key_event_rows(p.unionByName(r), delay,
-                       ["tx_id", "seq", "is_pay", "order_id", "pay_channel"])
-    out = rows.groupBy("tx_id").applyInPandasWithState(
-        _reconcile(lower_s * 1000, upper_s * 1000), RECONCILE_OUT, KEY_STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+                        F.lit(0).cast("long").alias("order_id"), "pay_channel")
+    rows = _event_rows(p.unionByName(r), delay, "tx_id", ["seq", "is_pay", "order_id", "pay_channel"])
+    out = _fold(rows, _reconcile(lower_s * 1000, upper_s * 1000), RECONCILE_OUT)
     return out.select("status", "tx_id", "pay_seq", "receipt_seq", "order_id",
                       F.timestamp_millis("pay_ms").alias("pay_ts"),
                       F.timestamp_millis("receipt_ms").alias("receipt_ts"), "pay_channel")

@@ -370,6 +370,26 @@ def test_open_orders_share_states(spark):
     assert most_states(query) <= stateful.KEY_GROUPS
 
 
+def test_open_transactions_share_states(spark):
+    """Each transaction has two payments and, by its number, receipts that fit both, the
+    second only, or none."""
+    root = tempfile.mkdtemp(prefix="transactions-")
+    orders, receipts = Feed(root, "order_events"), Feed(root, "receipt_events")
+    place = Place(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    orders.drop([(10 * i + k, i, "pay", f"t{i}", 1000 + 4 * k) for i in range(1500) for k in (0, 1)])
+    receipts.drop([(10 * i + 5 + k, f"t{i}", "card", t) for i in range(1500)
+                   for k, t in enumerate([(1005, 1009), (1006, 1010), (996, 1010)][i % 3])])
+    orders.drop([(99_999, 1, "pay", "last", 9000)])
+    receipts.drop([(99_998, "last", "card", 9000)])
+    query = S.start_tx_reconcile(orders.stream(spark), receipts.stream(spark), place)
+    run(query)
+    got = {(r.pay_seq, r.receipt_seq, r.order_id) for r in S.read_tx_reconcile(spark, place).collect()}
+    pairs = [[(0, 5), (1, 6)], [(0, None), (1, 5), (None, 6)], [(0, None), (1, None), (None, 5), (None, 6)]]
+    assert got == {(None if p is None else 10 * i + p, None if r is None else 10 * i + r, None if p is None else i)
+                   for i in range(1500) for p, r in pairs[i % 3]}
+    assert most_states(query) <= stateful.KEY_GROUPS
+
+
 def test_shop_monitor_counts_across_a_restart(spark):
     """Two rows of every feed in one window, one of them again after a restart, then rows
     that close it."""
